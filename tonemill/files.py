@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file's full path and its size in bytes."""
+
+    path: str
+    size: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -26,14 +35,23 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in storage.listStatus(location)]
 
 
-def data_file_sizes(spark: SparkSession, path: str) -> Iterator[int]:
-    """Sizes of the visible files at or below the path, listed only as far as they are consumed."""
+def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
+    """The visible files at or below the path, listed only as far as they are consumed."""
     storage, location = _locate(spark, path)
     entries = storage.listFiles(location, True)
     while entries.hasNext():
         entry = entries.next()
         if not entry.getPath().getName().startswith(("_", ".")):
-            yield entry.getLen()
+            yield DataFile(entry.getPath().toString(), entry.getLen())
+
+
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is how many tasks can share reading it."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    storage, location = _locate(spark, path)
+    file = parquet.util.HadoopInputFile.fromPath(location, storage.getConf())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
 
 
 def touch(spark: SparkSession, path: str) -> None:

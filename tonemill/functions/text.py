@@ -10,35 +10,28 @@ from operator import and_, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ASCII_WHITE_SPACE = " \t\n\v\f\r"
-SENTENCE_PATTERN = r"[^.!?\n]+[.!?]*"
-
-# The only characters outside ASCII whose lower case holds an ASCII letter.
-_LOWERS_INTO_ASCII = ("\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}")
-
-
-def trim_white_space(text: Column) -> Column:
-    """The text without ASCII white space at its ends; no-break spaces stay."""
-    return F.btrim(text, F.lit(ASCII_WHITE_SPACE))
+# A sentence starts at a visible character and runs through its closing marks or, without any, to
+# the last visible character of the line. Marks that follow only blanks are a sentence of their own.
+_SENTENCE = r"[^.!?\s][^.!?\n]*(?:[.!?]+|(?<!\s))|(?<=[ \t\x0B\f\r])[.!?]+"
 
 
 def sentences(text: Column) -> Column:
-    """The trimmed, non-empty sentences of a text, in order. A null text has none.
+    """The sentences of a text, in order and without ASCII white space at their ends.
 
     A sentence ends at a line break or after a run of full stops, exclamation and question marks.
+    A null text has none.
     """
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE_PATTERN), 0)
-    return F.array_remove(F.transform(pieces, trim_white_space), "")
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SENTENCE), 0)
 
 
 def words(text: Column) -> Column:
     """The maximal runs of ASCII letters, lower-cased, in order and with repeats.
 
-    The text is lower-cased in one go, which is cheaper than doing it word by word.
+    Only a pure ASCII text is lower-cased in one go. Unicode case mapping is slow, and turns a few
+    other characters, such as the kelvin sign, into ASCII letters.
     """
-    for character in _LOWERS_INTO_ASCII:
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
+    word_by_word = F.transform(_letter_runs(text), lambda run: F.lower(run))
+    return F.when(_is_ascii(text), _letter_runs(F.lower(text))).otherwise(word_by_word)
 
 
 def distinct_words(text: Column) -> Column:
@@ -48,10 +41,8 @@ def distinct_words(text: Column) -> Column:
 
 def utf16_length(text: Column) -> Column:
     """Length in UTF-16 units, in which most emoji count two."""
-    byte_count = F.octet_length(text)
-    is_ascii = F.length(text) == byte_count
     encoded_units = F.shiftright(F.octet_length(F.encode(text, "UTF-16BE")), 1)
-    return F.when(is_ascii, byte_count).otherwise(encoded_units)
+    return F.when(_is_ascii(text), F.octet_length(text)).otherwise(encoded_units)
 
 
 def mentions(text: Column, phrases: Iterable[str | None]) -> Column:
@@ -70,6 +61,14 @@ def mentions(text: Column, phrases: Iterable[str | None]) -> Column:
     return text.isNotNull() & reduce(or_, tests) if tests else F.lit(True)
 
 
+def _is_ascii(text: Column) -> Column:
+    return F.length(text) == F.octet_length(text)
+
+
+def _letter_runs(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\p{Alpha}+"), 0)
+
+
 def _has_word(text: Column, word: str) -> Column:
     # The word comes first, so that its borders are only examined where it was found.
     return text.rlike(f"(?i){word}(?![a-z])(?<![a-z]{word})")

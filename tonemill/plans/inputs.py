@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill.operators.features import load_stop_words, term_extractor
 from tonemill.operators.filters import in_language
 from tonemill.operators.labels import usable_rows
-from tonemill.operators.lexicon import Lexicon, load_lexicon
+from tonemill.operators.lexicon import Lexicon, load_lexicon, usable_ratings
 from tonemill.operators.scoring import score_texts
 from tonemill.sources.labelled_csv import restore_files
 from tonemill.sources.tables import read_table, stream_table
@@ -53,6 +53,11 @@ def labelled_tweets(spark: SparkSession, tables: str) -> DataFrame:
     return usable_rows(read_table(spark, tables, "airline_tweets", spread=True))
 
 
+def rated_sentences(spark: SparkSession, tables: str) -> DataFrame:
+    """The sentences that people have given one of the five classes."""
+    return usable_ratings(read_table(spark, tables, "rated_sentences", spread=True))
+
+
 def delivery_folder(spark: SparkSession, tables: str) -> str:
     """A new folder that holds the archived deliveries as the CSV files they once were."""
     archive = read_table(spark, tables, "airline_csv_files", spread=True)

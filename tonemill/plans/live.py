@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tonemill import files
 from tonemill.plans import inputs
 from tonemill.sinks.brokers import FolderBroker
-from tonemill.sources.feed import STATUS, of_kind, parse_feed
+from tonemill.sources.feed import statuses
 from tonemill.sources.tables import read_table, stream_table, table_path
 from tonemill.streaming.job import UNTIL_CAUGHT_UP
 from tonemill.streaming.publishing import publish_sentiment, publish_to_followers
@@ -32,7 +32,7 @@ def stream_sentiment_to_topic(spark: SparkSession, tables: str) -> DataFrame:
 def feed_to_dashboard(spark: SparkSession, tables: str) -> DataFrame:
     """The whole chain: a producer scores the raw feed, and a consumer counts messages per hour."""
     lines = stream_table(spark, tables, "feed_lines", spread=True)
-    broker = _publish(spark, tables, of_kind(parse_feed(lines), STATUS))
+    broker = _publish(spark, tables, statuses(lines))
     consumer = HourlyMessages(spark, fresh_folder(spark, "hourly-messages"))
     return consumer.catch_up(broker.subscribe(spark, inputs.TOPIC))
 
@@ -99,7 +99,7 @@ def _tweets_in_two_batches(spark: SparkSession, tables: str) -> DataFrame:
     """A batch takes whole files, so a table that is a single file is first written as several."""
 
     def file_count(folder: str) -> int:
-        return sum(1 for _ in files.data_file_sizes(spark, table_path(folder, "tweets")))
+        return sum(1 for _ in files.data_files(spark, table_path(folder, "tweets")))
 
     if file_count(tables) < 2:
         tweets = read_table(spark, tables, "tweets")

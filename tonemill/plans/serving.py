@@ -10,7 +10,6 @@ from tonemill.learning.models import logistic_regression
 from tonemill.learning.sentence_model import SentenceModel
 from tonemill.operators.filters import with_text
 from tonemill.operators.labels import LABEL, LABELS
-from tonemill.operators.lexicon import usable_ratings
 from tonemill.operators.splits import DEFAULT_SPLIT
 from tonemill.operators.topics import MESSAGE_ID, valid_messages
 from tonemill.plans import inputs
@@ -68,7 +67,7 @@ def classifier_vs_scorer(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_sentence_model(spark: SparkSession, tables: str) -> DataFrame:
     """Learn and save a sentence scorer, and show its class beside each sentence's rating."""
-    rated = DEFAULT_SPLIT.apply(_rated_sentences(spark, tables), ["sentence_id"])
+    rated = DEFAULT_SPLIT.apply(inputs.rated_sentences(spark, tables), ["sentence_id"])
     model = SentenceModel.fit(rated.where(~F.col("held_out")))
     model.save(fresh_folder(spark, "sentence-model"))
     return model.predict(rated).select("sentence_id", "rating", "held_out", "predicted_class")
@@ -80,7 +79,7 @@ def stream_learned_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     The model is saved beside the checkpoint, so that a restart loads the same one.
     """
     folder = fresh_folder(spark, "learned-scorer")
-    SentenceModel.fit(_rated_sentences(spark, tables)).save(f"{folder}/model")
+    SentenceModel.fit(inputs.rated_sentences(spark, tables)).save(f"{folder}/model")
     job = ScoredTweets(spark, folder, SentenceModel.load(f"{folder}/model"))
     return job.catch_up(inputs.tweet_stream(spark, tables)).drop("received_at")
 
@@ -98,7 +97,3 @@ def imitate_topic_labels(spark: SparkSession, tables: str) -> DataFrame:
 def _airline_classifier(spark: SparkSession, tables: str) -> TextClassifier:
     rows = inputs.labelled_tweets(spark, tables)
     return train(rows, LABEL, inputs.extractor(spark, tables), logistic_regression())
-
-
-def _rated_sentences(spark: SparkSession, tables: str) -> DataFrame:
-    return usable_ratings(read_table(spark, tables, "rated_sentences", spread=True))

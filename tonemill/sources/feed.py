@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.reuse import let, pinned
-from tonemill.functions.text import trim_white_space
 
 STATUS = "status"
 DELETE = "delete"
@@ -46,7 +45,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         F.when(is_status, STATUS)
         .when(F.col("_withdrawn").isNotNull(), DELETE)
         .when(_integer(_member(line["limit"], "$.track")).isNotNull(), LIMIT)
-        .when(trim_white_space(F.col("payload")) == "", KEEP_ALIVE)
+        .when(F.col("payload").rlike(r"\A\s*\z"), KEEP_ALIVE)
         .otherwise(UNUSABLE)
     )
     return members.select(
@@ -65,6 +64,11 @@ def of_kind(parsed: DataFrame, *kinds: str) -> DataFrame:
     return parsed.where(F.col("kind").isin(*kinds))
 
 
+def statuses(lines: DataFrame) -> DataFrame:
+    """The tweets among lines with a ``payload``."""
+    return of_kind(parse_feed(lines), STATUS)
+
+
 def _parse_object(payload: Column) -> Column:
     """The payload as a struct if it is exactly one JSON object, else null.
 

@@ -27,6 +27,9 @@ COLUMNS = (
 )
 SCHEMA = StructType([StructField(name, StringType(), nullable=True) for name in COLUMNS])
 
+_SHELF = "shelf"
+_SHELVES_PER_TASK = 8
+
 # Possessive quantifiers never backtrack, so matching is linear and needs no stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -34,11 +37,14 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def restore_files(archive: DataFrame, folder: str) -> str:
-    """Write each archived ``csv_text`` as a file of its own, in ``folder/file_id=<id>/``.
+    """Write each archived ``csv_text`` as a file of its own, in a subfolder ``file_id=<id>``.
 
-    Spark ends every file with one more line feed than the archive holds.
+    Spark ends every file with one more line feed than the archive holds. It also spends one task
+    on listing each top-level subfolder, so the files are grouped into shelves.
     """
-    archive.select("file_id", "csv_text").write.partitionBy("file_id").text(folder)
+    shelf = F.spark_partition_id() * _SHELVES_PER_TASK + F.pmod("file_id", _SHELVES_PER_TASK)
+    shelved = archive.select(shelf.alias(_SHELF), "file_id", "csv_text")
+    shelved.write.partitionBy(_SHELF, "file_id").text(folder)
     return folder
 
 
@@ -49,7 +55,7 @@ def read_lines(spark: SparkSession, path: str, schema: StructType | None = SCHEM
     names them. Missing and empty fields are null and extra ones are ignored.
     """
     lines = spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE")
-    return lines.withColumn("file_id", _file_id(lines))
+    return lines.withColumn("file_id", _file_id(lines)).drop(_SHELF)
 
 
 def with_line_numbers(lines: DataFrame, *columns: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import islice
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +39,8 @@ SCHEMAS = {
 # A stream that has fallen behind catches up in batches of at most this much input per core.
 BATCH_BYTES_PER_CORE = 1 << 30
 
-_SPLIT_BYTES = 128 << 20
+# Spark does not cut a file into smaller splits than this, however many cores are idle.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
 
 
@@ -51,8 +52,8 @@ def table_path(tables: str, name: str) -> str:
 def read_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table.
 
-    Jobs that do much work per row ask to ``spread`` it: a table too small to give every core a
-    split of its own is then dealt out among the cores. Larger tables are never shuffled for this.
+    Jobs that do much work per row ask to ``spread`` it: a table with too few row groups to keep
+    half of the cores busy is then dealt out among them. Other tables are never shuffled for this.
     """
     path = table_path(tables, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -67,20 +68,36 @@ def stream_table(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow a table in place as a stream: first the files it has, then those that are added."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     # The file source takes a plain path for a folder, whereas a pattern may also match one file.
-    rows = reader.parquet(table_path(tables, "{" + name + "}"))
+    pattern = table_path(tables, "{" + name + "}")
+    rows = stream_files(spark, pattern, SCHEMAS[name], files_per_batch=files_per_batch)
     return _spread(rows, table_path(tables, name)) if spread else rows
 
 
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Follow a folder into which complete files are moved, in any of Spark's file formats."""
+    reader = spark.readStream.format(file_format).schema(schema)
+    if files_per_batch:
+        return reader.load(path, maxFilesPerTrigger=files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.load(path, maxBytesPerTrigger=cores * BATCH_BYTES_PER_CORE)
+
+
 def _spread(rows: DataFrame, path: str) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = list(islice(files.data_file_sizes(rows.sparkSession, path), cores))
-    splits = sum(1 + size // _SPLIT_BYTES for size in sizes)
-    useful_tasks = min(cores, sum(sizes) // _BYTES_WORTH_A_TASK)
-    return rows.repartition(useful_tasks) if useful_tasks > 2 * splits else rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = size = 0
+    for file in files.data_files(spark, path):
+        cuts = math.ceil(file.size / _SMALLEST_SPLIT_BYTES)
+        splits += min(cuts, files.row_group_count(spark, file.path)) if cuts > 1 else 1
+        size += file.size
+        if 2 * splits > cores:
+            return rows
+    useful_tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(useful_tasks) if useful_tasks > splits else rows

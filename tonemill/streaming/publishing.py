@@ -61,11 +61,12 @@ def publish_predictions(
     checkpoint: str,
     keywords: Iterable[str] = DEFAULT_KEYWORDS,
     interval: str | None = BATCH_INTERVAL,
+    echo: bool = False,
 ) -> StreamingQuery:
     """Like ``publish_sentiment``, but the value is a trained classifier's label in upper case."""
     predictions = classifier.predict(with_text(followed(tweets, keywords)))
     messages = to_messages(predictions.withColumn("sentiment", F.upper("predicted")), _topic(topic))
-    return start_query(sink.writer(messages, checkpoint), interval)
+    return start_query(sink.writer(_echoed(messages) if echo else messages, checkpoint), interval)
 
 
 def to_messages(labelled: DataFrame, topic: Column) -> DataFrame:
@@ -73,13 +74,14 @@ def to_messages(labelled: DataFrame, topic: Column) -> DataFrame:
 
     A message names its ``tweet_id`` and is stamped with ``received_at`` if the rows have those.
     """
-    present = labelled.columns
+    timestamp = F.col("received_at") if "received_at" in labelled.columns else F.current_timestamp()
+    tweet_id = F.col("tweet_id") if "tweet_id" in labelled.columns else F.lit(None)
     return labelled.select(
         topic.alias("topic"),
         F.col("text").alias("key"),
         F.col("sentiment").alias("value"),
-        (F.col("received_at") if "received_at" in present else F.now()).alias("timestamp"),
-        (F.col("tweet_id") if "tweet_id" in present else F.lit(None)).cast("bigint").alias("tweet_id"),
+        timestamp.alias("timestamp"),
+        tweet_id.cast("bigint").alias("tweet_id"),
     )
 
 
