@@ -67,7 +67,7 @@ class TextClassifier:
         return F.array_max(vector_to_array(F.col("probability")))
 
 
-@dataclass(frozen=True)
+@dataclass
 class Examples:
     """Rows with ``terms`` and a ``label``, and the ``extractor`` that made the terms of texts."""
 
@@ -78,6 +78,12 @@ class Examples:
         """The examples that meet a condition."""
         return Examples(self.rows.where(condition), self.extractor)
 
+    def coalesce(self, partitions: int) -> Examples:
+        """The same examples in at most this many partitions."""
+        merged = Examples(self.rows.coalesce(partitions), self.extractor)
+        merged.label_counts = self.label_counts
+        return merged
+
     @cached_property
     def training(self) -> Examples:
         """The examples that are not ``held_out``."""

@@ -33,6 +33,8 @@ def random_forest(
         maxDepth=max_depth,
         minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE,
         maxMemoryInMB=memory_mb,
+        # Rows remember their nodes, so that the growing trees are not sent out with every pass.
+        cacheNodeIds=True,
         seed=seed,
     )
 

@@ -44,14 +44,15 @@ def route_to_topics(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         .join(lists, "topic", "left")
         .withColumn("_phrases", F.coalesce("_phrases", F.lit([[_ANY_TEXT]])))
     )
-    index = topics.select("topic", F.explode("_phrases").alias("_phrase"))
+    index = topics.select("topic", F.posexplode("_phrases").alias("_place", "_phrase"))
     small = fits_broadcast(phrases)
 
     text_words = distinct_words(F.coalesce("text", F.lit("")))
     worded = texts.withColumn("_words", F.array_append(text_words, _ANY_TEXT))
     matches = join_dimension(_matches(worded, index, small), topics, "topic", small)
-    first_match = F.get(F.filter("_phrases", _is_in_text), 0)
-    return matches.where(F.col("_phrase") == first_match).select("topic", *texts.columns)
+    earlier = F.slice("_phrases", 1, F.col("_place"))
+    is_first = (F.col("_place") == 0) | ~F.exists(earlier, _is_in_text)
+    return matches.where(is_first).select("topic", *texts.columns)
 
 
 def _with_words(phrases: DataFrame) -> DataFrame:
@@ -70,8 +71,10 @@ def _matches(worded: DataFrame, index: DataFrame, small: bool) -> DataFrame:
     by_length = F.transform("_phrase", lambda word: F.struct(F.length(word), word.alias("word")))
     filed = index.withColumn("_word", F.array_max(by_length)["word"])
     candidates = worded.withColumn("_word", F.explode_outer("_words"))
-    return join_dimension(candidates, filed, "_word", small).where(_is_in_text(F.col("_phrase")))
+    # A lambda here would take the join out of generated code, and each word would copy its row.
+    is_complete = (F.size("_phrase") == 1) | (F.size(F.array_except("_phrase", "_words")) == 0)
+    return join_dimension(candidates, filed, "_word", small).where(is_complete)
 
 
 def _is_in_text(phrase: Column) -> Column:
-    return F.size(F.array_except(phrase, "_words")) == 0
+    return F.forall(phrase, lambda word: F.array_contains("_words", word))
