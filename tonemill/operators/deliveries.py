@@ -1,4 +1,4 @@
-"""Loading, checking and merging delivered CSV files, given as ``file_id`` and ``csv_text``."""
+"""Loading, checking and merging the records of delivered CSV files."""
 
 from __future__ import annotations
 
@@ -12,16 +12,16 @@ from tonemill.workspace import cached, stored
 _QUARANTINE_COLUMNS = ("file_id", "record_no", "reason", "record")
 
 
-def load_records(files: DataFrame, table: str, quarantine: str) -> DataFrame:
+def load_records(delivered: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Store the complete records as a new table and return it; the others go to quarantine."""
-    with cached(split_records(files).withColumn("reason", _field_count_fault())) as records:
+    with cached(delivered.withColumn("reason", _field_count_fault())) as records:
         is_complete = F.col("reason").isNull()
         records.where(~is_complete).select(*_QUARANTINE_COLUMNS).write.parquet(quarantine)
         return stored(records.where(is_complete).select("file_id", *COLUMNS), table)
 
 
 def damage_per_file(files: DataFrame) -> DataFrame:
-    """Count each file's records, and those that span lines, are too short or long, or lack text."""
+    """Count each ``csv_text``'s records, and those that are multi-line, short, long or textless."""
     field_count = F.col("field_count")
     # One blank row per file keeps the files without records, and reads only the column of ids.
     records = split_records(files).unionByName(files.select("file_id"), allowMissingColumns=True)
@@ -46,22 +46,22 @@ class LabelStore:
         self.labels = KeyedTable(
             spark,
             f"{folder}/labels",
-            f"{fields}, file_id bigint, record_no int",
+            f"{fields}, file_id bigint, record_no bigint",
             key=["tweet_id"],
             newest_by=["file_id", "record_no"],
         )
         self.quarantine = KeyedTable(
             spark,
             f"{folder}/quarantine",
-            "file_id bigint, record_no int, reason string, record string",
+            "file_id bigint, record_no bigint, reason string, record string",
             key=["file_id", "record_no"],
         )
 
-    def merge(self, files: DataFrame) -> None:
+    def merge(self, delivered: DataFrame) -> None:
         """Insert new tweets and update known ones; set aside broken records and mangled ids."""
         has_plain_id = F.coalesce("tweet_id", F.lit("")).rlike(r"\A[0-9]+\z")
         reason = _field_count_fault().when(~has_plain_id, "bad_tweet_id")
-        with cached(split_records(files).withColumn("reason", reason)) as records:
+        with cached(delivered.withColumn("reason", reason)) as records:
             self.quarantine.write(records.where(F.col("reason").isNotNull()))
             self.labels.write(records.where(F.col("reason").isNull()))
 

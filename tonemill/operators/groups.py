@@ -26,6 +26,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return latest.select(*rows.columns)
 
 
+def joined_in_order(text: Column, order: str, separator: str = "") -> Column:
+    """Aggregate: the texts of a group of bounded size, joined in the order of another column."""
+    in_order = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
+    return F.array_join(in_order["text"], separator)
+
+
 def share_among_few(count: str, *group: str) -> Column:
     """A row's share of its group's count, where a group has one row per label or class."""
     return F.col(count) / F.sum(count).over(Window.partitionBy(*group))

@@ -12,7 +12,7 @@ from tonemill.operators.filters import with_text
 from tonemill.operators.groups import grand_total, rank_by_count, with_group_total
 from tonemill.operators.labels import LABEL, LABELS, separate_usable
 from tonemill.plans import inputs
-from tonemill.sources.labelled_csv import read_lines, read_whole_files
+from tonemill.sources.labelled_csv import read_lines, read_records, split_records
 from tonemill.sources.tables import read_table
 from tonemill.workspace import checkpointed, fresh_folder
 
@@ -27,9 +27,9 @@ def read_labelled_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 def load_labelled_csv_multiline(spark: SparkSession, tables: str) -> DataFrame:
     """The delivered files loaded into a table with every text intact, broken records set aside."""
-    files = read_whole_files(spark, inputs.delivery_folder(spark, tables), restored=True)
+    records = read_records(spark, inputs.delivery_folder(spark, tables), restored=True)
     folder = fresh_folder(spark, "loaded")
-    return load_records(files, f"{folder}/records", f"{folder}/quarantine")
+    return load_records(records, f"{folder}/records", f"{folder}/quarantine")
 
 
 def csv_damage_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,8 +43,8 @@ def merge_label_deliveries(spark: SparkSession, tables: str) -> DataFrame:
     median_id = archive.agg(F.percentile_approx("file_id", 0.5)).first()[0]
     is_earlier = F.col("file_id") <= F.lit(median_id)
     store = LabelStore(spark, fresh_folder(spark, "label-store"))
-    store.merge(archive.where(is_earlier))
-    store.merge(archive.where(~is_earlier))
+    store.merge(split_records(archive.where(is_earlier)))
+    store.merge(split_records(archive.where(~is_earlier)))
     return store.labels.read().select("tweet_id", "file_id", LABEL, "airline", "text")
 
 

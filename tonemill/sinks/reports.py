@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill import files
+from tonemill.operators.groups import joined_in_order
 
 # The report's wording, which its readers match character by character: each model's heading with
 # the number of empty lines after its section, the caption of each metric, and the closing line.
@@ -55,9 +56,8 @@ def report_lines(
 def write_reports(lines: DataFrame, path: str, per: Sequence[str] = ()) -> None:
     """Write each report as one text file, with all digits. An existing ``path`` is refused."""
     require_no_report(lines.sparkSession, path)
-    text = F.concat_ws("", "caption", F.col("figure").cast("string")).alias("text")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["text"]
-    reports = lines.groupBy(*per).agg(F.array_join(in_order, "\n").alias("value"))
+    text = F.concat_ws("", "caption", F.col("figure").cast("string"))
+    reports = lines.groupBy(*per).agg(joined_in_order(text, "line_no", "\n").alias("value"))
     reports.write.mode("errorifexists").partitionBy(*per).text(path)
 
 

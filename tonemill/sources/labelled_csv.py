@@ -1,8 +1,7 @@
 """Hand-labelled tweets, delivered as CSV files with a header.
 
-There are two ways to read them. Line by line is fast and splits large files among tasks, but cuts
-a text at its first line break. Record by record keeps every text whole, but each file has to be
-scanned by one task, because only the quotes before a line break tell whether it ends a record.
+There are two ways to read them. Line by line is the faster one, but cuts a text at its first line
+break. Record by record keeps every text whole and tells how many fields each record has.
 """
 
 from __future__ import annotations
@@ -11,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tonemill.functions import csv
 from tonemill.functions.reuse import pinned
 from tonemill.operators.groups import number_across_chunks
+from tonemill.sources.large_csv import records_of_lines
 
 COLUMNS = (
     "tweet_id",
@@ -27,14 +28,12 @@ COLUMNS = (
 )
 SCHEMA = StructType([StructField(name, StringType(), nullable=True) for name in COLUMNS])
 
+# A file up to this size is cut into records by one task, without any shuffle.
+WHOLE_FILE_BYTES = 32 << 20
+
 _SHELF = "shelf"
 _SHELVES_PER_TASK = 8
 
-# Possessive quantifiers never backtrack, so matching is linear and needs no stack.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-
 
 def restore_files(archive: DataFrame, folder: str) -> str:
     """Write each archived ``csv_text`` as a file of its own, in a subfolder ``file_id=<id>``.
@@ -69,44 +68,49 @@ def with_line_numbers(lines: DataFrame, *columns: str) -> DataFrame:
     return number_across_chunks(located, ["file"], "split", "line_no")
 
 
-def read_whole_files(spark: SparkSession, path: str, restored: bool = False) -> DataFrame:
-    """One row per file, with ``file_id`` and ``csv_text``.
+def read_records(
+    spark: SparkSession, path: str, restored: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Read files of any size record by record, with the same result as ``split_records``.
 
     ``restored`` takes off the line feed that ``restore_files`` added.
     """
-    files = spark.read.text(path, wholetext=True)
-    content = F.left("value", F.length("value") - 1) if restored else F.col("value")
-    return files.select(_file_id(files).alias("file_id"), content.alias("csv_text"))
+    added = 1 if restored else 0
+    size = F.col("_metadata.file_size")
+
+    small = spark.read.text(path, wholetext=True).where(size <= whole_file_bytes)
+    content = F.left("value", F.length("value") - added).alias("csv_text")
+    records = split_records(small.select(_file_id(small).alias("file_id"), content))
 
+    large = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
+    if large.isEmpty():
+        return records
+    file = F.struct(_file_id(large).alias("id"), "_metadata.file_path", (size - added).alias("size"))
+    split = F.col("_metadata.file_block_start")
+    lines = large.select(file.alias("file"), split.alias("split"), F.col("value").alias("line"))
+    joined = records_of_lines(lines).select(F.col("file.id").alias("file_id"), "record_no", "record")
+    return records.unionByName(_with_fields(joined))
 
-def split_records(files: DataFrame, schema: StructType = SCHEMA) -> DataFrame:
+
+def split_records(files: DataFrame) -> DataFrame:
     """One row per record of each ``csv_text``, without the header and empty lines.
 
     Gives ``file_id``, ``record_no`` from 1, the ``record`` as written, its ``field_count`` and the
-    schema's columns by position. Quoted fields may hold commas, line breaks and doubled quotes, an
-    unclosed quote runs to the end of its file, and empty fields are null.
-
-    Spark's multi-line reader is not used, because it rewrites CRLF inside quotes and cannot tell a
-    missing field from an empty one.
+    nine columns by position. Missing and empty fields are null.
     """
-    written = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), "")
-    records = files.select("file_id", F.posexplode(written).alias("record_no", "record"))
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
-    cut = records.where(F.col("record_no") > 0).withColumn("_fields", pinned(fields))
-    return cut.select(
-        *records.columns,
-        F.size("_fields").alias("field_count"),
-        *(_value(F.get("_fields", place)).alias(name) for place, name in enumerate(schema.names)),
-    )
-
-
-def _value(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return (
-        F.when(field.isin("", '"', '""'), None)
-        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    written = F.posexplode(csv.records(F.col("csv_text"))).alias("record_no", "record")
+    records = files.select("file_id", written)
+    return _with_fields(records.withColumn("record_no", F.col("record_no").cast("bigint")))
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    below_header = records.where(F.col("record_no") > 0)
+    cut = below_header.withColumn("_fields", pinned(csv.fields(F.col("record"))))
+    values = [
+        csv.field_value(F.get("_fields", place)).alias(name)
+        for place, name in enumerate(SCHEMA.names)
+    ]
+    return cut.select(*records.columns, F.size("_fields").alias("field_count"), *values)
 
 
 def _file_id(scan: DataFrame) -> Column:
