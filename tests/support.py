@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 from datetime import datetime, timezone
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,12 @@ def frame(spark, schema: str, *rows) -> DataFrame:
     return from_records(spark, [dict(zip(names, row, strict=True)) for row in tuples], schema)
 
 
+def evaluate(spark, function, values, value_type: str = "string") -> list:
+    """What a function from column to column gives for each of the values."""
+    rows = frame(spark, f"place int, value {value_type}", *enumerate(values))
+    return [result for _, result in tuples(rows.select("place", function(rows.value).alias("result")))]
+
+
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """Records with the schema of a stored table; columns that they leave out are null."""
     return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
@@ -63,6 +71,12 @@ def stored_records(tables: str, name: str) -> list[dict]:
     return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
 
 
+def statement_of(job) -> str | None:
+    """The SQL beside a ready-made job that states its result, if there is any."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def run_sql(statement: str, tables: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as database:
