@@ -33,7 +33,7 @@ TEXTS = [
 
 
 def _tweets() -> list[dict]:
-    places = [None, (0.0, 0.0), (-0.5, 0.0), (90.0, -180.0), (91.0, 3.0), (math.nan, 1.0), (None, 2.0)]
+    places = [None, (0, 0), (-0.5, 0), (90, -180), (91, 3), (math.nan, 1), (None, 2)]
     tags = [None, [], ["Joy", "joy", "", None], ["\u00c9t\u00e9", "a"], list("bcdefghijklm")]
     languages = ["en", "en", "en", "EN", "en", "en", None, "en", "en", "en-gb", "en"]
     rows = []
@@ -126,8 +126,8 @@ def _airline_tweets() -> list[dict]:
         "tweet_created": times,
     }
     return [
-        {"row_id": number} | {name: values[number % len(values)] for name, values in columns.items()}
-        for number in range(-3, 150)
+        {"row_id": row} | {name: values[row % len(values)] for name, values in columns.items()}
+        for row in range(-3, 150)
     ]
 
 
@@ -138,7 +138,7 @@ CSV_FILES = [
     HEADER,
     f"{HEADER}\r\n",
     f'{HEADER}\n1,positive,1,,Aero,ann,0,"hi, there",t\n\n2,negative,1,,Aero,bo,0,"one\ntwo",t\n',
-    f'{HEADER}\r\n1,neutral,1,,Aero,ann,0,"say ""x""\r\nnow",t\r\n\r\n3,,,,,,,"",\r\n4\r\n1,,,,,,,,',
+    f'{HEADER}\r\n1,neutral,1,,Aero,al,0,"say ""x""\r\nnow",t\r\n\r\n3,,,,,,,"",\r\n4\r\n1,,,,,,,,',
     f'{HEADER}\n5,neutral,1,,Aero,cy,0, pad \\,t,extra\n2.97E+12,neutral,1,,Aero,di,0,5" tall,t',
     f'{HEADER}\n02,neutral,1,,Aero,ed,0,\U0001f389,t\n2,positive,1,,Aero,bo,0,new,"breaks, off\n',
     f'{HEADER}\n6,neutral,1,,Aero,fe,0,"never closed\n7,neutral,1,,Aero,gi,0,swallowed,t',
@@ -212,8 +212,8 @@ TABLES = {
     "topic_messages": _topic_messages(),
     "scored_rows": _scored_rows(),
     "rated_sentences": [
-        {"sentence_id": number, "sentence": sentence, "rating": rating}
-        for number, sentence, rating in zip(range(220), cycle(TEXTS), cycle([0, 1, 2, 3, 4, 5, None]))
+        {"sentence_id": number, "sentence": text, "rating": rating}
+        for number, text, rating in zip(range(220), cycle(TEXTS), cycle([0, 1, 2, 3, 4, 5, None]))
     ],
     "lexicon": [{"token": token, "weight": weight} for token, weight in WEIGHTS.items()],
     "stop_words": [{"word": word} for word in ("the", "and", "of", "is", "so")],

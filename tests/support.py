@@ -40,7 +40,8 @@ def frame(spark, schema: str, *rows) -> DataFrame:
 def evaluate(spark, function, values, value_type: str = "string") -> list:
     """What a function from column to column gives for each of the values."""
     rows = frame(spark, f"place int, value {value_type}", *enumerate(values))
-    return [result for _, result in tuples(rows.select("place", function(rows.value).alias("result")))]
+    results = rows.select("place", function(rows.value).alias("result"))
+    return [result for _, result in tuples(results)]
 
 
 def arrow_table(name: str, records: list[dict]) -> pa.Table:

@@ -39,8 +39,8 @@ def test_publishing_without_a_topic_is_refused(capsys):
 
 def test_the_raw_feed_is_published_with_a_lexicon(spark, tmp_path, awkward_tables):
     receive(tmp_path, awkward.status(1, "Bad bag"), awkward.status(2, "happy"), "{")
-    lexicon = f"{awkward_tables}/lexicon.parquet"
-    publish(tmp_path, "--format=feed", "--keywords=bag", "--lexicon", lexicon, "--folder", f"{tmp_path}/out")
+    lexicon = f"--lexicon={awkward_tables}/lexicon.parquet"
+    publish(tmp_path, "--format=feed", "--keywords=bag", lexicon, f"--folder={tmp_path}/out")
     messages = FolderBroker(f"{tmp_path}/out").read(spark)
     assert tuples(messages.select("topic", "key", "value")) == [("joy", "Bad bag", "NEGATIVE")]
 
@@ -52,7 +52,8 @@ def test_messages_can_be_shown_instead_of_published(spark, tmp_path, awkward_tab
 
 
 @pytest.mark.parametrize(
-    ("kind", "option"), [("logistic_regression", "--classifier"), ("sentence_model", "--sentence-model")]
+    ("kind", "option"),
+    [("logistic_regression", "--classifier"), ("sentence_model", "--sentence-model")],
 )
 def test_a_trained_model_labels_the_stream(spark, tmp_path, medium_tables, kind, option):
     main(["train", kind, "--tables", medium_tables, "--model", f"{tmp_path}/model"])

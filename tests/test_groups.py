@@ -29,7 +29,8 @@ def test_equal_counts_share_a_rank(spark):
 def test_rows_are_numbered_in_order_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     values = random.Random(0).sample(range(10**6), 2000)
-    numbered = groups.number_in_order(frame(spark, "value int", *values), [F.desc("value")], "place")
+    rows = frame(spark, "value int", *values)
+    numbered = groups.number_in_order(rows, [F.desc("value")], "place")
     assert tuples(numbered.select("place", "value")) == list(enumerate(sorted(values)[::-1]))
 
 
@@ -37,7 +38,8 @@ def test_looking_up_a_hot_key_is_shared_among_tasks(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
     rows = spark.range(8000).withColumn("key", F.lit(1) + F.col("id") % 1)
-    joined = look_up(rows, frame(spark, "key bigint, name string", (1, "hot")), "key", rows.id, False)
+    names = frame(spark, "key bigint, name string", (1, "hot"))
+    joined = look_up(rows, names, "key", rows.id, small=False)
     loads = dict(joined.where("name = 'hot'").groupBy(F.spark_partition_id()).count().collect())
     assert sum(loads.values()) == 8000
     assert max(loads.values()) < 8000 / 3

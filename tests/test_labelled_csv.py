@@ -18,12 +18,8 @@ from tonemill.sources.large_csv import records_of_lines
 
 ARCHIVE = "file_id bigint, csv_text string"
 
-SCRAMBLED_FILES = [
-    f"{HEADER}\n{body}"
-    for body in by_hand.random_texts(
-        ["a", "\u00e9 ", ",", ',"', '",', '"\n', '\n"', 'x"y', "\n", "\n", "\r\n", "\r", "\\"], 40, 90
-    )
-]
+PIECES = ["a", "\u00e9 ", ",", ',"', '",', '"\n', '\n"', 'x"y', "\n", "\n", "\r\n", "\r", "\\"]
+SCRAMBLED_FILES = [f"{HEADER}\n{body}" for body in by_hand.random_texts(PIECES, 40, 90)]
 
 
 def expected_records(texts):

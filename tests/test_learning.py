@@ -7,6 +7,7 @@ from itertools import cycle
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
@@ -30,7 +31,8 @@ FILLERS = by_hand.random_texts([" the", " flight", " crew", " ", " today"], 150,
 def rows(spark):
     texts = [(word + filler, MOODS[word]) for word, filler in zip(cycle(MOODS), FILLERS)]
     texts += [("", "negative"), ("   ", "negative"), ("the", "negative"), ("gate", "negative")]
-    return frame(spark, LABELLED, *((number, *text) for number, text in enumerate(texts))).coalesce(2)
+    numbered = [(number, *text) for number, text in enumerate(texts)]
+    return frame(spark, LABELLED, *numbered).coalesce(2)
 
 
 @pytest.mark.parametrize("kind", models.ALL_KINDS, ids=lambda kind: kind.name)
@@ -60,40 +62,45 @@ def test_training_without_rows_is_refused(spark):
         train(frame(spark, LABELLED), "mood", term_extractor(), models.logistic_regression())
 
 
-def test_grid_search_scores_like_mllibs_cross_validator(rows):
+def divided_examples(rows, *sizes: int):
     divided = DEFAULT_SPLIT.apply(rows, ["row_id"])
-    with prepared_examples(divided, "mood", term_extractor(), "held_out", "fold") as examples:
-        tuned = grid_search(examples.training, models.LOGISTIC_REGRESSION, feature_sizes=(2, 100))
-
-        hasher, regression = term_hasher(), models.logistic_regression()
-        grid = ParamGridBuilder().addGrid(hasher.numFeatures, [2, 100])
-        validator = CrossValidator(
-            estimator=Pipeline(stages=[hasher, regression]),
-            estimatorParamMaps=grid.addGrid(regression.regParam, [0.1, 0.01]).build(),
-            evaluator=MulticlassClassificationEvaluator(labelCol=models.LABEL_INDEX),
-            numFolds=2,
-            foldCol="fold",
-            parallelism=4,
-        )
-        expected = validator.fit(examples.training.indexed).avgMetrics
+    return prepared_examples(divided, "mood", term_extractor(), "held_out", "fold", sizes=sizes)
+
+
+def test_grid_search_scores_like_mllibs_cross_validator(rows):
+    with divided_examples(rows, 2, 100) as examples:
+        tuned = grid_search(examples.training, models.LOGISTIC_REGRESSION)
+
+    hasher, regression = term_hasher(), models.logistic_regression()
+    indexer = StringIndexer(inputCol="mood", outputCol=models.LABEL_INDEX)
+    grid = ParamGridBuilder().addGrid(hasher.numFeatures, [2, 100])
+    validator = CrossValidator(
+        estimator=Pipeline(stages=[term_extractor(), hasher, indexer, regression]),
+        estimatorParamMaps=grid.addGrid(regression.regParam, [0.1, 0.01]).build(),
+        evaluator=MulticlassClassificationEvaluator(labelCol=models.LABEL_INDEX),
+        numFolds=2,
+        foldCol="fold",
+        parallelism=4,
+    )
+    expected = validator.fit(DEFAULT_SPLIT.apply(rows, ["row_id"]).where("NOT held_out")).avgMetrics
 
     assert [trial.mean_f for trial in tuned.trials] == pytest.approx(expected)
     assert tuned.chosen is tuned.trials[expected.index(max(expected))]
 
 
 def test_a_tie_goes_to_the_values_listed_first(rows):
-    separable = DEFAULT_SPLIT.apply(rows.where(F.col("row_id") < len(FILLERS)), ["row_id"])
-    with prepared_examples(separable, "mood", term_extractor(), "held_out", "fold") as examples:
-        tuned = grid_search(examples.training, models.DECISION_TREE, feature_sizes=(1000, 100))
+    separable = rows.where(F.col("row_id") < len(FILLERS))
+    with divided_examples(separable, 1000, 100) as examples:
+        tuned = grid_search(examples.training, models.DECISION_TREE)
     assert {trial.mean_f for trial in tuned.trials} == {1.0}
     assert (tuned.chosen.buckets, tuned.chosen.settings) == (1000, {"max_depth": 5})
 
 
 def test_held_out_rows_are_never_learned_from(rows):
     divided = DEFAULT_SPLIT.apply(rows, ["row_id"])
-    marked = divided.withColumn("mood", F.when(F.col("held_out"), "secret").otherwise(F.col("mood")))
-    with prepared_examples(marked, "mood", term_extractor(), "held_out", "fold") as examples:
-        tuned = grid_search(examples.training, models.DECISION_TREE, feature_sizes=(100,))
+    marked = divided.withColumn("mood", F.when(divided.held_out, "secret").otherwise(divided.mood))
+    with divided_examples(marked, 100) as examples:
+        tuned = grid_search(examples.training, models.DECISION_TREE)
         assert "secret" not in tuned.classifier.labels
         assert examples.test.evaluate(tuned.classifier)["accuracy"] == 0
 

@@ -45,7 +45,8 @@ def scored(spark):
 def test_metrics_equal_those_of_mllib(scored):
     names = ["accuracy", "weightedPrecision", "weightedRecall", "f1"]
     expected = [MulticlassClassificationEvaluator(metricName=n).evaluate(scored) for n in names]
-    assert list(summary_metrics(confusion(scored)).select(*METRICS).first()) == pytest.approx(expected)
+    metrics = summary_metrics(confusion(scored)).select(*METRICS)
+    assert list(metrics.first()) == pytest.approx(expected)
 
 
 def test_intervals_equal_those_from_resampling_the_rows(scored):

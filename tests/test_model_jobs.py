@@ -147,7 +147,7 @@ def test_the_saved_model_labels_the_whole_history(spark, medium_tables):
     assert [row[0] for row in rows] == [tweet_id for tweet_id, _ in tweets]
     assert all(1 / 3 <= confidence <= 1 for *_, confidence in rows)
     texts = dict(tweets)
-    assert_great_is_more_positive_than_delayed([(texts[number], label) for number, label, _ in rows])
+    assert_great_is_more_positive_than_delayed([(texts[tweet], label) for tweet, label, _ in rows])
 
 
 def test_the_classifier_labels_every_followed_tweet(spark, medium_tables):

@@ -72,8 +72,9 @@ def test_a_lexicon_scores_the_same_whether_it_is_inlined_or_joined(spark, limit,
     expected = scored_by_hand(lambda sentence: by_hand.sentence_class(sentence, WEIGHTS))
     assert scored_by(spark, lexicon) == expected
 
-    tallied = lexicon.tally(with_sentences(frame(spark, "text string", "Fine, bad bad :) good. Oh")))
-    assert tuples(tallied.select("tallies.lexicon_hits", "tallies.weight_sum")) == [([3, 0], [-2, 0])]
+    text = with_sentences(frame(spark, "text string", "Fine, bad bad :) good. Oh"))
+    tallies = lexicon.tally(text).select("tallies.lexicon_hits", "tallies.weight_sum")
+    assert tuples(tallies) == [([3, 0], [-2, 0])]
 
 
 @pytest.mark.parametrize("weights", [{}, {"it's": 2, "') OR ('": 2}])
@@ -137,5 +138,6 @@ def test_a_negation_reverses_the_next_two_words_of_its_sentence_once(spark):
 
 def test_derived_weights_round_halves_away_from_neutral(spark):
     rows = [("Up up", 2), ("up", 3), ("down", 1), ("down", 2), ("down", 9), ("rare", 4), (None, 0)]
-    polarities = word_polarities(frame(spark, "sentence string, rating int", *rows), min_sentences=2)
+    rated = frame(spark, "sentence string, rating int", *rows)
+    polarities = word_polarities(rated, min_sentences=2)
     assert tuples(polarities) == [("down", 2, 1.5, -1), ("up", 2, 2.5, 1)]

@@ -87,9 +87,10 @@ def test_results_do_not_depend_on_arrival_restarts_or_failures(spark, tmp_path,
     catch_up()
 
     deliver(tmp_path, table, second)
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="died"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchTable, "write", write_and_die)
-        catch_up()
+        with pytest.raises(StreamingQueryException, match="died"):
+            catch_up()
 
     deliver(tmp_path, table, third)
     expected = run_sql(statement, tables)

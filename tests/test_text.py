@@ -12,8 +12,8 @@ from tests.awkward import TEXTS
 from tests.support import at, evaluate
 from tonemill.functions import text, times
 
-PIECES = [*" \t\n\v\f\r..!?aZ1_#", "\u00a0", "\u2028", "\x85", "\u212a", "\u0130", "\U0001f389", "Hap"]
-SAMPLES = TEXTS[1:] + by_hand.random_texts([*PIECES, "happy", "HAPPY", "py"], 3000, 12)
+PIECES = [*" \t\n\v\f\r..!?aZ1_#\x85\xa0\u0130\u2028\u212a\U0001f389", "Hap", "py", "happy"]
+SAMPLES = TEXTS[1:] + by_hand.random_texts([*PIECES, "HAPPY"], 3000, 12)
 
 
 def test_sentences_are_the_trimmed_pieces_up_to_closing_marks(spark):

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.learning.models import LABEL_INDEX
-from tonemill.operators.features import DEFAULT_BUCKETS, term_hasher
+from tonemill.operators.features import DEFAULT_BUCKETS, features_column, term_hasher, with_features
 from tonemill.operators.labels import by_frequency, index_among
 from tonemill.operators.metrics import METRICS, confusion, summary_metrics
 from tonemill.operators.small_tables import collect_at_most
@@ -38,6 +38,11 @@ class TextClassifier:
         """Store the model with its stop words, feature size and label names at a new path."""
         self.pipeline.save(path)
 
+    @property
+    def buckets(self) -> int:
+        """The feature size."""
+        return self.pipeline.stages[1].getNumFeatures()
+
     @property
     def model(self) -> Transformer:
         """The MLlib model at the heart of the pipeline."""
@@ -52,10 +57,6 @@ class TextClassifier:
         """Add the ``predicted`` label of each ``text``, which must not be null. Takes streams."""
         return self.pipeline.transform(texts)
 
-    def predict_from_terms(self, rows: DataFrame) -> DataFrame:
-        """Like ``predict``, for rows whose ``terms`` have been extracted already."""
-        return PipelineModel(self.pipeline.stages[1:]).transform(rows)
-
     def probability_of(self, label: str) -> Column:
         """On predicted rows, the probability of a label; 0 if training never saw it."""
         if label not in self.labels:
@@ -69,18 +70,19 @@ class TextClassifier:
 
 @dataclass
 class Examples:
-    """Rows with ``terms`` and a ``label``, and the ``extractor`` that made the terms of texts."""
+    """Rows with a ``label`` and hashed term counts, and the ``extractor`` that found the terms."""
 
     rows: DataFrame
     extractor: Transformer
+    sizes: Sequence[int]
 
     def where(self, condition: Column) -> Examples:
         """The examples that meet a condition."""
-        return Examples(self.rows.where(condition), self.extractor)
+        return replace(self, rows=self.rows.where(condition))
 
     def coalesce(self, partitions: int) -> Examples:
         """The same examples in at most this many partitions."""
-        merged = Examples(self.rows.coalesce(partitions), self.extractor)
+        merged = replace(self, rows=self.rows.coalesce(partitions))
         merged.label_counts = self.label_counts
         return merged
 
@@ -100,54 +102,65 @@ class Examples:
         return dict(collect_at_most(self.rows.groupBy("label").count(), MAX_LABELS, "labels"))
 
     @property
-    def size(self) -> int:
+    def count(self) -> int:
         """The number of examples."""
         return sum(self.label_counts.values())
 
-    @cached_property
-    def indexed(self) -> DataFrame:
-        """The rows with their label's index by descending frequency."""
+    def for_estimator(self, buckets: int) -> DataFrame:
+        """The rows with ``features`` of one size and their label's rank by frequency."""
         labels = by_frequency(self.label_counts)
         # Declaring the number of classes spares each fit a pass over the rows to find it.
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(labels))}}
         index = index_among(F.col("label"), labels).alias(LABEL_INDEX, metadata=classes)
-        return self.rows.select("*", index)
+        return self._at_size(buckets).select("*", index)
 
     def fit(
         self, estimator: Estimator, buckets: int = DEFAULT_BUCKETS, without_fold: int | None = None
     ) -> TextClassifier:
         """Train on the examples. Leaving out a fold does not change how labels are numbered."""
-        if not self.size:
+        if not self.count:
             raise ValueError("there are no rows to train on")
-        rows = self.indexed
+        rows = self.for_estimator(buckets)
         if without_fold is not None:
             rows = rows.where(F.col("fold") != without_fold)
-        hasher = term_hasher(buckets)
-        model = estimator.fit(hasher.transform(rows))
         names = IndexToString(
             inputCol="prediction", outputCol="predicted", labels=by_frequency(self.label_counts)
         )
-        return TextClassifier(PipelineModel([self.extractor, hasher, model, names]))
+        stages = [self.extractor, term_hasher(buckets), estimator.fit(rows), names]
+        return TextClassifier(PipelineModel(stages))
+
+    def scored_by(self, classifier: TextClassifier) -> DataFrame:
+        """Each example's ``label`` and ``prediction``, both as the classifier's label indexes."""
+        predictions = classifier.model.transform(self._at_size(classifier.buckets))
+        label = index_among(F.col("label"), classifier.labels)
+        return predictions.select(label.alias("label"), "prediction")
 
     def evaluate(self, classifier: TextClassifier) -> dict[str, float | None]:
         """The classifier's four metrics on these examples; None if there are no examples."""
-        predictions = classifier.predict_from_terms(self.rows)
-        pairs = predictions.select("label", F.col("predicted").alias("prediction"))
-        return summary_metrics(confusion(pairs)).select(*METRICS).first().asDict()
+        metrics = summary_metrics(confusion(self.scored_by(classifier)))
+        return metrics.select(*METRICS).first().asDict()
+
+    def _at_size(self, buckets: int) -> DataFrame:
+        return self.rows.withColumnRenamed(features_column(buckets), "features")
 
 
 @contextmanager
 def prepared_examples(
-    rows: DataFrame, label: str, extractor: Transformer, *carried: str
+    rows: DataFrame,
+    label: str,
+    extractor: Transformer,
+    *carried: str,
+    sizes: Sequence[int] = (DEFAULT_BUCKETS,),
 ) -> Iterator[Examples]:
-    """Extract the terms of each ``text`` once and keep them on the executors for any number of fits.
+    """Hash each ``text`` once per feature size and keep the result for any number of fits.
 
     The rows of a partition are put in a fixed order, because a forest draws its samples by position
     and must draw the same ones when a lost partition is computed again.
     """
     terms = extractor.transform(rows.sortWithinPartitions(F.xxhash64("text", label, *carried)))
-    with cached(terms.select("terms", F.col(label).alias("label"), *carried)) as examples:
-        yield Examples(examples, extractor)
+    columns = [*map(features_column, sizes), F.col(label).alias("label"), *carried]
+    with cached(with_features(terms, sizes).select(*columns)) as examples:
+        yield Examples(examples, extractor, sizes)
 
 
 def train(
@@ -158,5 +171,5 @@ def train(
     buckets: int = DEFAULT_BUCKETS,
 ) -> TextClassifier:
     """Train one classifier on the ``text`` and label of all the rows."""
-    with prepared_examples(rows, label, extractor) as examples:
+    with prepared_examples(rows, label, extractor, sizes=[buckets]) as examples:
         return examples.fit(estimator, buckets)

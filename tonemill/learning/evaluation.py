@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tonemill.learning.classifier import Examples, prepared_examples
 from tonemill.learning.models import ALL_KINDS, LOGISTIC_REGRESSION, RANDOM_FOREST, ModelKind
 from tonemill.learning.tuning import concurrently, grid_search
-from tonemill.operators.features import term_extractor
+from tonemill.operators.features import FEATURE_SIZES, term_extractor
 from tonemill.operators.labels import LABEL, usable_rows
 from tonemill.operators.metrics import METRICS
 from tonemill.operators.small_tables import collect_at_most, from_records
@@ -42,16 +42,17 @@ def tune_and_report(
     lines = with_line_numbers(usable_rows(read_lines(spark, csv_path, schema=None)), "text", LABEL)
     rows = split.apply(lines, ["file", "line_no"])
 
-    with prepared_examples(rows, LABEL, term_extractor(stop_words), "held_out", "fold") as examples:
-
-        def tune_and_test(kind: ModelKind) -> dict:
-            tuned = grid_search(examples.training, kind)
-            (setting,) = tuned.chosen.settings.values()
-            choice = {"buckets": tuned.chosen.buckets, "setting": float(setting)}
-            return choice | examples.test.evaluate(tuned.classifier)
-
-        kinds = (LOGISTIC_REGRESSION, RANDOM_FOREST)
-        schema = f"{_ROW_COUNTS}, buckets int, setting double, {_SCORES}"
+    def tune_and_test(examples: Examples, kind: ModelKind) -> dict:
+        tuned = grid_search(examples.training, kind)
+        (setting,) = tuned.chosen.settings.values()
+        choice = {"buckets": tuned.chosen.buckets, "setting": float(setting)}
+        return choice | examples.test.evaluate(tuned.classifier)
+
+    kinds = (LOGISTIC_REGRESSION, RANDOM_FOREST)
+    schema = f"{_ROW_COUNTS}, buckets int, setting double, {_SCORES}"
+    with prepared_examples(
+        rows, LABEL, term_extractor(stop_words), "held_out", "fold", sizes=FEATURE_SIZES
+    ) as examples:
         return _report(examples, kinds, tune_and_test, schema, report_path)
 
 
@@ -61,7 +62,7 @@ def compare_untuned(
     """Train each kind with its default settings, test it, and write the metrics report."""
     require_no_report(examples.rows.sparkSession, report_path)
 
-    def train_and_test(kind: ModelKind) -> dict:
+    def train_and_test(examples: Examples, kind: ModelKind) -> dict:
         return examples.test.evaluate(examples.training.fit(kind.build()))
 
     return _report(examples, kinds, train_and_test, f"{_ROW_COUNTS}, {_SCORES}", report_path)
@@ -79,40 +80,41 @@ def evaluate_by_group(
     null for a group without training rows.
     """
     spark = examples.rows.sparkSession
-    groups = collect_at_most(examples.rows.select(group).distinct(), MAX_GROUPS, f"values of {group}")
+    groups = collect_at_most(examples.rows.select(group).distinct(), MAX_GROUPS, "groups")
+    values = sorted(row[group] for row in groups)
 
     def evaluate(value) -> dict:
         training = examples.where(trains_for(F.col(group), F.lit(value)))
         test = examples.where(F.col(group) == value)
         return {
             group: value,
-            "train_rows": training.size,
-            "test_rows": test.size,
-            "majority_share": max(test.label_counts.values()) / test.size,
-            **(test.evaluate(training.fit(estimator())) if training.size else {}),
+            "train_rows": training.count,
+            "test_rows": test.count,
+            "majority_share": max(test.label_counts.values()) / test.count,
+            **(test.evaluate(training.fit(estimator())) if training.count else {}),
         }
 
     schema = f"""
         {group} {examples.rows.schema[group].dataType.simpleString()}, train_rows bigint,
         test_rows bigint, majority_share double, accuracy double, weighted_f double
     """
-    return from_records(spark, concurrently(spark, evaluate, sorted(g[0] for g in groups)), schema)
+    return from_records(spark, concurrently(spark, evaluate, values), schema)
 
 
 def _report(
     examples: Examples,
     kinds: Sequence[ModelKind],
-    measure: Callable[[ModelKind], dict],
+    measure: Callable[[Examples, ModelKind], dict],
     schema: str,
     path: str,
 ) -> DataFrame:
     """Measure each kind and write the report. The first of the most accurate kinds is the best."""
     spark = examples.rows.sparkSession
-    test_rows = examples.test.size
+    test_rows = examples.test.count
     if not test_rows:
         raise ValueError("there are no held-out rows to test on")
-    counts = {"usable_rows": examples.training.size + test_rows, "test_rows": test_rows}
-    results = concurrently(spark, measure, kinds)
+    counts = {"usable_rows": examples.training.count + test_rows, "test_rows": test_rows}
+    results = concurrently(spark, lambda kind: measure(examples, kind), kinds)
     best = max(results, key=lambda result: result["accuracy"])
     records = [
         {"model": kind.name, **counts, **result, "is_best": result is best}

@@ -68,8 +68,12 @@ class ModelKind:
 
 
 RANDOM_FOREST = ModelKind("random_forest", random_forest, {"max_depth": (20, 30)})
-LOGISTIC_REGRESSION = ModelKind("logistic_regression", logistic_regression, {"penalty": (0.1, 0.01)})
-BOOSTED_TREES = ModelKind("boosted_trees", boosted_trees, {"max_depth": (5, 10), "rounds": (10, 100)})
+LOGISTIC_REGRESSION = ModelKind(
+    "logistic_regression", logistic_regression, {"penalty": (0.1, 0.01)}
+)
+BOOSTED_TREES = ModelKind(
+    "boosted_trees", boosted_trees, {"max_depth": (5, 10), "rounds": (10, 100)}
+)
 DECISION_TREE = ModelKind("decision_tree", decision_tree, {"max_depth": (5, 10)})
 
 # In order of preference among equally accurate models.

@@ -46,6 +46,17 @@ def term_hasher(buckets: int = DEFAULT_BUCKETS, output: str = "features") -> Has
     return HashingTF(inputCol="terms", outputCol=output, numFeatures=buckets)
 
 
+def features_column(buckets: int) -> str:
+    """The name of the column that ``with_features`` adds for a feature size."""
+    return f"features_{buckets}"
+
+
+def with_features(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Add the hashed counts of ``terms`` at each size."""
+    hashers = [term_hasher(size, features_column(size)) for size in sizes]
+    return PipelineModel(hashers).transform(rows)
+
+
 def bucket_ids(features: Column | str) -> Column:
     """The occupied buckets of a sparse vector, ascending."""
     return F.unwrap_udt(features)["indices"]
@@ -58,18 +69,16 @@ def bucket_counts(features: Column | str) -> Column:
 
 def explode_buckets(rows: DataFrame, sizes: Sequence[int] = FEATURE_SIZES) -> DataFrame:
     """Hash ``terms`` at each size: one row per ``buckets`` and ``bucket``, with ``term_count``."""
-    hashed, vectors = rows, []
-    for size in sizes:
-        hashed = term_hasher(size, f"_features_{size}").transform(hashed)
-        vectors += [F.lit(size), F.col(f"_features_{size}")]
+    vectors = [part for size in sizes for part in (F.lit(size), features_column(size))]
+    stacked = F.stack(F.lit(len(sizes)), *vectors).alias("buckets", "vector")
     kept = rows.drop("terms").columns
-    per_size = hashed.select(*kept, F.stack(F.lit(len(sizes)), *vectors).alias("buckets", "vector"))
+    per_size = with_features(rows, sizes).select(*kept, stacked)
     entries = F.arrays_zip(bucket_ids("vector"), bucket_counts("vector"))
     return per_size.select(*kept, "buckets", F.inline(entries).alias("bucket", "term_count"))
 
 
 def term_frequencies(rows: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Per group and ``term``, its ``occurrences`` and the ``row_count`` of the rows that hold it."""
+    """Per group and ``term``, its ``occurrences`` and the ``row_count`` of rows holding it."""
     # Each row's terms are listed with and without repeats, so that one pass counts both.
     listings = F.stack(F.lit(2), F.lit(False), "terms", F.lit(True), F.array_distinct("terms"))
     return (

@@ -53,7 +53,8 @@ def number_labels(rows: DataFrame, label: str = LABEL) -> DataFrame:
     Equally frequent labels are ordered by name. Damaged files can turn any text into a label, so
     the labels are not assumed to be few.
     """
-    counts = rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("row_count"))
+    labelled = rows.where(F.col(label).isNotNull())
+    counts = labelled.groupBy(label).agg(F.count("*").alias("row_count"))
     numbered = number_in_order(counts, [F.desc("row_count"), label], "label_index")
     return numbered.withColumn("label_index", F.col("label_index").cast("double"))
 

@@ -70,8 +70,8 @@ def find_roots(forest: DataFrame) -> DataFrame:
     node_count = 0
     for number in count():
         progress = Observation()
-        counted = pointers.observe(progress, F.count("*").alias("all"), F.count("above").alias("open"))
-        pointers = stored(counted, f"{folder}/pass-{number}")
+        counts = F.count("*").alias("all"), F.count("above").alias("open")
+        pointers = stored(pointers.observe(progress, *counts), f"{folder}/pass-{number}")
         node_count = max(node_count, progress.get["all"])
         everyone = reduce(DataFrame.unionByName, finished, pointers)
         if not progress.get["open"]:

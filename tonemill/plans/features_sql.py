@@ -11,7 +11,8 @@ _TOKENS = rf"""
 def _with_terms(source: str) -> str:
     return f"""
         WITH tokenized AS (
-            SELECT *, {_TOKENS} AS tokens, (SELECT coalesce(list(word), []) FROM stop_words) AS stops
+            SELECT
+                *, {_TOKENS} AS tokens, (SELECT coalesce(list(word), []) FROM stop_words) AS stops
             FROM ({source})),
         texts AS (
             SELECT *, list_filter(tokens, lambda token: NOT list_contains(stops, token)) AS terms

@@ -48,12 +48,13 @@ def daily_top_hashtags(spark: SparkSession, tables: str) -> DataFrame:
         .groupBy(_tweet_day(), "tag")
         .agg(*_mood_counts())
     )
-    top = top_per_group(counts, ["tweet_day"], [F.desc("row_count"), "tag"], TAGS_PER_DAY, "tag_rank")
+    most_used_first = [F.desc("row_count"), "tag"]
+    top = top_per_group(counts, ["tweet_day"], most_used_first, TAGS_PER_DAY, "tag_rank")
     return top.select("tweet_day", "tag", "tag_rank", "row_count", "positive_rows", "negative_rows")
 
 
 def sentiment_map_cells(spark: SparkSession, tables: str) -> DataFrame:
-    """The map: sentiment per cell of one degree. The point (0, 0) means 'unknown' and is left out."""
+    """The map: sentiment per cell of one degree, without the placeholder point (0, 0)."""
     lat, lon = F.col("place.lat"), F.col("place.lon")
     located = inputs.english_tweets(spark, tables).where(
         lat.between(-90, 90) & lon.between(-180, 180) & ((lat != 0) | (lon != 0))
@@ -72,7 +73,7 @@ def retweet_amplification(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def reply_thread_sentiment(spark: SparkSession, tables: str) -> DataFrame:
-    """Each English thread's size and depth, and the mood of its replies beside that of its start."""
+    """Each English thread's size and depth, and the mood of its replies and of its start."""
     tweets = read_table(spark, tables, "tweets", spread=True)
     posts = latest_english_scores(tweets, inputs.lexicon(spark, tables), "reply_to")
     return summarise_threads(posts.withColumn("sentiment", band(F.col("score"))))

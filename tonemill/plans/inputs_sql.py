@@ -75,7 +75,7 @@ def band(score: str) -> str:
 def with_scores(source: str, lexicon: str = "lexicon", weight: str = "weight") -> str:
     """A WITH clause that ends in ``scored``: the source's rows with their scores and sentiment.
 
-    It also defines ``source`` and ``classes``, which has one row per sentence of each distinct text.
+    It also defines ``source`` and ``classes``, with one row per sentence of each distinct text.
     ``weight`` may refer to the sentence's ``word_list`` and the word's ``place`` in it.
     """
     return f"""
@@ -84,7 +84,8 @@ def with_scores(source: str, lexicon: str = "lexicon", weight: str = "weight") -
             SELECT text, row_number() OVER (ORDER BY text) AS text_id, {SENTENCES} AS pieces
             FROM (SELECT DISTINCT text FROM source)),
         sentences AS (
-            SELECT text_id, generate_subscripts(pieces, 1) AS sentence_no, unnest(pieces) AS sentence
+            SELECT
+                text_id, generate_subscripts(pieces, 1) AS sentence_no, unnest(pieces) AS sentence
             FROM texts),
         occurrences AS (
             SELECT *, generate_subscripts(word_list, 1) AS place, unnest(word_list) AS token

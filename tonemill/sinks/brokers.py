@@ -102,7 +102,8 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
         return F.struct(F.lit(name).alias("key"), digits.alias("value"))
 
     headers = F.array(
-        header("timestamp_micros", F.unix_micros("timestamp")), header("tweet_id", F.col("tweet_id"))
+        header("timestamp_micros", F.unix_micros("timestamp")),
+        header("tweet_id", F.col("tweet_id")),
     )
     return messages.select("topic", "key", "value", headers.alias("headers"))
 

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonemill import files
@@ -26,7 +25,7 @@ from tonemill.operators.small_tables import from_records
 FOLDERS_PER_COMPACTION = 8
 
 # How long a rewritten folder stays for readers that are still using it.
-READER_GRACE_SECONDS = 3600
+READER_GRACE_SECONDS = 15 * 60
 
 _MARKER = "_COMMITTED"
 _BATCHES = "batches"

@@ -85,10 +85,12 @@ def read_records(
     large = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
     if large.isEmpty():
         return records
-    file = F.struct(_file_id(large).alias("id"), "_metadata.file_path", (size - added).alias("size"))
+    file = F.struct(
+        _file_id(large).alias("file_id"), "_metadata.file_path", (size - added).alias("size")
+    )
     split = F.col("_metadata.file_block_start")
     lines = large.select(file.alias("file"), split.alias("split"), F.col("value").alias("line"))
-    joined = records_of_lines(lines).select(F.col("file.id").alias("file_id"), "record_no", "record")
+    joined = records_of_lines(lines).select("file.file_id", "record_no", "record")
     return records.unionByName(_with_fields(joined))
 
 

@@ -76,7 +76,7 @@ class StreamJob:
         return self.read()
 
     def step(self, source: DataFrame) -> DataFrame:
-        """Stop as soon as one batch is stored, however much input remains, and return the result."""
+        """Stop once one batch is stored, however much input remains, and return the result."""
         stored, started = threading.Event(), Future()
 
         def store_and_hold(batch: DataFrame, batch_id: int) -> None:

@@ -121,7 +121,8 @@ class NegativeAlerts(StreamJob):
                 F.sum("messages").alias("messages"), F.sum(negatives).alias("negatives")
             )
             totals = added_to_totals(self.table, increments)
-            self.table.write(totals.withColumns({"negative_share": share, "alert": alert}), batch_id)
+            windows = totals.withColumns({"negative_share": share, "alert": alert})
+            self.table.write(windows, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().where("alert").drop("alert")
