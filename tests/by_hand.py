@@ -71,6 +71,18 @@ def csv_records(text: str) -> list[list[str | None]]:
     return records + [[*fields, value or None]] if place > record_start else records
 
 
+def line_fields(line: str, count: int) -> list[str | None] | None:
+    """A line's first fields; None if one is quoted and holds a backslash or an inner quote."""
+    fields, rest = [], line
+    for _ in range(count):
+        field = re.match(r'"([^"\\]*)(?:",|"?\Z)|(?!")([^,]*),?', rest)
+        if not field:
+            return None
+        fields.append(field[1] or field[2] or None)
+        rest = rest[field.end() :]
+    return fields
+
+
 def accuracy(pairs: Sequence[tuple]) -> float:
     return sum(label == prediction for label, prediction in pairs) / len(pairs)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.awkward import CSV_FILES, HEADER
-from tests.support import frame, in_order, stored_records, tuples
+from tests.support import frame, in_order, stored_records, tuples, write_tables
 from tonemill.operators.deliveries import LabelStore, load_records
 from tonemill.plans.labelled import read_labelled_csv
 from tonemill.sources import labelled_csv
@@ -81,14 +81,22 @@ def test_restored_files_read_like_the_archive(spark, tmp_path, whole_file_bytes)
     assert tuples(records) == tuples(split_records(archive))
 
 
-@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables"])
+@pytest.fixture
+def scrambled_tables(tmp_path):
+    pieces = [*"a \t,\\#", ",,", ',"', '",', 'x"y', "\n1,2,3,4,5,6,", "\r\n1,2,3,4,5,6,7,"]
+    bodies = by_hand.random_texts(pieces, 30, 300)
+    files = [{"file_id": n, "csv_text": f"{HEADER}\n{body}"} for n, body in enumerate(bodies)]
+    return write_tables(tmp_path, airline_csv_files=files)
+
+
+@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "scrambled_tables"])
 def test_reading_by_lines_takes_every_line_for_a_record(spark, request, tables):
     folder = request.getfixturevalue(tables)
     certain, ambiguous = [], 0
     for file in stored_records(folder, "airline_csv_files"):
-        for line in filter(None, re.split("\r?\n", file["csv_text"])[1:]):
-            fields = by_hand.csv_records(line)[0] + [None] * 8
-            if '"' in line and any(re.search(r'["\\]', field or "") for field in fields[:8]):
+        for line in re.split("\r?\n", file["csv_text"])[1:]:
+            fields = by_hand.line_fields(line, 8)
+            if fields is None:
                 ambiguous += 1
             elif fields[7] is not None:
                 certain.append((file["file_id"], fields[0], fields[1], fields[4], fields[7]))

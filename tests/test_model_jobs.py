@@ -11,7 +11,8 @@ import pytest
 from tests import by_hand
 from tests.support import records, run_sql, stored_records, tuples, write_tables
 from tonemill.operators.labels import LABEL, LABELS
-from tonemill.plans import features_sql, inputs_sql, serving, training
+from tonemill.operators.splits import DEFAULT_SPLIT
+from tonemill.plans import features_sql, inputs, inputs_sql, serving, training
 
 SIZES = (10, 100, 1000)
 
@@ -171,6 +172,20 @@ def test_the_sentence_model_learns_the_ratings(spark, medium_tables):
     assert held_out_gain(rows, "rating", "predicted_class") > 0.15
 
 
+def test_scorers_are_compared_on_the_same_held_out_sentences(spark, medium_tables):
+    compared = records(serving.sentence_scorer_comparison(spark, medium_tables))
+    accuracy = {row["scorer"]: row["accuracy"] for row in compared}
+
+    weights = {row["token"]: row["weight"] for row in stored_records(medium_tables, "lexicon")}
+    rated = DEFAULT_SPLIT.apply(inputs.rated_sentences(spark, medium_tables), ["sentence_id"])
+    held_out = tuples(rated.where("held_out").select("rating", "sentence"))
+    pairs = [(rating, by_hand.sentence_class(sentence, weights)) for rating, sentence in held_out]
+
+    assert [row["row_count"] for row in compared] == [len(held_out)] * 4
+    assert accuracy["lexicon"] == by_hand.accuracy(pairs)
+    assert accuracy["lexicon"] < min(accuracy["lexicon_with_negation"], accuracy["learned_model"])
+
+
 def test_the_stream_is_scored_with_the_learned_model(spark, medium_tables):
     followed = records(run_sql(inputs_sql.FOLLOWED_TWEETS, medium_tables))
     texts = {tweet["tweet_id"]: tweet["text"] for tweet in followed}

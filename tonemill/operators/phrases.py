@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.text import distinct_words
 from tonemill.operators.joins import fits_broadcast, join_dimension
+from tonemill.workspace import checkpointed
 
 # No real word is empty, so this one can be added to every text for topics that take them all.
 _ANY_TEXT = ""
@@ -25,7 +26,7 @@ def match_phrases(texts: DataFrame, phrases: DataFrame, text: str = "text") -> D
     Null texts and phrases without words match nothing.
     """
     worded = texts.withColumn("_words", distinct_words(F.col(text)))
-    index = _with_words(phrases).select("phrase_id", "_phrase")
+    index = _with_words(phrases).select("phrase_id", "_phrase").dropna()
     return _matches(worded, index, fits_broadcast(phrases)).select(*texts.columns, "phrase_id")
 
 
@@ -33,19 +34,14 @@ def route_to_topics(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """One row per row of ``texts`` and ``topic`` that has a phrase matching its ``text``.
 
     A topic without any usable phrase takes every row. Routing keeps no state, so it works on
-    streams: of a topic's phrases that match a row, only the first gives output.
+    streams: of a topic's phrases that match a row, only the first gives output. The phrases are
+    read once, so a stream has to be restarted to follow new ones.
     """
-    usable = _with_words(phrases).select("topic", "_phrase").distinct()
-    _refuse_overfull_topics(usable)
-    lists = usable.groupBy("topic").agg(F.sort_array(F.collect_list("_phrase")).alias("_phrases"))
-    topics = (
-        phrases.select("topic")
-        .distinct()
-        .join(lists, "topic", "left")
-        .withColumn("_phrases", F.coalesce("_phrases", F.lit([[_ANY_TEXT]])))
-    )
-    index = topics.select("topic", F.posexplode("_phrases").alias("_place", "_phrase"))
     small = fits_broadcast(phrases)
+    if not small:
+        _refuse_overfull_topics(phrases)
+    topics = checkpointed(_phrases_by_topic(phrases))
+    index = topics.select("topic", F.posexplode("_phrases").alias("_place", "_phrase"))
 
     text_words = distinct_words(F.coalesce("text", F.lit("")))
     worded = texts.withColumn("_words", F.array_append(text_words, _ANY_TEXT))
@@ -56,8 +52,15 @@ def route_to_topics(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _with_words(phrases: DataFrame) -> DataFrame:
-    worded = phrases.withColumn("_phrase", F.sort_array(distinct_words(F.col("phrase"))))
-    return worded.where(F.size("_phrase") > 0)
+    """Add each phrase's sorted words as ``_phrase``; null if it has none."""
+    word_list = F.sort_array(distinct_words(F.col("phrase")))
+    return phrases.withColumn("_phrase", F.when(F.size(word_list) > 0, word_list))
+
+
+def _phrases_by_topic(phrases: DataFrame) -> DataFrame:
+    listed = F.sort_array(F.collect_set("_phrase"))
+    listed_or_any = F.when(F.size(listed) > 0, listed).otherwise(F.lit([[_ANY_TEXT]]))
+    return _with_words(phrases).groupBy("topic").agg(listed_or_any.alias("_phrases"))
 
 
 def _refuse_overfull_topics(phrases: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -50,3 +51,11 @@ def score_texts(texts: DataFrame, scorer: SentenceScorer) -> DataFrame:
         .withColumn("sentiment", band(F.col("score")))
         .drop("sentences")
     )
+
+
+def classes_by_scorer(rows: DataFrame, scorers: Mapping[str, SentenceScorer]) -> DataFrame:
+    """Repeat each row for every ``scorer``, with the ``sentence_class`` of its ``sentence``."""
+    classified = rows.withColumn("sentences", F.array("sentence"))
+    for name, scorer in scorers.items():
+        classified = scorer.classify(classified).withColumn(name, F.col("sentence_classes")[0])
+    return classified.unpivot(rows.columns, list(scorers), "scorer", "sentence_class")

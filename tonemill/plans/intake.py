@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.text import mentions
-from tonemill.functions.times import HOUR, period_start
+from tonemill.functions.times import DAY, HOUR, period_start
 from tonemill.operators.filters import DEFAULT_KEYWORDS, has_language
 from tonemill.operators.groups import grand_total
 from tonemill.operators.phrases import match_phrases
@@ -16,6 +16,9 @@ from tonemill.sources.tables import read_table, stream_table
 from tonemill.streaming.feed import ScoredStore, TypedFeed
 from tonemill.workspace import checkpointed, fresh_folder
 
+# In seconds.
+LATE_LIMITS = (10, 60, 600, HOUR, 6 * HOUR, DAY, 3 * DAY)
+
 
 def stream_read_feed(spark: SparkSession, tables: str) -> DataFrame:
     """The raw feed streamed into a table of typed tweets, with broken lines set aside."""
@@ -45,6 +48,25 @@ def feed_health_hourly(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def late_limit_sweep(spark: SparkSession, tables: str) -> DataFrame:
+    """How many deliveries a stream would put at risk by dropping its state after each time span."""
+    delay = F.unix_micros("received_at") - F.unix_micros("created_at")
+    outcomes = [
+        F.struct(
+            F.lit(seconds).alias("limit_seconds"),
+            F.count_if(delay > seconds * 1_000_000).alias("late_rows"),
+        )
+        for seconds in LATE_LIMITS
+    ]
+    return (
+        read_table(spark, tables, "tweets")
+        .agg(F.count("*").alias("rows"), F.array(*outcomes).alias("outcomes"))
+        .select("rows", F.inline("outcomes"))
+        .withColumn("late_share", F.try_divide("late_rows", "rows"))
+        .drop("rows")
+    )
+
+
 def track_phrase_matches(spark: SparkSession, tables: str) -> DataFrame:
     """How many deliveries, tweets and English deliveries each tracked phrase would bring in."""
     phrases = read_table(spark, tables, "track_phrases")

@@ -54,6 +54,15 @@ FEED_HEALTH_HOURLY = f"""
     GROUP BY ALL
 """
 
+LATE_LIMIT_SWEEP = """
+    SELECT *, late_rows / (SELECT nullif(count(*), 0) FROM tweets) AS late_share
+    FROM (
+        SELECT limit_seconds, (
+            SELECT count(*) FROM tweets
+            WHERE received_at > created_at + to_seconds(limit_seconds)) AS late_rows
+        FROM (SELECT unnest([10, 60, 600, 3600, 21600, 86400, 259200]) AS limit_seconds))
+"""
+
 TRACK_PHRASE_MATCHES = f"""
     SELECT
         phrase_id, topic, count(tweet_id) AS matched_rows,

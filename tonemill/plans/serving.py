@@ -10,6 +10,10 @@ from tonemill.learning.models import logistic_regression
 from tonemill.learning.sentence_model import SentenceModel
 from tonemill.operators.filters import with_text
 from tonemill.operators.labels import LABEL, LABELS
+from tonemill.operators.lexicon import load_inline_lexicon, load_lexicon, word_polarities
+from tonemill.operators.metrics import confusion, summary_metrics
+from tonemill.operators.scorers import negation_aware
+from tonemill.operators.scoring import classes_by_scorer
 from tonemill.operators.splits import DEFAULT_SPLIT
 from tonemill.operators.topics import MESSAGE_ID, valid_messages
 from tonemill.plans import inputs
@@ -73,6 +77,23 @@ def train_sentence_model(spark: SparkSession, tables: str) -> DataFrame:
     return model.predict(rated).select("sentence_id", "rating", "held_out", "predicted_class")
 
 
+def sentence_scorer_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Which sentence scorer to run: each one's metrics on held-out rated sentences."""
+    rated = DEFAULT_SPLIT.apply(inputs.rated_sentences(spark, tables), ["sentence_id"])
+    training, test = rated.where(~F.col("held_out")), rated.where("held_out")
+    lexicon = load_inline_lexicon(read_table(spark, tables, "lexicon"))
+    scorers = {
+        "lexicon": lexicon,
+        "lexicon_with_negation": negation_aware(lexicon),
+        "derived_lexicon": load_lexicon(word_polarities(training).where(F.col("weight") != 0)),
+        "learned_model": SentenceModel.fit(training),
+    }
+    pairs = classes_by_scorer(test, scorers).select(
+        "scorer", F.col("rating").alias("label"), F.col("sentence_class").alias("prediction")
+    )
+    return summary_metrics(confusion(pairs, ["scorer"]), ["scorer"])
+
+
 def stream_learned_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """The keyword's tweets scored live by a learned sentence model instead of the lexicon.
 

@@ -63,8 +63,8 @@ class BatchTable:
         if batch_id is None:
             batch_id = next_id
         if batch_id < next_id:
-            # A stream only restores its state for a replayed batch if the rows are computed.
-            rows.write.format("noop").mode("append").save()
+            # A stream only restores its state for a replayed batch if the rows are consumed.
+            rows.count()
             return
         self._compact([*folders, self._commit(rows, batch_id, batch_id)])
 

@@ -51,7 +51,8 @@ def read_lines(spark: SparkSession, path: str, schema: StructType | None = SCHEM
     """Read files with one record per line, even inside quotes, and add their ``file_id``.
 
     Every column is a string. Fields are assigned by position; without a ``schema`` the header
-    names them. Missing and empty fields are null and extra ones are ignored.
+    names them. Missing and empty fields are null and extra ones are ignored. A line ends at LF,
+    CRLF or a lone CR.
     """
     lines = spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE")
     return lines.withColumn("file_id", _file_id(lines)).drop(_SHELF)
