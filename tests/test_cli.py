@@ -12,6 +12,7 @@ from tests.support import tuples
 from tonemill.cli import build_parser, main
 from tonemill.plans.catalog import JOBS
 from tonemill.sinks.brokers import FolderBroker, KafkaBroker
+from tonemill.streaming.topics import SentimentCounts
 
 
 def publish(folder, *options: str) -> None:
@@ -28,7 +29,7 @@ def test_publishing_follows_the_default_keyword_every_two_seconds():
     line = "publish joy --input in --lexicon words --checkpoint progress --kafka host:9092"
     options = build_parser().parse_args(line.split())
     assert (options.keywords, options.interval) == (("happy",), "2 seconds")
-    assert options.sink == KafkaBroker("host:9092")
+    assert options.broker == KafkaBroker("host:9092")
 
 
 def test_publishing_without_a_topic_is_refused(capsys):
@@ -37,12 +38,17 @@ def test_publishing_without_a_topic_is_refused(capsys):
     assert "required: topic" in capsys.readouterr().err
 
 
-def test_the_raw_feed_is_published_with_a_lexicon(spark, tmp_path, awkward_tables):
-    receive(tmp_path, awkward.status(1, "Bad bag"), awkward.status(2, "happy"), "{")
+def test_the_raw_feed_is_published_and_counted(spark, tmp_path, awkward_tables):
+    receive(tmp_path, *[awkward.status(1, "Bad bag")] * 2, awkward.status(2, "happy"), "{")
     lexicon = f"--lexicon={awkward_tables}/lexicon.parquet"
     publish(tmp_path, "--format=feed", "--keywords=bag", lexicon, f"--folder={tmp_path}/out")
     messages = FolderBroker(f"{tmp_path}/out").read(spark)
-    assert tuples(messages.select("topic", "key", "value")) == [("joy", "Bad bag", "NEGATIVE")]
+    assert tuples(messages.select("topic", "key", "value")) == [("joy", "Bad bag", "NEGATIVE")] * 2
+
+    paths = [f"--folder={tmp_path}/out", f"--output={tmp_path}/counts"]
+    main(["follow", "sentiment-counts", "--topics=joy", "--once", *paths])
+    counts = SentimentCounts(spark, f"{tmp_path}/counts").read()
+    assert tuples(counts) == [("joy", "NEGATIVE", 2, 1.0)]
 
 
 def test_messages_can_be_shown_instead_of_published(spark, tmp_path, awkward_tables):
@@ -64,7 +70,7 @@ def test_a_trained_model_labels_the_stream(spark, tmp_path, medium_tables, kind,
 
 @pytest.mark.parametrize("view", ["sentiment-counts", "hourly-sentiment"])
 def test_a_view_catches_up(spark, tmp_path, awkward_tables, capsys, view):
-    main(["follow", view, "--tables", awkward_tables, "--folder", str(tmp_path), "--once"])
+    main(["follow", view, "--tables", awkward_tables, "--output", str(tmp_path), "--once"])
     assert "POSITIVE" in capsys.readouterr().out
 
 

@@ -12,7 +12,7 @@ from tests import awkward
 from tests.support import assert_same_rows, at, deliver, run_sql, tuples
 from tonemill.operators.lexicon import InlineLexicon
 from tonemill.plans import intake_sql, live_sql, metrics_sql, topics_sql
-from tonemill.sinks.brokers import FolderBroker
+from tonemill.sinks.brokers import FolderBroker, as_topic_messages
 from tonemill.sinks.tables import BatchTable
 from tonemill.sources.feed import statuses
 from tonemill.sources.tables import read_table, stream_table
@@ -165,7 +165,7 @@ def test_producer_and_consumer_each_resume_from_their_own_checkpoint(spark, tmp_
         ).awaitTermination()
         forget_last_commit(tmp_path / "producer")
         consumer = topics.HourlyMessages(spark, f"{tmp_path}/consumer")
-        dashboard = consumer.catch_up(broker.subscribe(spark, "joy"))
+        dashboard = consumer.catch_up(as_topic_messages(broker.subscribe(spark, "joy")))
     assert_same_rows(dashboard, run_sql(live_sql.FEED_TO_DASHBOARD, tables))
 
 

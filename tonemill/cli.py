@@ -38,6 +38,7 @@ PLAIN_VIEWS = {
     "sentiment-counts": (topics.SentimentCounts, "topic_messages"),
     "negative-alerts": (topics.NegativeAlerts, "topic_messages"),
     "latest-labels": (topics.LatestLabels, "topic_messages"),
+    "hourly-messages": (topics.HourlyMessages, "topic_messages"),
     "running-metrics": (metrics.RunningMetrics, "scored_rows"),
 }
 SCORING_VIEWS = {
@@ -66,7 +67,7 @@ def publish(options: argparse.Namespace) -> None:
     source = _tweet_stream(spark, options.input, options.format)
     settings = {
         "topic": options.topic,
-        "sink": options.sink,
+        "sink": options.broker,
         "checkpoint": options.checkpoint,
         "keywords": options.keywords,
         "interval": options.interval,
@@ -86,14 +87,14 @@ def follow(options: argparse.Namespace) -> None:
     """Keep one of the dashboard's tables up to date."""
     spark = _session()
     job, table = VIEWS[options.view]
-    if not options.kafka:
+    if options.tables:
         source = stream_table(spark, options.tables, table)
     elif table == "topic_messages" and options.topics:
-        source = as_topic_messages(options.kafka.subscribe(spark, *options.topics))
+        source = as_topic_messages(options.broker.subscribe(spark, *options.topics))
     else:
-        raise ValueError("--kafka needs --topics and a view of the published messages")
+        raise ValueError("a broker needs --topics and a view of the published messages")
     scorers = [inputs.lexicon(spark, options.tables)] if options.view in SCORING_VIEWS else []
-    view = job(spark, options.folder, *scorers)
+    view = job(spark, options.output, *scorers)
     view.start(source, options.interval).awaitTermination()
     view.read().show()
 
@@ -204,22 +205,26 @@ def _add_publish_options(command: argparse.ArgumentParser) -> None:
     labeller.add_argument("--classifier", help="a saved classifier")
 
     sink = command.add_mutually_exclusive_group(required=True)
-    sink.add_argument("--kafka", dest="sink", type=KafkaBroker, metavar="SERVERS")
-    sink.add_argument("--folder", dest="sink", type=FolderBroker, metavar="PATH")
-    sink.add_argument("--console", dest="sink", action="store_const", const=ConsoleBroker())
+    _add_broker_options(sink)
+    sink.add_argument("--console", dest="broker", action="store_const", const=ConsoleBroker())
     _add_pace_options(command)
 
 
 def _add_follow_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("view", choices=VIEWS)
-    command.add_argument("--folder", required=True, help="holds the view and its checkpoint")
+    command.add_argument("--output", required=True, help="holds the view and its checkpoint")
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="the folder of tables")
-    source.add_argument("--kafka", type=KafkaBroker, metavar="SERVERS")
-    command.add_argument("--topics", nargs="+", help="the Kafka topics to read")
+    _add_broker_options(source)
+    command.add_argument("--topics", nargs="+", help="the topics to read from the broker")
     _add_pace_options(command)
 
 
+def _add_broker_options(choice) -> None:
+    choice.add_argument("--kafka", dest="broker", type=KafkaBroker, metavar="SERVERS")
+    choice.add_argument("--folder", dest="broker", type=FolderBroker, metavar="PATH")
+
+
 def _add_pace_options(command: argparse.ArgumentParser) -> None:
     pace = command.add_mutually_exclusive_group()
     pace.add_argument("--interval", default=BATCH_INTERVAL, help="by default '%(default)s'")

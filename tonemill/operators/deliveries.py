@@ -14,7 +14,7 @@ _QUARANTINE_COLUMNS = ("file_id", "record_no", "reason", "record")
 
 def load_records(delivered: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Store the complete records as a new table and return it; the others go to quarantine."""
-    with cached(delivered.withColumn("reason", _field_count_fault())) as records:
+    with cached(_judged(delivered, _field_count_fault())) as records:
         is_complete = F.col("reason").isNull()
         records.where(~is_complete).select(*_QUARANTINE_COLUMNS).write.parquet(quarantine)
         return stored(records.where(is_complete).select("file_id", *COLUMNS), table)
@@ -61,11 +61,18 @@ class LabelStore:
         """Insert new tweets and update known ones; set aside broken records and mangled ids."""
         has_plain_id = F.coalesce("tweet_id", F.lit("")).rlike(r"\A[0-9]+\z")
         reason = _field_count_fault().when(~has_plain_id, "bad_tweet_id")
-        with cached(delivered.withColumn("reason", reason)) as records:
+        with cached(_judged(delivered, reason)) as records:
             self.quarantine.write(records.where(F.col("reason").isNotNull()))
             self.labels.write(records.where(F.col("reason").isNull()))
 
 
+def _judged(records: DataFrame, reason: Column) -> DataFrame:
+    """Add the ``reason`` for quarantine. Only records that have one keep their written form."""
+    return records.withColumns(
+        {"reason": reason, "record": F.when(reason.isNotNull(), F.col("record"))}
+    )
+
+
 def _field_count_fault() -> Column:
     surplus = F.col("field_count") - len(COLUMNS)
     return F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields")

@@ -80,14 +80,14 @@ def find_roots(forest: DataFrame) -> DataFrame:
             raise ValueError("the parents form a cycle")
         finished.append(pointers.where(F.col("above").isNull()))
         climbing = pointers.where(F.col("above").isNotNull())
-        pointers = _climb(climbing, everyone, small=node_count <= MAX_BROADCAST_POINTERS)
+        pointers = _climb(climbing, everyone, few=progress.get["open"] <= MAX_BROADCAST_POINTERS)
 
 
-def _climb(climbing: DataFrame, everyone: DataFrame, small: bool) -> DataFrame:
+def _climb(climbing: DataFrame, everyone: DataFrame, few: bool) -> DataFrame:
     targets = everyone.select(
         F.col("node").alias("above"), F.struct("root", "depth", "above").alias("target")
     )
-    return look_up(climbing, targets, "above", F.col("node"), small).select(
+    return look_up(climbing, targets, "above", F.col("node"), few).select(
         "node",
         F.coalesce("target.root", "root").alias("root"),
         (F.col("depth") + F.coalesce(F.col("target.depth") + 1, F.lit(0))).alias("depth"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonemill import files
 from tonemill.plans import inputs
-from tonemill.sinks.brokers import FolderBroker
+from tonemill.sinks.brokers import FolderBroker, as_topic_messages
 from tonemill.sources.feed import statuses
 from tonemill.sources.tables import read_table, stream_table, table_path
 from tonemill.streaming.job import UNTIL_CAUGHT_UP
@@ -34,7 +34,7 @@ def feed_to_dashboard(spark: SparkSession, tables: str) -> DataFrame:
     lines = stream_table(spark, tables, "feed_lines", spread=True)
     broker = _publish(spark, tables, statuses(lines))
     consumer = HourlyMessages(spark, fresh_folder(spark, "hourly-messages"))
-    return consumer.catch_up(broker.subscribe(spark, inputs.TOPIC))
+    return consumer.catch_up(as_topic_messages(broker.subscribe(spark, inputs.TOPIC)))
 
 
 def stream_multi_topic_routing(spark: SparkSession, tables: str) -> DataFrame:

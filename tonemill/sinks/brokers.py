@@ -1,6 +1,7 @@
 """Where messages are published.
 
 A message has a ``topic``, a string ``key`` and ``value``, a ``timestamp`` and its ``tweet_id``.
+Subscribers also get the ``partition`` and ``offset`` that identify it within the topic.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ class Broker(Protocol):
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """A folder of Parquet files, divided by topic, that one producer writes exactly once."""
+    """A folder of Parquet files, divided by topic, that one producer writes exactly once.
+
+    Each file counts as a partition, in which a message's offset is its row number.
+    """
 
     path: str
 
@@ -57,7 +61,9 @@ class FolderBroker:
     def _messages(rows: DataFrame) -> DataFrame:
         # Spark reads the folder of an empty partition value back as null.
         topic = F.coalesce("topic", F.lit("")).alias("topic")
-        return rows.select(topic, "key", "value", "timestamp", "tweet_id")
+        partition = F.xxhash64("_metadata.file_name").alias("partition")
+        offset = F.col("_metadata.row_index").alias("offset")
+        return rows.select(topic, "key", "value", "timestamp", "tweet_id", partition, offset)
 
 
 @dataclass(frozen=True)
@@ -73,7 +79,7 @@ class KafkaBroker:
         return writer.options(**self._settings(checkpointLocation=checkpoint))
 
     def subscribe(self, spark: SparkSession, *topics: str) -> DataFrame:
-        """The topics' messages as a stream, with their ``partition`` and ``offset``."""
+        """The topics' messages as a stream, from the first one on."""
         settings = self._settings(subscribe=",".join(topics), startingOffsets="earliest")
         reader = spark.readStream.format("kafka").options(**settings).option("includeHeaders", True)
         return from_kafka_records(reader.load())
@@ -127,7 +133,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def as_topic_messages(messages: DataFrame) -> DataFrame:
-    """A Kafka subscription under the column names that the dashboard's consumers take."""
+    """A subscription under the column names that the dashboard's consumers take."""
     return messages.select(
         F.col("offset").alias("offset_no"),
         "topic",

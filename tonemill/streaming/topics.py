@@ -150,7 +150,7 @@ class LatestLabels(StreamJob):
 
 
 class HourlyMessages(StreamJob):
-    """Keeps the number of a broker subscription's messages per hour and sentiment."""
+    """Keeps the number of messages per hour and sentiment, from a source that gives each once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -163,7 +163,7 @@ class HourlyMessages(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         return (
-            source.groupBy(F.window("timestamp", "1 hour"), F.col("value").alias("sentiment"))
+            source.groupBy(F.window("sent_at", "1 hour"), F.col("msg_value").alias("sentiment"))
             .agg(F.count("*").alias("messages"))
             .withColumn("hour_start", F.col("window.start"))
         )
