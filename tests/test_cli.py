@@ -51,6 +51,16 @@ def test_the_raw_feed_is_published_and_counted(spark, tmp_path, awkward_tables):
     assert tuples(counts) == [("joy", "NEGATIVE", 2, 1.0)]
 
 
+def test_the_raw_feed_is_routed_to_all_topics_that_follow_it(spark, tmp_path, awkward_tables):
+    receive(tmp_path, awkward.status(1, "bag lost"))
+    paths = [f"--{name}={tmp_path}/{name}" for name in ("input", "checkpoint", "folder")]
+    phrases = f"--phrases={awkward_tables}/track_phrases.parquet"
+    lexicon = f"--lexicon={awkward_tables}/lexicon.parquet"
+    main(["route", "--once", "--format=feed", phrases, lexicon, *paths])
+    topics = FolderBroker(f"{tmp_path}/folder").read(spark).select("topic")
+    assert tuples(topics) == [("all",), ("trouble",)]
+
+
 def test_messages_can_be_shown_instead_of_published(spark, tmp_path, awkward_tables):
     receive(tmp_path, awkward.status(1))
     publish(tmp_path, "--format=feed", f"--lexicon={awkward_tables}/lexicon.parquet", "--console")
@@ -74,6 +84,16 @@ def test_a_view_catches_up(spark, tmp_path, awkward_tables, capsys, view):
     assert "POSITIVE" in capsys.readouterr().out
 
 
+def test_a_report_is_written_as_one_file_from_csv_with_any_column_order(spark, tmp_path):
+    examples = ["awful,1,negative", "gate,2,neutral", '"lovely, thanks",3,positive', ",4,neutral"]
+    (tmp_path / "in.csv").write_text("\n".join(["text,votes,airline_sentiment", *examples * 30]))
+    main(["report", f"{tmp_path}/in.csv", f"{tmp_path}/report"])
+    (file,) = (tmp_path / "report").glob("part-*")
+    lines = file.read_text().splitlines()
+    assert len(lines) == 15
+    assert (lines[0], lines[-1]) == (" Random Forest:", "The best accuracy is of  1.0")
+
+
 def test_a_backfill_takes_a_range_of_days(spark, tmp_path, awkward_tables):
     days = ["--first-day", "2025-03-04", "--last-day", "2025-03-05"]
     main(["backfill", "--tables", awkward_tables, "--output", f"{tmp_path}/scores", *days])

@@ -12,7 +12,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import frame, tuples
+from tests.support import deliver, frame, tuples
 from tonemill.learning import models
 from tonemill.learning.classifier import TextClassifier, prepared_examples, train
 from tonemill.learning.evaluation import evaluate_by_group, tune_and_report
@@ -21,6 +21,7 @@ from tonemill.learning.tuning import grid_search
 from tonemill.operators.features import term_extractor, term_hasher
 from tonemill.operators.scoring import score_texts
 from tonemill.operators.splits import DEFAULT_SPLIT
+from tonemill.plans.serving import stream_classifier_to_topic, stream_learned_sentiment
 
 LABELLED = "row_id int, text string, mood string"
 MOODS = {"awful": "negative", "gate": "neutral", "lovely": "positive"}
@@ -119,6 +120,25 @@ def test_an_existing_report_is_refused_before_any_training(spark, tmp_path):
         tune_and_report(spark, f"{tmp_path}/missing.csv", str(tmp_path))
 
 
+@pytest.mark.parametrize("job", [stream_classifier_to_topic, stream_learned_sentiment])
+def test_a_restarted_stream_keeps_its_model_when_the_training_data_changes(spark, tmp_path, job):
+    def teach(text: str, label: str, rating: int, times: int) -> None:
+        deliver(tmp_path, "airline_tweets", [{"text": text, "airline_sentiment": label}] * times)
+        deliver(tmp_path, "rated_sentences", [{"sentence": text, "rating": rating}] * times)
+
+    def labels_after_one_more_tweet() -> list[str]:
+        tables = deliver(tmp_path, "tweets", [{"text": "happy", "lang": "en"}])
+        return [row[-1] for row in tuples(job(spark, tables, f"{tmp_path}/job"))]
+
+    (tmp_path / "job" / "model" / "half-saved").mkdir(parents=True)
+    deliver(tmp_path, "stop_words", [{"word": "the"}])
+    teach("happy", "positive", 4, 10)
+    teach("awful", "negative", 1, 10)
+    assert labels_after_one_more_tweet() == ["POSITIVE"]
+    teach("happy", "negative", 1, 100)
+    assert labels_after_one_more_tweet() == ["POSITIVE", "POSITIVE"]
+
+
 def test_a_sentence_model_scores_within_texts_as_it_predicts_single_sentences(spark, tmp_path):
     ratings = {"the worst": 0, "not great": 1, "a flight": 2, "not the worst": 3, "great": 4}
     rated = frame(spark, "sentence string, rating int", *[*ratings.items(), ("", 2)] * 20)

@@ -29,7 +29,7 @@ def test_a_batch_whose_writer_died_is_invisible_and_can_be_written_again(spark,
 
     table = BatchTable(spark, str(tmp_path), "id bigint")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(tables.files, "touch", die)
+        patch.setattr(tables.files, "commit", die)
         table.write(spark.range(5), 0)
     assert table.read().isEmpty()
     table.write(spark.range(5), 0)

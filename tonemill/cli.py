@@ -26,7 +26,11 @@ from tonemill.sources.feed import statuses
 from tonemill.sources.tables import SCHEMAS, read_table, stream_files, stream_table
 from tonemill.streaming import feed, metrics, topics, tweets
 from tonemill.streaming.job import BATCH_INTERVAL, UNTIL_CAUGHT_UP
-from tonemill.streaming.publishing import publish_predictions, publish_sentiment
+from tonemill.streaming.publishing import (
+    publish_predictions,
+    publish_sentiment,
+    publish_to_followers,
+)
 
 SENTENCE_MODEL = "sentence_model"
 KINDS = {kind.name: kind for kind in ALL_KINDS}
@@ -83,6 +87,19 @@ def publish(options: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def route(options: argparse.Namespace) -> None:
+    """Label the English tweets and publish each to every topic whose phrases it matches."""
+    spark = _session()
+    publish_to_followers(
+        _tweet_stream(spark, options.input, options.format),
+        load_lexicon(spark.read.parquet(options.lexicon)),
+        spark.read.parquet(options.phrases),
+        options.broker,
+        options.checkpoint,
+        options.interval,
+    ).awaitTermination()
+
+
 def follow(options: argparse.Namespace) -> None:
     """Keep one of the dashboard's tables up to date."""
     spark = _session()
@@ -151,6 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     _add_publish_options(add_command("publish", publish))
+    _add_route_options(add_command("route", route))
     _add_follow_options(add_command("follow", follow))
 
     command = add_command("report", report)
@@ -182,13 +200,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_publish_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("topic")
-    command.add_argument("--input", required=True, help="the folder in which tweets arrive")
-    command.add_argument(
-        "--format",
-        choices=["parquet", "json", "feed"],
-        default="parquet",
-        help="files with the columns of the tweets table, or text files of raw feed lines",
-    )
     command.add_argument(
         "--keywords",
         nargs="*",
@@ -196,14 +207,29 @@ def _add_publish_options(command: argparse.ArgumentParser) -> None:
         metavar="PHRASE",
         help="give the option without a phrase to take every tweet",
     )
-    command.add_argument("--checkpoint", required=True, help="where progress is kept for a restart")
     command.add_argument("--echo", action="store_true", help="also print each text with its label")
-
     labeller = command.add_mutually_exclusive_group(required=True)
     labeller.add_argument("--lexicon", help="a Parquet table of tokens and weights")
     labeller.add_argument("--sentence-model", help="a saved sentence model")
     labeller.add_argument("--classifier", help="a saved classifier")
+    _add_producer_options(command)
 
+
+def _add_route_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--phrases", required=True, help="a Parquet table of topics and phrases")
+    command.add_argument("--lexicon", required=True, help="a Parquet table of tokens and weights")
+    _add_producer_options(command)
+
+
+def _add_producer_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--input", required=True, help="the folder in which tweets arrive")
+    command.add_argument(
+        "--format",
+        choices=["parquet", "json", "feed"],
+        default="parquet",
+        help="files with the columns of the tweets table, or text files of raw feed lines",
+    )
+    command.add_argument("--checkpoint", required=True, help="where progress is kept for a restart")
     sink = command.add_mutually_exclusive_group(required=True)
     _add_broker_options(sink)
     sink.add_argument("--console", dest="broker", action="store_const", const=ConsoleBroker())

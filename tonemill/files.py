@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_COMMIT_MARKER = "_COMMITTED"
+
 
 class DataFile(NamedTuple):
     """A file's full path and its size in bytes."""
@@ -54,12 +56,17 @@ def row_group_count(spark: SparkSession, path: str) -> int:
         return reader.getRowGroups().size()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
-    storage, location = _locate(spark, path)
+def commit(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as completely written."""
+    storage, location = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
     storage.create(location, False).close()
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has been marked as completely written."""
+    return exists(spark, f"{folder}/{_COMMIT_MARKER}")
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder. Only for folders that the caller created itself in this run."""
     storage, location = _locate(spark, folder)

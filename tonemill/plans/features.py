@@ -10,7 +10,7 @@ from tonemill.operators.filters import with_text
 from tonemill.operators.groups import share_among_few, top_per_group
 from tonemill.operators.labels import LABEL, LABELS, by_frequency, index_among, number_labels
 from tonemill.operators.small_tables import collect_at_most, from_records
-from tonemill.operators.splits import DEFAULT_SPLIT
+from tonemill.operators.splits import DEFAULT_SPLIT, Split
 from tonemill.plans import inputs
 from tonemill.sources.tables import read_table
 from tonemill.workspace import fresh_folder, stored
@@ -45,9 +45,9 @@ def index_labels(spark: SparkSession, tables: str) -> DataFrame:
     return number_labels(with_text(read_table(spark, tables, "airline_tweets")))
 
 
-def split_and_folds(spark: SparkSession, tables: str) -> DataFrame:
+def split_and_folds(spark: SparkSession, tables: str, split: Split = DEFAULT_SPLIT) -> DataFrame:
     """Which labelled texts are held out for testing, and the fold of each of the others."""
-    rows = DEFAULT_SPLIT.apply(with_text(read_table(spark, tables, "airline_tweets")), ["row_id"])
+    rows = split.apply(with_text(read_table(spark, tables, "airline_tweets")), ["row_id"])
     side = F.when(F.col("held_out"), "test").otherwise("train")
     return rows.select("row_id", LABEL, side.alias("side"), "fold")
 

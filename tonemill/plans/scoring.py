@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,12 @@ from tonemill.operators.groups import grand_total, share_among_few
 from tonemill.operators.labels import LABEL
 from tonemill.operators.lexicon import InlineLexicon, load_inline_lexicon, word_polarities
 from tonemill.operators.scorers import negation_aware
-from tonemill.operators.scoring import one_row_per_sentence, score_texts, with_sentences
+from tonemill.operators.scoring import (
+    SentenceScorer,
+    one_row_per_sentence,
+    score_texts,
+    with_sentences,
+)
 from tonemill.plans import inputs
 from tonemill.sources.tables import read_table
 from tonemill.workspace import checkpointed, fresh_folder
@@ -65,17 +71,21 @@ def tweet_sentiment_scores(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def custom_scorer_sentiment(spark: SparkSession, tables: str) -> DataFrame:
-    """English tweets labelled by a plugged-in scorer, one for which 'not good' is negative."""
-    scorer = negation_aware(load_inline_lexicon(read_table(spark, tables, "lexicon")))
+def custom_scorer_sentiment(
+    spark: SparkSession, tables: str, scorer: SentenceScorer | None = None
+) -> DataFrame:
+    """English tweets labelled by any scorer, by default one for which 'not good' is negative."""
+    scorer = scorer or negation_aware(load_inline_lexicon(read_table(spark, tables, "lexicon")))
     scored = score_texts(inputs.english_tweets(spark, tables), scorer)
     return scored.select("tweet_id", "score", "sentiment")
 
 
-def document_sentiment(spark: SparkSession, tables: str) -> DataFrame:
-    """English documents of any length, scored whole with a word list given in code."""
+def document_sentiment(
+    spark: SparkSession, tables: str, weights: Mapping[str, int] = DOCUMENT_WEIGHTS
+) -> DataFrame:
+    """English documents of any length, scored whole with a word list that the caller gives."""
     documents = in_language(read_table(spark, tables, "documents", spread=True))
-    scored = score_texts(documents, InlineLexicon(DOCUMENT_WEIGHTS))
+    scored = score_texts(documents, InlineLexicon(weights))
     return scored.select("doc_id", "sentence_count", "score", "sentiment")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.learning.classifier import TextClassifier, train
+from tonemill.learning.keeping import trained_once
 from tonemill.learning.models import logistic_regression
 from tonemill.learning.sentence_model import SentenceModel
 from tonemill.operators.filters import with_text
@@ -36,17 +37,21 @@ def saved_model_batch_scoring(spark: SparkSession, tables: str) -> DataFrame:
     return stored(predictions, f"{folder}/predictions")
 
 
-def stream_classifier_to_topic(spark: SparkSession, tables: str) -> DataFrame:
+def stream_classifier_to_topic(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """The keyword's messages, labelled by the airline classifier instead of the lexicon.
 
-    The model is saved beside the checkpoint, so that a restart loads the same one.
+    Run again on the same ``folder``, the job resumes from its checkpoint with the same model.
     """
-    folder = fresh_folder(spark, "classifier-producer")
-    _airline_classifier(spark, tables).save(f"{folder}/model")
+    folder = folder or fresh_folder(spark, "classifier-producer")
+    classifier = trained_once(
+        spark, f"{folder}/model", TextClassifier, lambda: _airline_classifier(spark, tables)
+    )
     broker = FolderBroker(f"{folder}/messages")
     publish_predictions(
         inputs.tweet_stream(spark, tables),
-        TextClassifier.load(f"{folder}/model"),
+        classifier,
         inputs.TOPIC,
         broker,
         f"{folder}/checkpoint",
@@ -94,14 +99,17 @@ def sentence_scorer_comparison(spark: SparkSession, tables: str) -> DataFrame:
     return summary_metrics(confusion(pairs, ["scorer"]), ["scorer"])
 
 
-def stream_learned_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+def stream_learned_sentiment(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """The keyword's tweets scored live by a learned sentence model instead of the lexicon.
 
-    The model is saved beside the checkpoint, so that a restart loads the same one.
+    Run again on the same ``folder``, the job resumes from its checkpoint with the same model.
     """
-    folder = fresh_folder(spark, "learned-scorer")
-    SentenceModel.fit(inputs.rated_sentences(spark, tables)).save(f"{folder}/model")
-    job = ScoredTweets(spark, folder, SentenceModel.load(f"{folder}/model"))
+    folder = folder or fresh_folder(spark, "learned-scorer")
+    rated = inputs.rated_sentences(spark, tables)
+    model = trained_once(spark, f"{folder}/model", SentenceModel, lambda: SentenceModel.fit(rated))
+    job = ScoredTweets(spark, folder, model)
     return job.catch_up(inputs.tweet_stream(spark, tables)).drop("received_at")
 
 

@@ -27,7 +27,6 @@ FOLDERS_PER_COMPACTION = 8
 # How long a rewritten folder stays for readers that are still using it.
 READER_GRACE_SECONDS = 15 * 60
 
-_MARKER = "_COMMITTED"
 _BATCHES = "batches"
 _FOLDER_NAME = re.compile(rf"{_BATCHES}=(\d+)-(\d+)-[0-9a-f]+")
 
@@ -75,7 +74,7 @@ class BatchTable:
         current: list[_Folder] = []
         for folder in sorted(found, key=lambda folder: (folder.first, -folder.last)):
             covered = current and folder.first <= current[-1].last
-            if not covered and files.exists(self.spark, f"{folder.path}/{_MARKER}"):
+            if not covered and files.is_committed(self.spark, folder.path):
                 current.append(folder)
         return current
 
@@ -94,7 +93,7 @@ class BatchTable:
         name = f"{_BATCHES}={first:012d}-{last:012d}-{uuid.uuid4().hex}"
         folder = _Folder(first, last, f"{self.path}/{name}")
         rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(folder.path)
-        files.touch(self.spark, f"{folder.path}/{_MARKER}")
+        files.commit(self.spark, folder.path)
         self._own_folders.add(folder)
         return folder
 
