@@ -21,6 +21,7 @@ from tonemill.learning.tuning import grid_search
 from tonemill.operators.features import term_extractor, term_hasher
 from tonemill.operators.scoring import score_texts
 from tonemill.operators.splits import DEFAULT_SPLIT
+from tonemill.operators.threads import find_roots
 from tonemill.plans.serving import stream_classifier_to_topic, stream_learned_sentiment
 
 LABELLED = "row_id int, text string, mood string"
@@ -58,6 +59,13 @@ def test_a_label_absent_from_training_has_probability_zero(spark, rows):
         assert (neutral, negative + positive) == (0, pytest.approx(1))
 
 
+def test_a_two_label_model_works_in_a_session_that_has_followed_threads(spark, rows):
+    find_roots(frame(spark, "node bigint, parent bigint", (1, None)))
+    two_labels = rows.where("mood != 'neutral'")
+    model = train(two_labels, "mood", term_extractor(), models.logistic_regression())
+    assert set(tuples(model.predict(rows).select("predicted"))) == {("negative",), ("positive",)}
+
+
 def test_training_without_rows_is_refused(spark):
     with pytest.raises(ValueError, match="no rows to train on"):
         train(frame(spark, LABELLED), "mood", term_extractor(), models.logistic_regression())

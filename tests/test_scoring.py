@@ -12,6 +12,7 @@ from tests import by_hand
 from tests.awkward import TEXTS, WEIGHTS
 from tests.support import evaluate, frame, in_order, tuples
 from tonemill.functions import sentiment
+from tonemill.operators import joins
 from tonemill.operators.lexicon import InlineLexicon, JoinedLexicon, load_lexicon, word_polarities
 from tonemill.operators.scorers import ExpressionScorer, PythonScorer, negation_aware
 from tonemill.operators.scoring import score_texts, with_sentences
@@ -65,8 +66,13 @@ def test_main_mean_and_weighted_class(spark, classes, sizes, expected):
     assert tuple(combined.first()) == expected
 
 
-@pytest.mark.parametrize(("limit", "kind"), [(100, InlineLexicon), (3, JoinedLexicon)])
-def test_a_lexicon_scores_the_same_whether_it_is_inlined_or_joined(spark, limit, kind):
+@pytest.mark.parametrize(
+    ("limit", "broadcast_bytes", "kind"),
+    [(100, 0, InlineLexicon), (3, 10_000, JoinedLexicon), (3, 0, JoinedLexicon)],
+    ids=["inline", "broadcast", "salted"],
+)
+def test_a_lexicon_scores_the_same_at_any_size(spark, monkeypatch, limit, broadcast_bytes, kind):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     lexicon = load_lexicon(frame(spark, SCHEMAS["lexicon"], *WEIGHTS.items()), limit)
     assert isinstance(lexicon, kind)
     expected = scored_by_hand(lambda sentence: by_hand.sentence_class(sentence, WEIGHTS))

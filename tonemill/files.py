@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import closing
 from typing import NamedTuple
@@ -9,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
+_HIDDEN = re.compile("/[_.]")
 
 
 class DataFile(NamedTuple):
@@ -40,11 +42,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def data_files(spark: SparkSession, path: str) -> Iterator[DataFile]:
     """The visible files at or below the path, listed only as far as they are consumed."""
     storage, location = _locate(spark, path)
+    root = storage.makeQualified(location).toString()
     entries = storage.listFiles(location, True)
     while entries.hasNext():
         entry = entries.next()
-        if not entry.getPath().getName().startswith(("_", ".")):
-            yield DataFile(entry.getPath().toString(), entry.getLen())
+        file = DataFile(entry.getPath().toString(), entry.getLen())
+        if not _HIDDEN.search(file.path.removeprefix(root)):
+            yield file
 
 
 def row_group_count(spark: SparkSession, path: str) -> int:

@@ -18,7 +18,7 @@ from tonemill.functions.sentiment import (
     class_from_weight,
 )
 from tonemill.functions.text import distinct_words, words
-from tonemill.operators.joins import join_dimension
+from tonemill.operators.joins import fits_broadcast, join_dimension
 from tonemill.operators.small_tables import collect_at_most, rows_if_at_most
 from tonemill.workspace import fresh_folder, stored
 
@@ -82,10 +82,11 @@ class InlineLexicon(Lexicon):
 
 
 class JoinedLexicon(Lexicon):
-    """A lexicon table of any size, applied to batches by a salted join on the words."""
+    """A lexicon table of any size, applied to batches by a join on the words."""
 
     def __init__(self, table: DataFrame):
         self.table = table.select("token", "weight")
+        self._is_small = fits_broadcast(self.table)
 
     def tally(self, texts: DataFrame) -> DataFrame:
         if texts.isStreaming:
@@ -99,7 +100,7 @@ class JoinedLexicon(Lexicon):
         tokens = sentences.select(
             "_text_id", "place", F.explode(words(F.col("sentence"))).alias("token")
         )
-        hits = join_dimension(tokens, self.table, "token", small=False).drop("token")
+        hits = join_dimension(tokens, self.table, "token", self._is_small).drop("token")
         tallies = (
             hits.unionByName(sentences.drop("sentence"), allowMissingColumns=True)
             .groupBy("_text_id", "place")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.sentiment import NEGATIVE, POSITIVE, count_labelled
@@ -69,18 +69,19 @@ def find_roots(forest: DataFrame) -> DataFrame:
     finished: list[DataFrame] = []
     node_count = 0
     for number in count():
-        progress = Observation()
-        counts = F.count("*").alias("all"), F.count("above").alias("open")
-        pointers = stored(pointers.observe(progress, *counts), f"{folder}/pass-{number}")
-        node_count = max(node_count, progress.get["all"])
+        pointers = stored(pointers, f"{folder}/pass-{number}")
+        # An Observation would save this job, but in Spark 4.1 it leaves the session unserializable,
+        # which breaks every two-label MLlib model that is used afterwards.
+        row_count, climbing_count = pointers.agg(F.count("*"), F.count("above")).first()
+        node_count = max(node_count, row_count)
         everyone = reduce(DataFrame.unionByName, finished, pointers)
-        if not progress.get["open"]:
+        if not climbing_count:
             return everyone.drop("above")
         if 1 << number > node_count:
             raise ValueError("the parents form a cycle")
         finished.append(pointers.where(F.col("above").isNull()))
         climbing = pointers.where(F.col("above").isNotNull())
-        pointers = _climb(climbing, everyone, few=progress.get["open"] <= MAX_BROADCAST_POINTERS)
+        pointers = _climb(climbing, everyone, few=climbing_count <= MAX_BROADCAST_POINTERS)
 
 
 def _climb(climbing: DataFrame, everyone: DataFrame, few: bool) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ from tonemill.streaming.tweets import (
 )
 from tonemill.workspace import fresh_folder
 
+_BATCH_FILES_PER_CORE = 8
+
 
 def stream_sentiment_to_topic(spark: SparkSession, tables: str) -> DataFrame:
     """The messages published for the English tweets that mention the keyword: text and label."""
@@ -55,12 +58,12 @@ def stream_multi_topic_routing(spark: SparkSession, tables: str) -> DataFrame:
 def stream_sentiment_restart(spark: SparkSession, tables: str) -> DataFrame:
     """A recovery drill, whose result must equal that of an uninterrupted run.
 
-    The scorer is stopped right after it has stored the first half of the input's files, before the
-    checkpoint has recorded that. A second run replays the batch and takes the rest, and a third
-    finds nothing left to do.
+    The scorer is stopped right after it has stored a first batch of up to half the input's files,
+    before the checkpoint has recorded that. A second run replays the batch and takes the rest, and
+    a third finds nothing left to do.
     """
     folder, scorer = fresh_folder(spark, "restart"), inputs.lexicon(spark, tables)
-    tweets = _tweets_in_two_batches(spark, tables)
+    tweets = _tweets_in_several_batches(spark, tables)
     ScoredTweets(spark, folder, scorer).step(tweets)
     ScoredTweets(spark, folder, scorer).catch_up(tweets)
     result = ScoredTweets(spark, folder, scorer).catch_up(tweets)
@@ -95,16 +98,17 @@ def _publish(spark: SparkSession, tables: str, tweets: DataFrame) -> FolderBroke
     return broker
 
 
-def _tweets_in_two_batches(spark: SparkSession, tables: str) -> DataFrame:
+def _tweets_in_several_batches(spark: SparkSession, tables: str) -> DataFrame:
     """A batch takes whole files, so a table that is a single file is first written as several."""
+    cores = spark.sparkContext.defaultParallelism
 
     def file_count(folder: str) -> int:
-        return sum(1 for _ in files.data_files(spark, table_path(folder, "tweets")))
+        listing = files.data_files(spark, table_path(folder, "tweets"))
+        return len(list(islice(listing, 2 * cores * _BATCH_FILES_PER_CORE)))
 
     if file_count(tables) < 2:
         tweets = read_table(spark, tables, "tweets")
         tables = fresh_folder(spark, "divided")
         needed = tweets.select("tweet_id", "received_at", "lang", "text")
-        divided = needed.repartition(2 * spark.sparkContext.defaultParallelism)
-        divided.write.parquet(table_path(tables, "tweets"))
+        needed.repartition(2 * cores).write.parquet(table_path(tables, "tweets"))
     return stream_table(spark, tables, "tweets", files_per_batch=math.ceil(file_count(tables) / 2))
