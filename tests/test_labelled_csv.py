@@ -18,7 +18,7 @@ from tonemill.sources.large_csv import records_of_lines
 
 ARCHIVE = "file_id bigint, csv_text string"
 
-PIECES = ["a", "\u00e9 ", ",", ',"', '",', '"\n', '\n"', 'x"y', "\n", "\n", "\r\n", "\r", "\\"]
+PIECES = [*"a,\n\n\r\\", "\u00e9 ", ',"', '",', '"\n', '\n"', 'x"y', 'x""y', "\r\n"]
 SCRAMBLED_FILES = [f"{HEADER}\n{body}" for body in by_hand.random_texts(PIECES, 40, 90)]
 
 

@@ -31,11 +31,12 @@ def fields(record: Column) -> Column:
 
 
 def field_value(field: Column) -> Column:
-    """A field without its quoting; null if it is empty."""
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
+    """A field without its quoting; null if it is empty. What follows a closing quote is kept."""
+    inside = F.regexp_extract(field, f'"({_INSIDE_QUOTES})', 1)
+    after = F.substr(field, F.length(inside) + 3)
     return (
         F.when(field.isin("", '"', '""'), None)
-        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
+        .when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
         .otherwise(field)
     )
 
