@@ -51,6 +51,15 @@ def test_every_kind_learns_three_labels_and_survives_saving(spark, tmp_path, row
     assert {label for _, label in predictions} == set(MOODS.values())
 
 
+def test_a_forest_is_the_same_when_partitions_are_recomputed_in_another_order(rows):
+    forests = [
+        train(ordered, "mood", term_extractor(), models.random_forest(), buckets=100).model
+        for ordered in (rows, rows.sortWithinPartitions(F.desc("row_id")).checkpoint())
+    ]
+    first, second = (forest.toDebugString.partition("\n")[2] for forest in forests)
+    assert first == second
+
+
 def test_a_label_absent_from_training_has_probability_zero(spark, rows):
     two_labels = rows.where("mood != 'neutral'")
     model = train(two_labels, "mood", term_extractor(), models.logistic_regression())

@@ -107,6 +107,19 @@ def test_a_step_stops_while_input_remains(spark, tmp_path, lexicon):
     assert job.step(source).count() == 3
 
 
+def test_messages_read_again_are_recognised_across_a_long_backlog(spark, tmp_path):
+    messages = [
+        {"topic": "t", "partition_no": 0, "offset_no": hour, "msg_value": "NEUTRAL"}
+        | {"sent_at": at(1 + hour // 24, hour % 24)}
+        for hour in range(300)
+    ]
+    job = topics.SentimentCounts(spark, f"{tmp_path}/job")
+    for batch in (messages[:200], messages[50:]):
+        tables = deliver(tmp_path, "topic_messages", batch)
+        totals = job.catch_up(stream_table(spark, tables, "topic_messages"))
+    assert tuples(totals) == [("t", "NEUTRAL", 300, 1.0)]
+
+
 def test_late_messages_raise_and_withdraw_alerts(spark, tmp_path):
     job = topics.NegativeAlerts(spark, f"{tmp_path}/job")
 

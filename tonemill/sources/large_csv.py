@@ -14,7 +14,8 @@ from tonemill.functions import csv
 from tonemill.operators.groups import joined_in_order, number_across_chunks
 from tonemill.workspace import fresh_folder, stored
 
-LINES_PER_CHUNK = 50_000
+# About a megabyte of labelled tweets.
+LINES_PER_CHUNK = 5_000
 
 
 def records_of_lines(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
@@ -65,7 +66,8 @@ def _open_records(chunks: DataFrame) -> DataFrame:
     is_last = F.lead("chunk").over(in_order).isNull()
     overshoots = is_last & (F.sum("bytes").over(in_order) > F.col("file.size"))
 
-    # A chunk either keeps the state, reverses it, or ends the same way however it starts.
+    # A chunk keeps the state, reverses it, or settles it by ending the same way however it starts.
+    # So the state at a chunk's start is the last settled one, reversed as often as happened since.
     opens, stays_open = F.col("opens"), F.col("stays_open")
     reversed_so_far = F.count_if(opens & ~stays_open).over(earlier) % 2 == 1
     settled = F.when(opens == stays_open, opens != F.col("reversed"))

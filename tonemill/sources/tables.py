@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,7 @@ BATCH_BYTES_PER_CORE = 1 << 30
 # Spark does not cut a file into smaller splits than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
+_FEW_FILES = 16
 
 
 def table_path(tables: str, name: str) -> str:
@@ -52,8 +54,9 @@ def table_path(tables: str, name: str) -> str:
 def read_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table.
 
-    Jobs that do much work per row ask to ``spread`` it: a table with too few row groups to keep
-    half of the cores busy is then dealt out among them. Other tables are never shuffled for this.
+    Jobs that do much work per row ask to ``spread`` it: a table of a few files, whose row
+    groups would leave half of the cores idle, is then dealt out among them. Other tables are never
+    shuffled for this.
     """
     path = table_path(tables, name)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path)
@@ -91,13 +94,15 @@ def stream_files(
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
+    listed = list(islice(files.data_files(spark, path), _FEW_FILES + 1))
+    if len(listed) > _FEW_FILES:
+        return rows
     cores = spark.sparkContext.defaultParallelism
-    splits = size = 0
-    for file in files.data_files(spark, path):
-        cuts = math.ceil(file.size / _SMALLEST_SPLIT_BYTES)
-        splits += min(cuts, files.row_group_count(spark, file.path)) if cuts > 1 else 1
-        size += file.size
-        if 2 * splits > cores:
-            return rows
-    useful_tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(useful_tasks) if useful_tasks > splits else rows
+    splits = sum(_split_count(spark, file) for file in listed)
+    useful_tasks = min(cores, sum(file.size for file in listed) // _BYTES_WORTH_A_TASK)
+    return rows.repartition(useful_tasks) if 0 < 2 * splits <= useful_tasks else rows
+
+
+def _split_count(spark: SparkSession, file: files.DataFile) -> int:
+    cuts = math.ceil(file.size / _SMALLEST_SPLIT_BYTES)
+    return min(cuts, files.row_group_count(spark, file.path)) if cuts > 1 else 1

@@ -49,8 +49,10 @@ class OffsetLedger:
             .groupBy(*_CELL)
             .agg(F.bit_or(F.expr("shiftleft(1L, int(offset_no & 63))")).alias("arrived"))
         )
-        with cached(cells):
-            matched = cells.join(self._seen_in_periods_of(cells), _CELL, "left")
+        with (
+            cached(cells),
+            cached(cells.join(self._seen_in_periods_of(cells), _CELL, "left")) as matched,
+        ):
             arrived, seen = F.col("arrived"), F.coalesce("seen", F.lit(0))
             yield matched.select(
                 "topic",
