@@ -39,7 +39,7 @@ def test_looking_up_a_hot_key_is_shared_among_tasks(spark, configure):
     configure("spark.sql.adaptive.enabled", "false")
     rows = spark.range(8000).withColumn("key", F.lit(1) + F.col("id") % 1)
     names = frame(spark, "key bigint, name string", (1, "hot"))
-    joined = look_up(rows, names, "key", rows.id, few=False)
+    joined = look_up(rows, names, "key", rows.id)
     loads = dict(joined.where("name = 'hot'").groupBy(F.spark_partition_id()).count().collect())
     assert sum(loads.values()) == 8000
     assert max(loads.values()) < 8000 / 3

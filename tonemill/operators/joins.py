@@ -30,16 +30,11 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, small: bool)
     return salted.join(repeated, [key, _SALT]).drop(_SALT)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, row_id: Column, few: bool) -> DataFrame:
-    """Left join with a table of any size that has one row per key.
+def look_up(rows: DataFrame, table: DataFrame, key: str, row_id: Column) -> DataFrame:
+    """Left join with a table that has one row per key and may be as large as ``rows``.
 
-    Rows that the caller has counted as ``few`` match at most as many table rows, so those are
-    picked out and broadcast without a shuffle. Otherwise rows are salted by their id, and a table
-    row is repeated only for the salts that ask for it.
+    Rows are salted by their id, and a table row is repeated only for the salts that ask for it.
     """
-    if few:
-        matching = table.join(F.broadcast(rows.select(key)), key, "left_semi")
-        return rows.join(F.broadcast(matching), key, "left")
     salts = max(SALTS, rows.sparkSession.sparkContext.defaultParallelism)
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(row_id), salts))
     requested = salted.select(key, _SALT).distinct().join(table, key)

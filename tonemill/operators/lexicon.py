@@ -139,7 +139,7 @@ def usable_ratings(rated: DataFrame) -> DataFrame:
 def word_polarities(rated: DataFrame, min_sentences: int = 5) -> DataFrame:
     """Weigh each word by how far the mean rating of its sentences lies from neutral.
 
-    Words in fewer than ``min_sentences`` sentences are too rare to judge and get no row.
+    Words in fewer than ``min_sentences`` sentences are too rare to weigh and get no row.
     """
     tokens = usable_ratings(rated).select(
         F.explode(distinct_words(F.col("sentence"))).alias("token"), "rating"

@@ -14,6 +14,7 @@ from tonemill.workspace import fresh_folder, stored
 
 # A pointer is four integers, so this many of them take about 20 MB.
 MAX_BROADCAST_POINTERS = 500_000
+HOPS_PER_BROADCAST = 3
 
 
 def summarise_threads(posts: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def find_roots(forest: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of each ``node``; one whose ``parent`` is no node is a root.
 
     Every node points at the highest ancestor found so far and adopts the pointer of the node above
-    that, which doubles its reach: chains of length n take about log2(n) passes. Nodes that have
+    that, which doubles its reach: chains of length n take up to log2(n) passes. Nodes that have
     reached their root drop out, and each pass is stored, so a lost executor costs at most one.
     """
     folder = fresh_folder(forest.sparkSession, "roots")
@@ -88,7 +89,17 @@ def _climb(climbing: DataFrame, everyone: DataFrame, few: bool) -> DataFrame:
     targets = everyone.select(
         F.col("node").alias("above"), F.struct("root", "depth", "above").alias("target")
     )
-    return look_up(climbing, targets, "above", F.col("node"), few).select(
+    if not few:
+        return _adopt(look_up(climbing, targets, "above", F.col("node")))
+    # Few nodes have as few targets, and every further hop lands on one of those as well.
+    in_reach = targets.join(F.broadcast(climbing.select("above")), "above", "left_semi")
+    for _ in range(HOPS_PER_BROADCAST):
+        climbing = _adopt(climbing.join(F.broadcast(in_reach), "above", "left"))
+    return climbing
+
+
+def _adopt(pointers: DataFrame) -> DataFrame:
+    return pointers.select(
         "node",
         F.coalesce("target.root", "root").alias("root"),
         (F.col("depth") + F.coalesce(F.col("target.depth") + 1, F.lit(0))).alias("depth"),

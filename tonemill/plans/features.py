@@ -36,7 +36,7 @@ def hashed_term_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hash_collision_report(spark: SparkSession, tables: str) -> DataFrame:
-    """How many different terms share each bucket, to judge whether a feature size is too small."""
+    """How many different terms share each bucket, to see whether a feature size is too small."""
     return features.bucket_contents(_terms(spark, tables))
 
 
