@@ -60,6 +60,26 @@ def row_group_count(spark: SparkSession, path: str) -> int:
         return reader.getRowGroups().size()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark resolves it: absolute, and with the scheme of its storage."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.open(location)) as file:
+        return bytes(file.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, False)) as file:
+        file.write(bytearray(content))
+
+
 def commit(spark: SparkSession, folder: str) -> None:
     """Mark a folder as completely written."""
     storage, location = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
