@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
-SALTS = 64
+MIN_SALTS = 64
 
 _SALT = "_salt"
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts a hot key is split: enough to keep every core of the cluster busy."""
+    return max(MIN_SALTS, spark.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether the table's content is small enough to send to every executor."""
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
@@ -25,8 +30,9 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, small: bool)
     """
     if small:
         return rows.join(F.broadcast(dimension), key)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % SALTS)
-    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = salt_count(rows.sparkSession)
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [key, _SALT]).drop(_SALT)
 
 
@@ -35,7 +41,6 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, row_id: Column) -> Data
 
     Rows are salted by their id, and a table row is repeated only for the salts that ask for it.
     """
-    salts = max(SALTS, rows.sparkSession.sparkContext.defaultParallelism)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(row_id), salts))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(row_id), salt_count(rows.sparkSession)))
     requested = salted.select(key, _SALT).distinct().join(table, key)
     return salted.join(requested, [key, _SALT], "left").drop(_SALT)
