@@ -34,10 +34,12 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Columns], schema: str
     return rows.mapInArrow(run, columns)
 
 
-def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that exceed ``limit`` bytes of text by at most their last row."""
+def text_slices(
+    batches: Batches, limit: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``column`` exceeds ``limit`` bytes by at most one value."""
     for batch in batches:
-        for start, stop in stretches(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for start, stop in stretches(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch.slice(start, stop - start)
 
 

@@ -20,11 +20,10 @@ from tonemill.llm.rows import (
     materialised,
     whole_text,
 )
+from tonemill.llm.words import UNTIDY_SPACE
 
 SPLITTER_BYTES = 64
 
-# White space that is not yet a single space; leaving those alone spares most replacements.
-_UNTIDY_SPACE = r"\s(?:\s+|(?<! ))"
 _CARRIED = ("doc_id", *IDENTITY, "text_sha256")
 _RUNS_SCHEMA = f"""
     doc_id bigint, {IDENTITY_SCHEMA}, text_sha256 string, run bigint, opens boolean, edge binary
@@ -71,7 +70,7 @@ def _sort_by_content(docs: DataFrame) -> DataFrame:
     digest then divides texts that begin alike, and the id and the input partition divide a large
     group of copies among as many consecutive ranges as it needs.
     """
-    content = F.regexp_replace(whole_text(), _UNTIDY_SPACE, " ").cast("binary").alias("content")
+    content = F.regexp_replace(whole_text(), UNTIDY_SPACE, " ").cast("binary").alias("content")
     keyed = docs.select(doc_id(), *identity(), content).withColumns(
         {
             "head": F.substring("content", 1, SPLITTER_BYTES),

@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 
 from tonemill.llm.encoding import ID_TYPE, Encoder
 from tonemill.llm.exact_dedup import find_exact_duplicates
+from tonemill.llm.importance import resample_by_importance
+from tonemill.llm.line_dedup import remove_shared_lines
 from tonemill.llm.mixing import Mix, cycling_weights, mix_sources
 from tonemill.llm.packing import pack_documents
 from tonemill.llm.quality import judge_quality
+from tonemill.llm.rows import broadcast_if_small
+from tonemill.llm.simhash import find_near_duplicates
+from tonemill.llm.substring_dedup import remove_repeated_passages
 from tonemill.llm.token_store import read_token_store, write_token_store
-from tonemill.sources.tables import read_table
+from tonemill.llm.words import UNTIDY_SPACE
+from tonemill.sources.tables import read_table, table_path
 from tonemill.workspace import fresh_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -42,11 +48,43 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return training_mix(_documents(spark, tables)).report()
 
 
+def importance_sample(spark: SparkSession, tables: str) -> DataFrame:
+    """A sample that leans towards the documents labelled good, and is as large a share as they are.
+
+    Without any quality labels, every document is kept.
+    """
+    docs = _documents(spark, tables)
+    labels = spark.read.schema("doc_id bigint, quality int").parquet(table_path(tables, "labels"))
+    is_good = F.col("quality") == 1
+    share = labels.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
+    good = broadcast_if_small(labels.where(is_good).select("doc_id"))
+    return resample_by_importance(docs, docs.join(good, "doc_id", "left_semi"), share)
+
+
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's group of equal texts, and the document of that group that stays."""
     return find_exact_duplicates(_documents(spark, tables))
 
 
+def shared_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """How many lines each document loses to earlier ones, with a digest of what remains."""
+    cleaned = remove_shared_lines(_documents(spark, tables), min_length=10)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document lie in repeats of 35 words, with a digest of the others."""
+    cleaned = remove_repeated_passages(_documents(spark, tables), window=35)
+    digest = F.sha2(F.trim(F.regexp_replace("text", UNTIDY_SPACE, " ")), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near copies."""
+    found = find_near_duplicates(_documents(spark, tables), shingle=3, max_distance=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's counts, and whether it is usual for its language and source."""
     return judge_quality(_documents(spark, tables))

@@ -11,6 +11,8 @@ from tonemill.llm.batches import flat_bytes, ranges
 
 # In Spark's regular expressions, white space is exactly the space and U+0009 to U+000D.
 WORD = r"\S+"
+# White space that is not yet a single space; leaving those alone spares most replacements.
+UNTIDY_SPACE = r"\s(?:\s+|(?<! ))"
 SPACE = ord(" ")
 
 # An odd multiplier, so that its powers can be inverted modulo 2**64.
@@ -21,7 +23,8 @@ class Words:
     """The words of a batch of UTF-8 texts, numbered through the batch.
 
     ``data`` holds every word followed by one space, and word i begins at ``starts[i]``. Text t has
-    the ``counts[t]`` words from number ``firsts[t]`` on. ``starts`` and ``firsts`` end with a total.
+    ``counts[t]`` words, from number ``firsts[t]`` on. ``starts`` and ``firsts`` end with a total.
+    In the original texts laid end to end, word i stops at ``source_ends[i]``.
     """
 
     def __init__(self, texts: pa.Array, lower_case: bool = False):
@@ -32,8 +35,10 @@ class Words:
             data[between(data, "A", "Z")] += ord("a") - ord("A")
         in_word = data != SPACE
         closes_word = ~in_word & np.roll(in_word, 1)
-        self.firsts = np.searchsorted(np.flatnonzero(closes_word), bounds + np.arange(len(bounds)))
+        ends = np.flatnonzero(closes_word)
+        self.firsts = np.searchsorted(ends, bounds + np.arange(len(bounds)))
         self.counts = np.diff(self.firsts)
+        self.source_ends = ends - np.repeat(np.arange(len(texts)), self.counts)
         self.data = data[in_word | closes_word]
         self.starts = np.concatenate([[0], np.flatnonzero(self.data == SPACE) + 1])
 
