@@ -6,6 +6,7 @@ from itertools import cycle
 
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -17,7 +18,7 @@ from tonemill.learning import models
 from tonemill.learning.classifier import TextClassifier, prepared_examples, train
 from tonemill.learning.evaluation import evaluate_by_group, tune_and_report
 from tonemill.learning.sentence_model import SentenceModel
-from tonemill.learning.tuning import grid_search
+from tonemill.learning.tuning import Limits, grid_search
 from tonemill.operators.features import term_extractor, term_hasher
 from tonemill.operators.scoring import score_texts
 from tonemill.operators.splits import DEFAULT_SPLIT
@@ -51,13 +52,47 @@ def test_every_kind_learns_three_labels_and_survives_saving(spark, tmp_path, row
     assert {label for _, label in predictions} == set(MOODS.values())
 
 
-def test_a_forest_is_the_same_when_partitions_are_recomputed_in_another_order(rows):
-    forests = [
-        train(ordered, "mood", term_extractor(), models.random_forest(), buckets=100).model
-        for ordered in (rows, rows.sortWithinPartitions(F.desc("row_id")).checkpoint())
-    ]
-    first, second = (forest.toDebugString.partition("\n")[2] for forest in forests)
-    assert first == second
+def trees_of(forest) -> str:
+    return forest.toDebugString.partition("\n")[2]
+
+
+def test_a_forest_depends_neither_on_file_layout_nor_on_row_order(spark, tmp_path, rows):
+    rows.coalesce(1).write.parquet(f"{tmp_path}/one")
+    rows.repartition(9).sortWithinPartitions(F.desc("row_id")).write.parquet(f"{tmp_path}/many")
+    first, second = (
+        train(spark.read.parquet(str(path)), "mood", term_extractor(), models.random_forest(), 100)
+        for path in tmp_path.iterdir()
+    )
+    assert trees_of(first.model) == trees_of(second.model)
+
+
+def test_a_forest_on_many_rows_is_mllibs_own_unpruned_forest(spark):
+    noisy = spark.range(70_000).selectExpr(
+        "concat_ws(' ', transform(sequence(1, 12), n -> hash(id, n))) AS text",
+        "if(hash(id) % 2 = 0, 'negative', 'positive') AS mood",
+    )
+    plain = RandomForestClassifier(labelCol=models.LABEL_INDEX, numTrees=2, maxDepth=12, seed=1)
+    with prepared_examples(noisy, "mood", term_extractor(), sizes=[10]) as examples:
+        forest = examples.fit(models.random_forest(max_depth=12, trees=2, seed=1), 10).model
+        assert trees_of(forest) == trees_of(plain.fit(examples.for_estimator(10)))
+
+
+def test_a_bound_on_training_rows_draws_a_repeatable_sample(rows):
+    samples = []
+    for layout in (rows, rows.repartition(5)):
+        with prepared_examples(layout, "mood", term_extractor(), "row_id") as examples:
+            assert examples.at_most(None) is examples.at_most(examples.count) is examples
+            samples.append(tuples(examples.at_most(20).rows.select("row_id")))
+    assert samples[0] == samples[1] and len(samples[0]) == 20
+
+
+def test_the_number_of_concurrent_fits_changes_no_score(rows):
+    with divided_examples(rows, 10) as examples:
+        alone, together = (
+            grid_search(examples.training, models.RANDOM_FOREST, Limits(concurrent_fits=fits))
+            for fits in (1, 4)
+        )
+    assert alone.trials == together.trials
 
 
 def test_a_label_absent_from_training_has_probability_zero(spark, rows):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import product
 from statistics import fmean
 
@@ -10,6 +11,8 @@ import pytest
 
 from tests import by_hand
 from tests.support import records, run_sql, stored_records, tuples, write_tables
+from tonemill.learning.models import BOOSTED_TREES
+from tonemill.learning.tuning import Limits
 from tonemill.operators.labels import LABEL, LABELS
 from tonemill.operators.splits import DEFAULT_SPLIT
 from tonemill.plans import features_sql, inputs, inputs_sql, serving, training
@@ -57,11 +60,13 @@ def test_report_from_csv_files(spark, medium_tables, majority_share):
     assert rows[0]["setting"] in (0.1, 0.01) and rows[1]["setting"] in (20, 30)
 
 
-def test_report_on_four_models(spark, medium_tables, usable, majority_share):
-    rows = records(training.four_model_report(spark, medium_tables))
+def test_report_on_four_models(spark, medium_tables, usable, majority_share, tmp_path):
+    rows = records(training.four_model_report(spark, medium_tables, f"{tmp_path}/report"))
     models = ["logistic_regression", "random_forest", "boosted_trees", "decision_tree"]
     assert_reports_on(rows, models, majority_share + 0.08)
     assert rows[0]["usable_rows"] == len(usable)
+    (report,) = (path.read_text() for path in tmp_path.glob("report/part-*"))
+    assert all(f"{row[metric]}\n" in report for row in rows for metric in ("accuracy", "weighted_f"))
 
 
 @pytest.mark.parametrize(
@@ -85,8 +90,20 @@ def test_grid_search(spark, medium_tables, usable, job, grid):
     assert best["mean_f"] > 0.63 and best["test_accuracy"] > 0.63
 
 
-def test_forest_predictions(spark, medium_tables, usable):
-    rows = records(training.random_forest_predictions(spark, medium_tables))
+def test_boosted_trees_are_tuned_on_a_corner_of_their_grid(spark, medium_tables, monkeypatch):
+    corner = replace(BOOSTED_TREES, grid={"max_depth": (5,), "rounds": (10,)})
+    monkeypatch.setattr(training.models, "BOOSTED_TREES", corner)
+    rows = records(training.boosted_trees_grid_search(spark, medium_tables))
+    (best,) = (row for row in rows if row["chosen"])
+    assert [row["buckets"] for row in rows] == list(SIZES)
+    assert best["mean_f"] == max(row["mean_f"] for row in rows) > 0.63
+    assert best["test_accuracy"] > 0.63
+
+
+@pytest.mark.parametrize("bound", [None, 1500])
+def test_forest_predictions(spark, medium_tables, usable, bound):
+    limits = Limits(max_training_rows=bound)
+    rows = records(training.random_forest_predictions(spark, medium_tables, limits))
     assert sorted(row["row_id"] for row in rows) == sorted(row["row_id"] for row in usable)
     assert held_out_gain(rows, LABEL, "predicted") > 0.08
 

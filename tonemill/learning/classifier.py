@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -18,9 +19,13 @@ from tonemill.operators.features import DEFAULT_BUCKETS, features_column, term_h
 from tonemill.operators.labels import by_frequency, index_among
 from tonemill.operators.metrics import METRICS, confusion, summary_metrics
 from tonemill.operators.small_tables import collect_at_most
-from tonemill.workspace import cached
+from tonemill.workspace import cached, checkpointed
 
 MAX_LABELS = 100
+ROWS_PER_TASK = 100_000
+
+_ROWS_IN_ONE_TASK = 4_096
+_DRAW = "_draw"
 
 
 @dataclass(frozen=True)
@@ -80,11 +85,16 @@ class Examples:
         """The examples that meet a condition."""
         return replace(self, rows=self.rows.where(condition))
 
-    def coalesce(self, partitions: int) -> Examples:
-        """The same examples in at most this many partitions."""
-        merged = replace(self, rows=self.rows.coalesce(partitions))
-        merged.label_counts = self.label_counts
-        return merged
+    def at_most(self, count: int | None) -> Examples:
+        """A repeatable sample of up to ``count`` examples, drawn by hash; None means all."""
+        if count is None or self.count <= count:
+            return self
+        # Twice the expected share of the hashes holds the lowest ones, and only that is sorted.
+        share = min(1.0, (2 * count + 100) / self.count)
+        near = self.rows.select(_DRAW).where(F.col(_DRAW) / 2.0**64 + 0.5 <= share)
+        first_left_out = near.orderBy(_DRAW).limit(count + 1).agg(F.max(_DRAW)).first()[0]
+        sample = _in_fixed_order(self.rows.where(F.col(_DRAW) < first_left_out), count)
+        return replace(self, rows=checkpointed(sample))
 
     @cached_property
     def training(self) -> Examples:
@@ -154,11 +164,11 @@ def prepared_examples(
 ) -> Iterator[Examples]:
     """Hash each ``text`` once per feature size and keep the result for any number of fits.
 
-    The rows of a partition are put in a fixed order, because a forest draws its samples by position
-    and must draw the same ones when a lost partition is computed again.
+    Rows are dealt out by a hash of all their columns, so an id among them spreads a viral text.
     """
-    terms = extractor.transform(rows.sortWithinPartitions(F.xxhash64("text", label, *carried)))
-    columns = [*map(features_column, sizes), F.col(label).alias("label"), *carried]
+    drawn = rows.select("text", label, *carried, F.xxhash64("*").alias(_DRAW))
+    terms = extractor.transform(_in_fixed_order(drawn, rows.count()))
+    columns = [*map(features_column, sizes), F.col(label).alias("label"), *carried, _DRAW]
     with cached(with_features(terms, sizes).select(*columns)) as examples:
         yield Examples(examples, extractor, sizes)
 
@@ -169,7 +179,19 @@ def train(
     extractor: Transformer,
     estimator: Estimator,
     buckets: int = DEFAULT_BUCKETS,
+    max_training_rows: int | None = None,
 ) -> TextClassifier:
-    """Train one classifier on the ``text`` and label of all the rows."""
+    """Train one classifier on the ``text`` and label of all the rows, or of a bounded sample."""
     with prepared_examples(rows, label, extractor, sizes=[buckets]) as examples:
-        return examples.fit(estimator, buckets)
+        return examples.at_most(max_training_rows).fit(estimator, buckets)
+
+
+def _in_fixed_order(rows: DataFrame, count: int) -> DataFrame:
+    """The rows in partitions and an order that follow from the data alone.
+
+    Tree models draw their samples by partition and position, so they then depend neither on file
+    layout nor on the cluster, and a lost partition is rebuilt as it was. Partitions are kept few,
+    because each sends statistics for the whole model in every pass.
+    """
+    partitions = math.ceil(max(1, math.sqrt(count / _ROWS_IN_ONE_TASK), count / ROWS_PER_TASK))
+    return rows.repartition(partitions, _DRAW).sortWithinPartitions(_DRAW)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.learning.classifier import Examples, prepared_examples
+from tonemill.learning.classifier import Examples, TextClassifier, prepared_examples
 from tonemill.learning.models import ALL_KINDS, LOGISTIC_REGRESSION, RANDOM_FOREST, ModelKind
-from tonemill.learning.tuning import concurrently, grid_search
+from tonemill.learning.tuning import NO_LIMITS, Limits, concurrently, grid_search
 from tonemill.operators.features import FEATURE_SIZES, term_extractor
 from tonemill.operators.labels import LABEL, usable_rows
 from tonemill.operators.metrics import METRICS
@@ -32,40 +33,43 @@ def tune_and_report(
     report_path: str,
     stop_words: Sequence[str] | None = None,
     split: Split = DEFAULT_SPLIT,
+    limits: Limits = NO_LIMITS,
 ) -> DataFrame:
     """Tune a logistic regression and a forest on labelled CSV files, and write the metrics report.
 
-    The files need the columns ``text`` and ``airline_sentiment``, in any position. Returns each
-    model's chosen ``buckets`` and ``setting`` and its metrics on the held-out rows.
+    The files need one and the same header, with ``text`` and ``airline_sentiment`` in any position.
+    Returns each model's chosen ``buckets`` and ``setting`` and its metrics on the held-out rows.
     """
     require_no_report(spark, report_path)
     lines = with_line_numbers(usable_rows(read_lines(spark, csv_path, schema=None)), "text", LABEL)
     rows = split.apply(lines, ["file", "line_no"])
 
-    def tune_and_test(examples: Examples, kind: ModelKind) -> dict:
-        tuned = grid_search(examples.training, kind)
+    def tune(training: Examples, kind: ModelKind, limits: Limits) -> tuple[TextClassifier, dict]:
+        tuned = grid_search(training, kind, limits)
         (setting,) = tuned.chosen.settings.values()
-        choice = {"buckets": tuned.chosen.buckets, "setting": float(setting)}
-        return choice | examples.test.evaluate(tuned.classifier)
+        return tuned.classifier, {"buckets": tuned.chosen.buckets, "setting": float(setting)}
 
     kinds = (LOGISTIC_REGRESSION, RANDOM_FOREST)
     schema = f"{_ROW_COUNTS}, buckets int, setting double, {_SCORES}"
     with prepared_examples(
         rows, LABEL, term_extractor(stop_words), "held_out", "fold", sizes=FEATURE_SIZES
     ) as examples:
-        return _report(examples, kinds, tune_and_test, schema, report_path)
+        return _report(examples, kinds, tune, limits, schema, report_path)
 
 
 def compare_untuned(
-    examples: Examples, report_path: str, kinds: Sequence[ModelKind] = ALL_KINDS
+    examples: Examples,
+    report_path: str,
+    kinds: Sequence[ModelKind] = ALL_KINDS,
+    limits: Limits = NO_LIMITS,
 ) -> DataFrame:
     """Train each kind with its default settings, test it, and write the metrics report."""
     require_no_report(examples.rows.sparkSession, report_path)
 
-    def train_and_test(examples: Examples, kind: ModelKind) -> dict:
-        return examples.test.evaluate(examples.training.fit(kind.build()))
+    def fit(training: Examples, kind: ModelKind, _: Limits) -> tuple[TextClassifier, dict]:
+        return training.fit(kind.build()), {}
 
-    return _report(examples, kinds, train_and_test, f"{_ROW_COUNTS}, {_SCORES}", report_path)
+    return _report(examples, kinds, fit, limits, f"{_ROW_COUNTS}, {_SCORES}", report_path)
 
 
 def evaluate_by_group(
@@ -98,23 +102,33 @@ def evaluate_by_group(
         {group} {examples.rows.schema[group].dataType.simpleString()}, train_rows bigint,
         test_rows bigint, majority_share double, accuracy double, weighted_f double
     """
-    return from_records(spark, concurrently(spark, evaluate, values), schema)
+    results = concurrently(spark, evaluate, values, NO_LIMITS.fits_at_once(examples))
+    return from_records(spark, results, schema)
 
 
 def _report(
     examples: Examples,
     kinds: Sequence[ModelKind],
-    measure: Callable[[Examples, ModelKind], dict],
+    learn: Callable[[Examples, ModelKind, Limits], tuple[TextClassifier, dict]],
+    limits: Limits,
     schema: str,
     path: str,
 ) -> DataFrame:
-    """Measure each kind and write the report. The first of the most accurate kinds is the best."""
+    """Learn and test each kind and write the report. The first of the most accurate is best."""
     spark = examples.rows.sparkSession
     test_rows = examples.test.count
     if not test_rows:
         raise ValueError("there are no held-out rows to test on")
     counts = {"usable_rows": examples.training.count + test_rows, "test_rows": test_rows}
-    results = concurrently(spark, lambda kind: measure(examples, kind), kinds)
+    training = examples.training.at_most(limits.max_training_rows)
+    at_once = limits.fits_at_once(training)
+    per_kind = replace(limits, concurrent_fits=max(1, at_once // len(kinds)))
+
+    def measure(kind: ModelKind) -> dict:
+        classifier, choices = learn(training, kind, per_kind)
+        return choices | examples.test.evaluate(classifier)
+
+    results = concurrently(spark, measure, kinds, at_once)
     best = max(results, key=lambda result: result["accuracy"])
     records = [
         {"model": kind.name, **counts, **result, "is_best": result is best}

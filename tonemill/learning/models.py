@@ -18,10 +18,6 @@ from tonemill.operators.splits import DEFAULT_SEED
 
 LABEL_INDEX = "label_index"
 
-# A tree 30 levels deep would otherwise grow with the data, and the whole forest is sent to every
-# task. The bound has no effect on up to this many training rows.
-MAX_LEAVES_PER_TREE = 32_768
-
 
 def random_forest(
     max_depth: int = 20, trees: int = 10, seed: int = DEFAULT_SEED, memory_mb: int = 256
@@ -31,7 +27,6 @@ def random_forest(
         labelCol=LABEL_INDEX,
         numTrees=trees,
         maxDepth=max_depth,
-        minWeightFractionPerNode=1 / MAX_LEAVES_PER_TREE,
         maxMemoryInMB=memory_mb,
         # Rows remember their nodes, so that the growing trees are not sent out with every pass.
         cacheNodeIds=True,
