@@ -60,3 +60,8 @@ def test_unreadable_members_are_null_and_keep_the_status(spark):
     ]
     found = {(r["kind"], r["created_at"], r["author_id"], r["lang"]) for r in parsed(spark, *lines)}
     assert found == {("status", None, None, None)}
+
+
+def test_a_repeated_name_elsewhere_in_the_user_keeps_the_author(spark):
+    (row,) = parsed(spark, '{"id": 1, "text": "a", "user": {"id": 7, "name": "x", "name": "y"}}')
+    assert (row["kind"], row["author_id"]) == ("status", 7)

@@ -11,6 +11,7 @@ from tests import by_hand
 from tests.awkward import CSV_FILES, HEADER
 from tests.support import frame, in_order, stored_records, tuples, write_tables
 from tonemill.operators.deliveries import LabelStore, load_records
+from tonemill.operators.labels import usable_rows
 from tonemill.plans.labelled import read_labelled_csv
 from tonemill.sources import labelled_csv
 from tonemill.sources.labelled_csv import COLUMNS, read_lines, read_records, split_records
@@ -75,15 +76,17 @@ def test_records_are_put_together_across_any_number_of_chunks(spark, lines_per_c
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 10_000])
 def test_restored_files_read_like_the_archive(spark, tmp_path, whole_file_bytes):
-    archive = frame(spark, ARCHIVE, *enumerate(CSV_FILES))
+    archive = frame(spark, ARCHIVE, *enumerate(CSV_FILES, -1))
     folder = labelled_csv.restore_files(archive, f"{tmp_path}/files")
-    records = read_records(spark, folder, restored=True, whole_file_bytes=whole_file_bytes)
+    records = read_records(spark, folder, whole_file_bytes=whole_file_bytes)
     assert tuples(records) == tuples(split_records(archive))
+    written = {path.name: path.read_bytes().decode() for path in tmp_path.glob("files/*.csv")}
+    assert written == {f"delivery_{n}.csv": text for n, text in enumerate(CSV_FILES, -1)}
 
 
 @pytest.fixture
 def scrambled_tables(tmp_path):
-    pieces = [*"a \t,\\#", ",,", ',"', '",', 'x"y', "\n1,2,3,4,5,6,", "\r\n1,2,3,4,5,6,7,"]
+    pieces = [*"a \t,\\#\r", ",,", ',"', '",', 'x"y', "\n1,2,3,4,5,6,", "\r\n1,2,3,4,5,6,7,"]
     bodies = by_hand.random_texts(pieces, 30, 300)
     files = [{"file_id": n, "csv_text": f"{HEADER}\n{body}"} for n, body in enumerate(bodies)]
     return write_tables(tmp_path, airline_csv_files=files)
@@ -94,7 +97,7 @@ def test_reading_by_lines_takes_every_line_for_a_record(spark, request, tables):
     folder = request.getfixturevalue(tables)
     certain, ambiguous = [], 0
     for file in stored_records(folder, "airline_csv_files"):
-        for line in re.split("\r?\n", file["csv_text"])[1:]:
+        for line in re.split("\r\n|\r|\n", file["csv_text"])[1:]:
             fields = by_hand.line_fields(line, 8)
             if fields is None:
                 ambiguous += 1
@@ -113,6 +116,12 @@ def test_the_header_names_the_columns_when_no_schema_is_given(spark, tmp_path):
     assert tuples(read_lines(spark, folder, schema=None)) == [("hi", "7", "neutral", 0)]
 
 
+def test_files_with_their_columns_in_another_order_are_refused(spark, tmp_path):
+    texts = ["text,airline_sentiment\nhi,neutral\n", "airline_sentiment,text\nneutral,hi\n"]
+    with pytest.raises(Exception, match="header does not conform"):
+        usable_rows(read_lines(spark, write_files(tmp_path, texts), schema=None)).collect()
+
+
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, configure):
     body = "".join(f"{number}\n" for number in range(200))
     folder = write_files(tmp_path, [f"{HEADER}\n{body}"] * 2)

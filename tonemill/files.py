@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import closing
 from typing import NamedTuple
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
@@ -66,6 +67,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
+def in_task(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """A qualified path's storage and location for Python code on an executor, which has no JVM."""
+    if qualified_path.startswith("file:"):
+        return fs.LocalFileSystem(), qualified_path.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", qualified_path))
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     storage, location = _locate(spark, path)

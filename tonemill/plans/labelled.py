@@ -25,10 +25,12 @@ def read_labelled_csv(spark: SparkSession, tables: str) -> DataFrame:
     return with_text(lines).select("file_id", "tweet_id", LABEL, "airline", "text")
 
 
-def load_labelled_csv_multiline(spark: SparkSession, tables: str) -> DataFrame:
+def load_labelled_csv_multiline(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """The delivered files loaded into a table with every text intact, broken records set aside."""
-    records = read_records(spark, inputs.delivery_folder(spark, tables), restored=True)
-    folder = fresh_folder(spark, "loaded")
+    records = read_records(spark, inputs.delivery_folder(spark, tables))
+    folder = folder or fresh_folder(spark, "loaded")
     return load_records(records, f"{folder}/records", f"{folder}/quarantine")
 
 
@@ -37,20 +39,24 @@ def csv_damage_report(spark: SparkSession, tables: str) -> DataFrame:
     return damage_per_file(read_table(spark, tables, "airline_csv_files", spread=True))
 
 
-def merge_label_deliveries(spark: SparkSession, tables: str) -> DataFrame:
+def merge_label_deliveries(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """Each tweet's latest record, after merging the earlier and then the later deliveries."""
     archive = read_table(spark, tables, "airline_csv_files", spread=True)
     median_id = archive.agg(F.percentile_approx("file_id", 0.5)).first()[0]
     is_earlier = F.col("file_id") <= F.lit(median_id)
-    store = LabelStore(spark, fresh_folder(spark, "label-store"))
+    store = LabelStore(spark, folder or fresh_folder(spark, "label-store"))
     store.merge(split_records(archive.where(is_earlier)))
     store.merge(split_records(archive.where(~is_earlier)))
     return store.labels.read().select("tweet_id", "file_id", LABEL, "airline", "text")
 
 
-def validate_labelled_rows(spark: SparkSession, tables: str) -> DataFrame:
+def validate_labelled_rows(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """Whether each labelled row can be trained on, and if not, why."""
-    folder = fresh_folder(spark, "validated")
+    folder = folder or fresh_folder(spark, "validated")
     rows = read_table(spark, tables, "airline_tweets")
     judged = separate_usable(rows, f"{folder}/usable", f"{folder}/quarantine")
     return judged.select("row_id", "verdict")

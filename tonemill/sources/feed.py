@@ -16,7 +16,7 @@ UNUSABLE = "unusable"
 # Members are read as variants, which keep their JSON type: a number is not taken for a text, and
 # one member of the wrong type does not spoil the others.
 LINE_SCHEMA = """struct<
-    id variant, text variant, lang variant, timestamp_ms variant, user variant,
+    id variant, text variant, lang variant, timestamp_ms variant, user struct<id variant>,
     `delete` variant, `limit` variant
 >"""
 
@@ -53,7 +53,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         kind.alias("kind"),
         F.when(is_status, F.col("_id")).otherwise(F.col("_withdrawn")).alias("tweet_id"),
         _instant(F.col("_milliseconds")).alias("created_at"),
-        _integer(_member(line["user"], "$.id")).alias("author_id"),
+        _integer(line["user"]["id"]).alias("author_id"),
         "text",
         _string(line["lang"]).alias("lang"),
     )

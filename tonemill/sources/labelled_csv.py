@@ -6,13 +6,18 @@ break. Record by record keeps every text whole and tells how many fields each re
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tonemill import files
 from tonemill.functions import csv
 from tonemill.functions.reuse import pinned
 from tonemill.operators.groups import number_across_chunks
+from tonemill.shipping import ship_package
 from tonemill.sources.large_csv import records_of_lines
 
 COLUMNS = (
@@ -31,31 +36,44 @@ SCHEMA = StructType([StructField(name, StringType(), nullable=True) for name in
 # A file up to this size is cut into records by one task, without any shuffle.
 WHOLE_FILE_BYTES = 32 << 20
 
-_SHELF = "shelf"
-_SHELVES_PER_TASK = 8
-
 
 def restore_files(archive: DataFrame, folder: str) -> str:
-    """Write each archived ``csv_text`` as a file of its own, in a subfolder ``file_id=<id>``.
+    """Write each archived ``csv_text``, byte for byte, as ``delivery_<file_id>.csv`` in a new folder.
 
-    Spark ends every file with one more line feed than the archive holds. It also spends one task
-    on listing each top-level subfolder, so the files are grouped into shelves.
+    Spark's own writers cannot name a file, so the tasks write them. A retried task writes the same
+    bytes under the same names.
     """
-    shelf = F.spark_partition_id() * _SHELVES_PER_TASK + F.pmod("file_id", _SHELVES_PER_TASK)
-    shelved = archive.select(shelf.alias(_SHELF), "file_id", "csv_text")
-    shelved.write.partitionBy(_SHELF, "file_id").text(folder)
+    spark = archive.sparkSession
+    if files.exists(spark, folder):
+        raise FileExistsError(folder)
+    folder = files.qualified(spark, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, location = files.in_task(folder)
+        storage.create_dir(location)
+        for batch in batches:
+            for file_id, text in zip(batch["file_id"].to_pylist(), batch["csv_text"]):
+                with storage.open_output_stream(f"{location}/delivery_{file_id}.csv") as file:
+                    file.write(text.as_buffer())
+            yield batch.select(["file_id"])
+
+    ship_package(spark)
+    written = archive.select("file_id", "csv_text").mapInArrow(write, "file_id bigint")
+    written.write.format("noop").mode("append").save()
+    files.commit(spark, folder)
     return folder
 
 
 def read_lines(spark: SparkSession, path: str, schema: StructType | None = SCHEMA) -> DataFrame:
     """Read files with one record per line, even inside quotes, and add their ``file_id``.
 
-    Every column is a string. Fields are assigned by position; without a ``schema`` the header
-    names them. Missing and empty fields are null and extra ones are ignored. A line ends at LF,
-    CRLF or a lone CR.
+    Every column is a string. Fields are assigned by position. Without a ``schema`` the header names
+    them, and a file that has a used column elsewhere fails the job. Missing and empty fields are
+    null and extra ones are ignored. A line ends at LF, CRLF or a lone CR.
     """
-    lines = spark.read.csv(path, schema=schema, header=True, mode="PERMISSIVE")
-    return lines.withColumn("file_id", _file_id(lines)).drop(_SHELF)
+    by_position = schema is not None
+    lines = spark.read.csv(path, schema, header=True, mode="PERMISSIVE", enforceSchema=by_position)
+    return lines.withColumn("file_id", _file_id(lines))
 
 
 def with_line_numbers(lines: DataFrame, *columns: str) -> DataFrame:
@@ -70,39 +88,33 @@ def with_line_numbers(lines: DataFrame, *columns: str) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, path: str, restored: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Read files of any size record by record, with the same result as ``split_records``.
-
-    ``restored`` takes off the line feed that ``restore_files`` added.
-    """
-    added = 1 if restored else 0
+    """Read files of any size record by record, with the same result as ``split_records``."""
     size = F.col("_metadata.file_size")
 
     small = spark.read.text(path, wholetext=True).where(size <= whole_file_bytes)
-    content = F.left("value", F.length("value") - added).alias("csv_text")
+    content = F.col("value").alias("csv_text")
     records = split_records(small.select(_file_id(small).alias("file_id"), content))
 
     large = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
     if large.isEmpty():
         return records
-    file = F.struct(
-        _file_id(large).alias("file_id"), "_metadata.file_path", (size - added).alias("size")
-    )
+    file = F.struct(_file_id(large).alias("file_id"), "_metadata.file_path", size.alias("size"))
     split = F.col("_metadata.file_block_start")
     lines = large.select(file.alias("file"), split.alias("split"), F.col("value").alias("line"))
     joined = records_of_lines(lines).select("file.file_id", "record_no", "record")
     return records.unionByName(_with_fields(joined))
 
 
-def split_records(files: DataFrame) -> DataFrame:
+def split_records(archive: DataFrame) -> DataFrame:
     """One row per record of each ``csv_text``, without the header and empty lines.
 
     Gives ``file_id``, ``record_no`` from 1, the ``record`` as written, its ``field_count`` and the
     nine columns by position. Missing and empty fields are null.
     """
     written = F.posexplode(csv.records(F.col("csv_text"))).alias("record_no", "record")
-    records = files.select("file_id", written)
+    records = archive.select("file_id", written)
     return _with_fields(records.withColumn("record_no", F.col("record_no").cast("bigint")))
 
 
@@ -120,4 +132,5 @@ def _file_id(scan: DataFrame) -> Column:
     """A delivery's number: that of its ``file_id=`` folder, else the last one in its name."""
     if "file_id" in scan.columns:
         return F.col("file_id").try_cast("bigint")
-    return F.regexp_extract("_metadata.file_name", r"(\d+)\D*\z", 1).try_cast("bigint")
+    number = F.regexp_extract("_metadata.file_name", r"((?:(?<=_)-)?\d+)\D*\z", 1)
+    return number.try_cast("bigint")
