@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from importlib import import_module
 from importlib.util import find_spec
@@ -120,6 +124,26 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def work_done(spark) -> Iterator[Counter]:
+    """Afterwards, how much the jobs that this thread ran in the block have read and shuffled."""
+    context, tag, work = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    for number in {stage for job in jobs for stage in job.stageIds()}:
+        if tracker.getStageInfo(number).isDefined():
+            stage = context.statusStore().lastStageAttempt(number)
+            work["rows_read"] += stage.inputRecords()
+            work["rows_shuffled"] += stage.shuffleWriteRecords()
+            work["bytes_shuffled"] += stage.shuffleWriteBytes()
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from tests.support import physical_plan
+from tests.support import at, deliver, physical_plan, work_done, write_tables
+from tonemill.operators.topics import ranked_hits
 from tonemill.plans import features, history, intake, labelled, scoring, topics
+from tonemill.sources.tables import read_table
+
+
+def ranked_search_hits(spark, tables):
+    messages, phrases = (read_table(spark, tables, n) for n in ("topic_messages", "track_phrases"))
+    return ranked_hits(messages, phrases, topics.HITS_PER_SEARCH)
 
 
 @pytest.mark.parametrize(
@@ -56,7 +65,7 @@ def test_each_feed_line_is_parsed_only_once(spark, awkward_tables):
     [
         history.daily_top_hashtags,
         features.top_terms_per_label,
-        topics.topic_keyword_search,
+        ranked_search_hits,
         topics.topic_term_cloud,
     ],
 )
@@ -72,3 +81,24 @@ def test_top_lists_are_cut_in_every_task_before_the_shuffle(spark, awkward_table
 def test_joins_have_keys(spark, awkward_tables, job):
     plan = physical_plan(job(spark, awkward_tables))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("job", [history.retweet_amplification, topics.topic_keyword_search])
+def test_the_bulk_of_the_texts_is_never_shuffled(spark, tmp_path, configure, job):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = [f"lost bag {random.Random(number).randbytes(2000).hex()}" for number in range(500)]
+    tables = write_tables(
+        tmp_path,
+        lexicon=[],
+        track_phrases=[{"phrase_id": 1, "phrase": "bag"}, {"phrase_id": 2, "phrase": "lost"}],
+    )
+    for part in range(20):
+        numbered = list(enumerate(texts))[part::20]
+        tweet = {"received_at": at(1), "lang": "en", "retweet_of": 7}
+        deliver(tmp_path, "tweets", [tweet | {"tweet_id": n, "text": text} for n, text in numbered])
+        message = {"topic": "t", "partition_no": 0, "sent_at": at(1)}
+        messages = [message | {"offset_no": n, "msg_key": text} for n, text in numbered]
+        deliver(tmp_path, "topic_messages", messages)
+    with work_done(spark) as work:
+        assert job(spark, tables).collect()
+    assert 0 < work["bytes_shuffled"] < sum(map(len, texts)) / 5

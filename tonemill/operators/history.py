@@ -7,13 +7,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonemill import files
 from tonemill.functions.sentiment import band
 from tonemill.functions.times import DAY, utc_day
 from tonemill.operators.filters import has_language
 from tonemill.operators.groups import latest_per_key
+from tonemill.operators.joins import maybe_among
 from tonemill.operators.scoring import SentenceScorer, score_texts
+from tonemill.operators.small_tables import collect_at_most, from_records
 from tonemill.workspace import fresh_folder, stored
 
+MAX_DAYS = 100_000
+
 
 def latest_deliveries(tweets: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``tweet_id`` and the given columns of each tweet's last delivery."""
@@ -50,34 +55,57 @@ def backfill(
 ) -> DataFrame:
     """Score the tweets posted on a range of days, by default all, and return the whole table.
 
-    The table is divided by ``tweet_day``. Each day that has results is replaced and all others are
-    kept, so a run can be repeated, and a history that has expired never empties a stored day.
+    The table is divided by ``tweet_day``. Each day of the range for which the history has any
+    delivery is replaced, so a run can be repeated, and an expired history never empties a stored
+    day. Other days only lose tweets that have since been dated into the range. A day that is left
+    without tweets holds one row of nulls, which the returned table leaves out.
     """
     if first_day and last_day and first_day > last_day:
         raise ValueError(f"the range of days from {first_day} to {last_day} is empty")
-    in_range = posted_within(first_day, last_day)
+    spark, in_range = tweets.sparkSession, posted_within(first_day, last_day)
     scores = latest_english_scores(tweets.where(in_range), scorer, "created_at")
     if first_day or last_day:
         # A later delivery may date a tweet outside the range. Finding out reads no texts.
+        tweets = maybe_among(tweets, tweets.where(in_range), "tweet_id")
         staying = latest_deliveries(tweets, "created_at").where(in_range)
         scores = scores.join(staying, "tweet_id", "left_semi")
-    days = scores.select(
-        "tweet_id",
-        utc_day(F.col("created_at")).alias("tweet_day"),
-        "score",
-        band(F.col("score")).alias("sentiment"),
-    )
+    days = scores.select("tweet_id", _tweet_day(), "score", band(F.col("score")).alias("sentiment"))
+    reader = spark.read.schema(days.schema)
+    if files.exists(spark, table):
+        days = _replacements(days, reader.parquet(table), tweets, in_range)
     writer = days.hint("rebalance", "tweet_day").write.partitionBy("tweet_day")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
-    return tweets.sparkSession.read.schema(days.schema).parquet(table).select(*days.columns)
+    return reader.parquet(table).select(*days.columns).where(F.col("tweet_id").isNotNull())
+
+
+def _replacements(
+    scores: DataFrame, earlier: DataFrame, tweets: DataFrame, in_range: Column
+) -> DataFrame:
+    """The new content of every stored day that the scores affect, with at least a row for each."""
+    spark = scores.sparkSession
+    folder = fresh_folder(spark, "redone-days")
+
+    def days_of(rows: DataFrame) -> set[date]:
+        listed = collect_at_most(rows.select("tweet_day").distinct(), MAX_DAYS, "days")
+        return {row.tweet_day for row in listed}
+
+    scores = stored(scores, f"{folder}/scores")
+    requested = days_of(tweets.where(in_range).select(_tweet_day()))
+    elsewhere = tweets.where(~in_range).select("tweet_id", _tweet_day())
+    left_behind = days_of(elsewhere.join(scores, "tweet_id", "left_semi"))
+    others = earlier.where(F.col("tweet_day").isin(left_behind))
+    staying = stored(others.join(scores, "tweet_id", "left_anti"), f"{folder}/staying")
+    content = scores.unionByName(staying)
+    emptied = [{"tweet_day": day} for day in (requested | left_behind) - days_of(content)]
+    return content.unionByName(from_records(spark, emptied, "tweet_day date"), True)
 
 
 def amplification(tweets: DataFrame, scorer: SentenceScorer) -> DataFrame:
     """For each retweeted tweet: how often, by how many people, to how many followers, what mood.
 
     ``original_sentiment`` is null if the original is not in the history or not English. Retweets
-    are counted before they meet their originals, so a viral tweet is one row in the join, and only
-    originals are scored.
+    are counted before they meet their originals, so a viral tweet is one row in the join. The
+    history is cut down to likely originals before it is scored, and no text is shuffled.
     """
     retweets = latest_deliveries(tweets, "retweet_of", "author_id", "followers")
     totals = stored(
@@ -90,16 +118,14 @@ def amplification(tweets: DataFrame, scorer: SentenceScorer) -> DataFrame:
         ),
         fresh_folder(tweets.sparkSession, "retweets"),
     )
-    originals = (
-        latest_deliveries(tweets, "lang", "text")
-        .join(totals, "tweet_id", "left_semi")
-        .where(has_language())
-    )
-    moods = score_texts(originals, scorer).select(
-        "tweet_id", F.col("sentiment").alias("original_sentiment")
-    )
+    originals = latest_english_scores(maybe_among(tweets, totals, "tweet_id"), scorer)
+    moods = originals.select("tweet_id", band(F.col("score")).alias("original_sentiment"))
     return totals.join(moods, "tweet_id", "left").withColumnRenamed("tweet_id", "original_id")
 
 
+def _tweet_day() -> Column:
+    return utc_day(F.col("created_at")).alias("tweet_day")
+
+
 def _day_start(day: date, days_later: int) -> Column:
     return F.timestamp_seconds((F.unix_date(F.lit(day)).cast("bigint") + days_later) * DAY)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 << 20
 MIN_SALTS = 64
+# A filter of this many 64-bit words takes 16 MB as rows, and suits up to ten million keys.
+FILTER_WORDS = 1 << 20
 
 _SALT = "_salt"
 
@@ -36,6 +40,22 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, small: bool)
     return salted.join(repeated, [key, _SALT]).drop(_SALT)
 
 
+def maybe_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among ``keys``, and some others, without shuffling the rows.
+
+    The keys are broadcast as a Bloom filter of bounded size. The more it holds, the more other rows
+    pass, so this only spares work before an exact join.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, FILTER_WORDS)
+    one = F.lit(1).cast("bigint")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, row_id: Column) -> DataFrame:
     """Left join with a table that has one row per key and may be as large as ``rows``.
 

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.sentiment import SENTIMENTS
-from tonemill.operators.joins import fits_broadcast, join_dimension
-from tonemill.workspace import checkpointed
+from tonemill.operators.groups import top_per_group
+from tonemill.operators.joins import fits_broadcast, join_dimension, maybe_among
+from tonemill.operators.phrases import match_phrases
+from tonemill.workspace import checkpointed, fresh_folder, stored
 
 PARTITION = ["topic", "partition_no"]
 MESSAGE_ID = [*PARTITION, "offset_no"]
@@ -33,6 +35,29 @@ def valid_messages(rows: DataFrame) -> DataFrame:
     return rows.where(is_valid_message()).select(*MESSAGE_ID, "msg_key", "msg_value").distinct()
 
 
+def newest_hits(rows: DataFrame, phrases: DataFrame, count: int) -> DataFrame:
+    """Each phrase's ``count`` newest matching messages by ``hit_rank``, and its ``total_hits``.
+
+    Hits are counted and ranked by message id, and only the winners' texts are fetched afterwards.
+    """
+    winners = stored(ranked_hits(rows, phrases, count), fresh_folder(rows.sparkSession, "hits"))
+    identified = rows.select(F.struct(*MESSAGE_ID).alias("id"), "msg_key", "msg_value")
+    contents = maybe_among(identified, winners, "id").distinct()
+    return winners.join(contents, "id").select(
+        "phrase_id", "hit_rank", "sent_at", "msg_key", "msg_value", "total_hits"
+    )
+
+
+def ranked_hits(rows: DataFrame, phrases: DataFrame, count: int) -> DataFrame:
+    """Like ``newest_hits``, but with each message's ``id`` in place of its content."""
+    message = F.struct(*MESSAGE_ID).alias("id")
+    matches = match_phrases(rows, phrases, "msg_key").select("phrase_id", "sent_at", message)
+    hits = stored(matches.distinct(), fresh_folder(rows.sparkSession, "hits"))
+    totals = hits.groupBy("phrase_id").agg(F.count("*").alias("total_hits"))
+    newest = top_per_group(hits, ["phrase_id"], [F.desc("sent_at"), "id"], count, "hit_rank")
+    return newest.join(totals, "phrase_id")
+
+
 def audit_delivery(rows: DataFrame) -> DataFrame:
     """Per topic partition, what was read twice, is missing, was sent again or is out of order."""
     stretches = rows.groupBy(*MESSAGE_ID, "sent_at").count().select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +33,17 @@ SKETCH_BITS = 15
 QUANTILE_ACCURACY = 2_000
 
 
-def sentiment_backfill(spark: SparkSession, tables: str) -> DataFrame:
+def sentiment_backfill(
+    spark: SparkSession,
+    tables: str,
+    folder: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Every English tweet scored once, stored in a table whose days can be redone one by one."""
     tweets = read_table(spark, tables, "tweets", spread=True)
-    return backfill(tweets, inputs.lexicon(spark, tables), fresh_folder(spark, "backfill"))
+    folder = folder or fresh_folder(spark, "backfill")
+    return backfill(tweets, inputs.lexicon(spark, tables), folder, first_day, last_day)
 
 
 def daily_top_hashtags(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tonemill.functions.text import distinct_words
 from tonemill.operators.groups import top_per_group
-from tonemill.operators.phrases import match_phrases
-from tonemill.operators.topics import MESSAGE_ID, audit_delivery, heavy_keys, valid_messages
+from tonemill.operators.topics import audit_delivery, heavy_keys, newest_hits, valid_messages
 from tonemill.sources.tables import read_table, stream_table
 from tonemill.streaming.topics import LatestLabels, NegativeAlerts, SearchIndex, SentimentCounts
 from tonemill.workspace import fresh_folder
@@ -17,27 +16,33 @@ HITS_PER_SEARCH = 10
 WORDS_PER_CLOUD = 25
 
 
-def topic_to_search_index(spark: SparkSession, tables: str) -> DataFrame:
+def topic_to_search_index(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The searchable documents: every valid message once, filed under the day it was sent."""
-    job = SearchIndex(spark, fresh_folder(spark, "search-index"))
+    job = SearchIndex(spark, folder or fresh_folder(spark, "search-index"))
     return job.catch_up(stream_table(spark, tables, "topic_messages"))
 
 
-def topic_sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
+def topic_sentiment_counts(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """The main chart: each topic's messages per sentiment, a message read twice counting once."""
-    job = SentimentCounts(spark, fresh_folder(spark, "sentiment-counts"))
+    job = SentimentCounts(spark, folder or fresh_folder(spark, "sentiment-counts"))
     return job.catch_up(stream_table(spark, tables, "topic_messages"))
 
 
-def stream_negative_alerts(spark: SparkSession, tables: str) -> DataFrame:
+def stream_negative_alerts(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """The sliding hours in which a topic had at least five messages, most of them negative."""
-    job = NegativeAlerts(spark, fresh_folder(spark, "alerts"))
+    job = NegativeAlerts(spark, folder or fresh_folder(spark, "alerts"))
     return job.catch_up(stream_table(spark, tables, "topic_messages"))
 
 
-def topic_latest_label_per_key(spark: SparkSession, tables: str) -> DataFrame:
+def topic_latest_label_per_key(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """The current label of every published text that has not been deleted by a null value."""
-    job = LatestLabels(spark, fresh_folder(spark, "latest-labels"))
+    job = LatestLabels(spark, folder or fresh_folder(spark, "latest-labels"))
     return job.catch_up(stream_table(spark, tables, "topic_messages"))
 
 
@@ -49,14 +54,7 @@ def topic_delivery_audit(spark: SparkSession, tables: str) -> DataFrame:
 def topic_keyword_search(spark: SparkSession, tables: str) -> DataFrame:
     """Saved searches: each tracked phrase's ten newest messages and its number of hits."""
     messages = read_table(spark, tables, "topic_messages", spread=True)
-    hits = match_phrases(messages, read_table(spark, tables, "track_phrases"), "msg_key").distinct()
-    totals = hits.groupBy("phrase_id").agg(F.count("*").alias("total_hits"))
-    newest_first = [F.desc("sent_at"), *MESSAGE_ID]
-    return (
-        top_per_group(hits, ["phrase_id"], newest_first, HITS_PER_SEARCH, "hit_rank")
-        .join(totals, "phrase_id")
-        .select("phrase_id", "hit_rank", "sent_at", "msg_key", "msg_value", "total_hits")
-    )
+    return newest_hits(messages, read_table(spark, tables, "track_phrases"), HITS_PER_SEARCH)
 
 
 def topic_term_cloud(spark: SparkSession, tables: str) -> DataFrame:
