@@ -9,13 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import assert_same_rows, at, deliver, run_sql, tuples
+from tests.support import assert_same_rows, at, deliver, frame, run_sql, tuples, work_done
 from tonemill.operators.lexicon import InlineLexicon
 from tonemill.plans import intake_sql, live_sql, metrics_sql, topics_sql
 from tonemill.sinks.brokers import FolderBroker, as_topic_messages
 from tonemill.sinks.tables import BatchTable
 from tonemill.sources.feed import statuses
-from tonemill.sources.tables import read_table, stream_table
+from tonemill.sources.tables import SCHEMAS, read_table, stream_table
 from tonemill.streaming import feed, metrics, topics, tweets
 from tonemill.streaming.job import UNTIL_CAUGHT_UP
 from tonemill.streaming.publishing import publish_sentiment, publish_to_followers
@@ -120,6 +120,28 @@ def test_messages_read_again_are_recognised_across_a_long_backlog(spark, tmp_pat
     assert tuples(totals) == [("t", "NEUTRAL", 300, 1.0)]
 
 
+def test_hourly_counts_take_a_message_read_twice_once(spark, tmp_path):
+    message = {"topic": "t", "partition_no": 0, "sent_at": at(1, 12, 50), "msg_value": "NEUTRAL"}
+    for offsets in ([1, 1, 2], [2, 3]):
+        tables = deliver(tmp_path, "topic_messages", [message | {"offset_no": n} for n in offsets])
+        job = topics.HourlyMessages(spark, f"{tmp_path}/job")
+        hours = job.catch_up(stream_table(spark, tables, "topic_messages"))
+    assert tuples(hours) == [(at(1, 12), "NEUTRAL", 3)]
+
+
+def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path):
+    rows_read = []
+    for day in range(1, 11):
+        rows = [(100 * hour, "t", day, at(day, hour), "", "NEGATIVE") for hour in range(1, 24)]
+        job = topics.NegativeAlerts(spark, str(tmp_path), min_messages=1)
+        with work_done(spark) as work:
+            job.store(job.prepare(frame(spark, SCHEMAS["topic_messages"], *rows)), batch_id=day)
+        rows_read.append(work["rows_read"])
+    assert rows_read[-1] <= rows_read[1]
+    assert job.read().count() == 10 * 23 * 4
+    assert len(job.table.superseded_folders()) == 8
+
+
 def test_late_messages_raise_and_withdraw_alerts(spark, tmp_path):
     job = topics.NegativeAlerts(spark, f"{tmp_path}/job")
 

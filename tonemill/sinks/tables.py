@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonemill import files
 from tonemill.operators.groups import latest_per_key
-from tonemill.operators.small_tables import from_records
+from tonemill.operators.small_tables import from_records, rows_if_at_most
 
 # This many folders of equal reach are rewritten as one, so n batches leave O(log n) folders to
 # read and each row is rewritten O(log n) times.
@@ -27,6 +28,7 @@ FOLDERS_PER_COMPACTION = 8
 # How long a rewritten folder stays for readers that are still using it.
 READER_GRACE_SECONDS = 15 * 60
 
+_MAX_LISTED_VALUES = 1_000
 _BATCHES = "batches"
 _FOLDER_NAME = re.compile(rf"{_BATCHES}=(\d+)-(\d+)-[0-9a-f]+")
 
@@ -55,6 +57,30 @@ class BatchTable:
         """The table as of its last complete batch."""
         return self._rows(self._folders())
 
+    def read_near(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """At least the stored rows that agree with one of ``rows`` in the columns.
+
+        For a column that the table is divided by, the other parts are not read at all.
+        """
+        values = rows.select(*columns).distinct()
+        listed = rows_if_at_most(values, _MAX_LISTED_VALUES)
+        near = self.read()
+        for name in columns:
+            if listed is None:
+                near = near.where(F.col(name).between(*values.agg(F.min(name), F.max(name)).first()))
+            else:
+                near = near.where(F.col(name).isin({row[name] for row in listed}))
+        return near
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that compaction has rewritten, and that can go once no reader is using them.
+
+        A writer removes only those that it has made itself, so earlier runs leave some behind.
+        """
+        current = self._folders()
+        covered = (f for f in self._listed() if current and f.last <= current[-1].last)
+        return [f.path for f in covered if f not in current and files.is_committed(self.spark, f.path)]
+
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store a batch, by default under the next number. A number seen before changes nothing."""
         folders = self._folders()
@@ -69,15 +95,17 @@ class BatchTable:
 
     def _folders(self) -> list[_Folder]:
         """The committed folders that together hold every batch once, oldest first."""
-        names = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
-        found = [_Folder(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names if n]
         current: list[_Folder] = []
-        for folder in sorted(found, key=lambda folder: (folder.first, -folder.last)):
+        for folder in sorted(self._listed(), key=lambda folder: (folder.first, -folder.last)):
             covered = current and folder.first <= current[-1].last
             if not covered and files.is_committed(self.spark, folder.path):
                 current.append(folder)
         return current
 
+    def _listed(self) -> list[_Folder]:
+        names = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
+        return [_Folder(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names if n]
+
     def _rows(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
             return from_records(self.spark, [], self.schema)

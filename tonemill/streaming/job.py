@@ -113,9 +113,14 @@ class StreamJob:
 
 
 def added_to_totals(table: KeyedTable, increments: DataFrame) -> DataFrame:
-    """The new totals of the keys in ``increments``: what the table holds plus the increment."""
+    """The new totals of the keys in ``increments``: what the table holds plus the increment.
+
+    Of a divided table, only the parts that the increments touch are read. Finding them computes
+    the increments a second time, so they should come from cached rows.
+    """
     counts = [name for name in increments.columns if name not in table.key]
-    before = table.read().select(*table.key, F.struct(*counts).alias("before"))
+    near = table.read_near(increments, *table.partition_by) if table.partition_by else table.read()
+    before = near.select(*table.key, F.struct(*counts).alias("before"))
     return increments.join(before, table.key, "left").select(
         *table.key,
         *((F.col(name) + F.coalesce(f"before.{name}", F.lit(0))).alias(name) for name in counts),

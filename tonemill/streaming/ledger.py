@@ -8,15 +8,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonemill.functions.times import period_start
-from tonemill.operators.small_tables import rows_if_at_most
+from tonemill.functions.times import period_start, utc_day
 from tonemill.sinks.tables import KeyedTable
 from tonemill.workspace import cached
 
 PERIOD_SECONDS = 15 * 60
 
-_CELL = ["period", "topic", "partition_no", "sentiment", "block"]
-_MAX_LISTED_PERIODS = 100
+_TIME = ["day", "period"]
+_CELL = [*_TIME, "topic", "partition_no", "sentiment", "block"]
 
 
 class OffsetLedger:
@@ -24,16 +23,18 @@ class OffsetLedger:
 
     Offsets are nearly consecutive, so blocks of 64 of them share a row. That is far less to shuffle
     and to keep than one row of streaming state per message. Copies of a message have the same time
-    and sentiment, so a batch only needs to read the rows of its own quarter hours.
+    and sentiment, so a batch reads only the files of its own days, and of those the rows of its own
+    quarter hours.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(
             spark,
             path,
-            """period bigint, topic string, partition_no bigint, sentiment string, block bigint,
-               seen bigint""",
+            """day date, period bigint, topic string, partition_no bigint, sentiment string,
+               block bigint, seen bigint""",
             key=_CELL,
+            partition_by=["day"],
         )
 
     @contextmanager
@@ -46,12 +47,13 @@ class OffsetLedger:
         period = F.unix_seconds(period_start(F.col("sent_at"), PERIOD_SECONDS))
         cells = (
             messages.withColumns({"period": period, "block": F.shiftright("offset_no", 6)})
+            .withColumn("day", utc_day(F.col("sent_at")))
             .groupBy(*_CELL)
             .agg(F.bit_or(F.expr("shiftleft(1L, int(offset_no & 63))")).alias("arrived"))
         )
         with (
             cached(cells),
-            cached(cells.join(self._seen_in_periods_of(cells), _CELL, "left")) as matched,
+            cached(cells.join(self.table.read_near(cells, *_TIME), _CELL, "left")) as matched,
         ):
             arrived, seen = F.col("arrived"), F.coalesce("seen", F.lit(0))
             yield matched.select(
@@ -61,11 +63,3 @@ class OffsetLedger:
                 F.bit_count(arrived.bitwiseAND(F.bitwise_not(seen))).alias("messages"),
             )
             self.table.write(matched.withColumn("seen", arrived.bitwiseOR(seen)), batch_id)
-
-    def _seen_in_periods_of(self, cells: DataFrame) -> DataFrame:
-        periods = cells.select("period").distinct()
-        listed = rows_if_at_most(periods, _MAX_LISTED_PERIODS)
-        if listed is None:
-            first, last = periods.agg(F.min("period"), F.max("period")).first()
-            return self.table.read().where(F.col("period").between(first, last))
-        return self.table.read().where(F.col("period").isin([row.period for row in listed]))

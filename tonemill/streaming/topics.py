@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE, SENTIMENTS
-from tonemill.functions.times import utc_day
+from tonemill.functions.times import HOUR, period_start, utc_day
 from tonemill.operators.groups import share_among_few
 from tonemill.operators.topics import MESSAGE_ID
 from tonemill.sinks.tables import KeyedTable
@@ -70,9 +70,7 @@ class SentimentCounts(StreamJob):
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        value = F.col("msg_value")
-        sentiment = F.when(value.isin(*SENTIMENTS), value).otherwise(INVALID)
-        return source.select(*MESSAGE_ID, "sent_at", sentiment.alias("sentiment"))
+        return _with_sentiment(source)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with self.ledger.count_new(batch, batch_id) as new:
@@ -103,8 +101,9 @@ class NegativeAlerts(StreamJob):
             spark,
             f"{folder}/windows",
             """topic string, window_start timestamp, messages bigint, negatives bigint,
-               negative_share double, alert boolean""",
-            key=["window_start", "topic"],
+               negative_share double, alert boolean, day date""",
+            key=["day", "window_start", "topic"],
+            partition_by=["day"],
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -120,12 +119,13 @@ class NegativeAlerts(StreamJob):
             increments = new.groupBy("topic", hour["start"].alias("window_start")).agg(
                 F.sum("messages").alias("messages"), F.sum(negatives).alias("negatives")
             )
-            totals = added_to_totals(self.table, increments)
+            dated = increments.withColumn("day", utc_day(F.col("window_start")))
+            totals = added_to_totals(self.table, dated)
             windows = totals.withColumns({"negative_share": share, "alert": alert})
             self.table.write(windows, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().where("alert").drop("alert")
+        return self.table.read().where("alert").drop("alert", "day")
 
 
 class LatestLabels(StreamJob):
@@ -150,20 +150,34 @@ class LatestLabels(StreamJob):
 
 
 class HourlyMessages(StreamJob):
-    """Keeps the number of messages per hour and sentiment, from a source that gives each once."""
+    """Keeps the number of messages per hour and sentiment, a message read twice counting once."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.ledger = OffsetLedger(spark, f"{folder}/ledger")
         self.table = KeyedTable(
             spark,
             f"{folder}/hours",
-            "hour_start timestamp, sentiment string, messages bigint",
-            key=["hour_start", "sentiment"],
+            "hour_start timestamp, sentiment string, messages bigint, day date",
+            key=["day", "hour_start", "sentiment"],
+            partition_by=["day"],
         )
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return (
-            source.groupBy(F.window("sent_at", "1 hour"), F.col("msg_value").alias("sentiment"))
-            .agg(F.count("*").alias("messages"))
-            .withColumn("hour_start", F.col("window.start"))
-        )
+        return _with_sentiment(source)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        day, hour = utc_day(F.col("period")), period_start(F.col("period"), HOUR)
+        with self.ledger.count_new(batch, batch_id) as new:
+            hours = new.groupBy(day.alias("day"), hour.alias("hour_start"), "sentiment")
+            increments = hours.agg(F.sum("messages").alias("messages"))
+            self.table.write(added_to_totals(self.table, increments), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("day")
+
+
+def _with_sentiment(messages: DataFrame) -> DataFrame:
+    value = F.col("msg_value")
+    sentiment = F.when(value.isin(*SENTIMENTS), value).otherwise(INVALID)
+    return messages.select(*MESSAGE_ID, "sent_at", sentiment.alias("sentiment"))
