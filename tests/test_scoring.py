@@ -14,7 +14,7 @@ from tests.support import evaluate, frame, in_order, tuples
 from tonemill.functions import sentiment
 from tonemill.operators import joins
 from tonemill.operators.lexicon import InlineLexicon, JoinedLexicon, load_lexicon, word_polarities
-from tonemill.operators.scorers import ExpressionScorer, PythonScorer, negation_aware
+from tonemill.operators.scorers import ExpressionScorer, NegationAware, PythonScorer
 from tonemill.operators.scoring import score_texts, with_sentences
 from tonemill.sources.tables import SCHEMAS
 
@@ -129,7 +129,8 @@ def test_a_python_model_is_loaded_once_per_task(spark, configure):
     assert loads.value == 2
 
 
-def test_a_negation_reverses_the_next_two_words_of_its_sentence_once(spark):
+@pytest.mark.parametrize("limit", [100, 3], ids=["inline", "joined"])
+def test_a_negation_reverses_the_next_two_words_of_its_sentence_once(spark, limit):
     classes = {
         "not great": [0],
         "NEVER very great": [0],
@@ -138,7 +139,8 @@ def test_a_negation_reverses_the_next_two_words_of_its_sentence_once(spark):
         "not. great": [2, 4],
         "great not": [4],
     }
-    scored = scored_by(spark, negation_aware(InlineLexicon(WEIGHTS)), list(classes))
+    lexicon = load_lexicon(frame(spark, SCHEMAS["lexicon"], *WEIGHTS.items()), limit)
+    scored = scored_by(spark, NegationAware(lexicon), list(classes))
     assert {text: found for text, found, *_ in scored} == classes
 
 

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tonemill.workspace import checkpointed, fresh_folder, stored
 
+# A micro-batch has at most a gigabyte per core, so a lot comes to a few megabytes at most.
+LOTS_PER_CORE = 256
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the ``order`` columns.
@@ -26,6 +32,23 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return latest.select(*rows.columns)
 
 
+def lot_of_row(stream: DataFrame) -> Column:
+    """A number that deals a micro-batch's rows into small lots, the same for equal rows."""
+    lots = stream.sparkSession.sparkContext.defaultParallelism * LOTS_PER_CORE
+    return F.pmod(F.xxhash64(F.struct(*stream.columns).cast("string")), lots)
+
+
+def map_lots(
+    stream: DataFrame, lot: str, work: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Apply ``work`` to each lot of each micro-batch, to regroup what a join made of its rows.
+
+    An aggregation would keep state for good. This keeps none, and so leaves the checkpoint alone.
+    """
+    result = to_arrow_schema(schema.toNullable())
+    return stream.groupBy(lot).applyInArrow(lambda rows: work(rows).cast(result), schema.toNullable())
+
+
 def joined_in_order(text: Column, order: str, separator: str = "") -> Column:
     """Aggregate: the texts of a group of bounded size, joined in the order of another column."""
     in_order = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ from tonemill.functions.sentiment import (
     class_from_weight,
 )
 from tonemill.functions.text import distinct_words, words
+from tonemill.operators.groups import lot_of_row, map_lots
 from tonemill.operators.joins import fits_broadcast, join_dimension
-from tonemill.operators.small_tables import collect_at_most, rows_if_at_most
+from tonemill.operators.small_tables import from_records, rows_if_at_most
 from tonemill.workspace import fresh_folder, stored
 
 MAX_INLINE_TOKENS = 100_000
@@ -29,9 +32,19 @@ class Lexicon(ABC):
     """A sentence scorer that moves the neutral class by the weight of every word."""
 
     @abstractmethod
+    def weigh(self, worded: DataFrame) -> DataFrame:
+        """Add ``word_weights``, nested like the column ``word_lists``; null for unknown words."""
+
     def tally(self, texts: DataFrame) -> DataFrame:
         """Add ``tallies``: per element of ``sentences``, its lexicon_hits and weight_sum."""
 
+        def tally_known(known: Column) -> Column:
+            return F.struct(F.size(known).alias("lexicon_hits"), array_sum(known).alias("weight_sum"))
+
+        known = F.transform("word_weights", lambda weights: F.array_compact(weights))
+        tallies = F.transform(known, tally_known).alias("tallies")
+        return self.weigh(with_word_lists(texts)).select(*texts.columns, tallies)
+
     def classify(self, texts: DataFrame) -> DataFrame:
         """Add ``sentence_classes``."""
         classes = F.transform("tallies.weight_sum", class_from_weight)
@@ -39,7 +52,7 @@ class Lexicon(ABC):
 
 
 class InlineLexicon(Lexicon):
-    """A lexicon held in the plan as hash sets. It needs no shuffle and works on streams.
+    """A lexicon held in the plan as hash sets. It needs no shuffle.
 
     Tokens that are not lower-case ASCII words can never match and are left out.
     """
@@ -57,65 +70,82 @@ class InlineLexicon(Lexicon):
             for weight, tokens in sorted(tokens_by_weight.items(), key=lambda item: -len(item[1]))
         )
         known = _word_among(self.weights)
-        self._is_known = F.expr(f"word -> {known}")
-        self._weight = F.expr(f"word -> CASE WHEN NOT {known} THEN 0L {branches} END")
-
-    def word_weights(self, word_list: Column) -> Column:
-        """The weight of each word of an array, 0 for unknown ones."""
-        return F.call_function("transform", word_list, self._weight)
+        self._weight_or_null, self._weight_or_zero = (
+            F.expr(f"word -> CASE WHEN NOT {known} THEN {unknown} {branches} END")
+            for unknown in ("bigint(NULL)", "0L")
+        )
 
-    def tally(self, texts: DataFrame) -> DataFrame:
-        def tally_words(word_list: Column) -> Column:
-            return F.struct(
-                F.size(F.call_function("filter", word_list, self._is_known)).alias("lexicon_hits"),
-                array_sum(self.word_weights(word_list)).alias("weight_sum"),
-            )
+    def weigh(self, worded: DataFrame) -> DataFrame:
+        def weights(word_list: Column) -> Column:
+            return F.call_function("transform", word_list, self._weight_or_null)
 
-        word_lists = F.transform("sentences", words)
-        return texts.withColumn("tallies", F.transform(word_lists, tally_words))
+        return worded.withColumn("word_weights", F.transform("word_lists", weights))
 
     def classify(self, texts: DataFrame) -> DataFrame:
         def sentence_class(sentence: Column) -> Column:
-            return class_from_weight(array_sum(self.word_weights(words(sentence))))
+            weights = F.call_function("transform", words(sentence), self._weight_or_zero)
+            return class_from_weight(array_sum(weights))
 
         return texts.withColumn("sentence_classes", F.transform("sentences", sentence_class))
 
 
 class JoinedLexicon(Lexicon):
-    """A lexicon table of any size, applied to batches by a join on the words."""
+    """A lexicon table of any size, applied to batches and streams by a join on the words."""
 
     def __init__(self, table: DataFrame):
-        self.table = table.select("token", "weight")
+        self.table = table.select("token", F.col("weight").cast("bigint")).where("token != ''")
         self._is_small = fits_broadcast(self.table)
 
-    def tally(self, texts: DataFrame) -> DataFrame:
-        if texts.isStreaming:
-            raise ValueError("a joined lexicon regroups rows; apply it to a stream batch by batch")
+    def weigh(self, worded: DataFrame) -> DataFrame:
+        return self._weigh_stream(worded) if worded.isStreaming else self._weigh_batch(worded)
+
+    def _weigh_batch(self, worded: DataFrame) -> DataFrame:
         # The ids are stored, so that both readers and every retry see the same ones.
         texts = stored(
-            texts.withColumn("_text_id", F.monotonically_increasing_id()),
-            fresh_folder(texts.sparkSession, "texts"),
-        )
-        sentences = texts.select("_text_id", F.posexplode("sentences").alias("place", "sentence"))
-        tokens = sentences.select(
-            "_text_id", "place", F.explode(words(F.col("sentence"))).alias("token")
-        )
-        hits = join_dimension(tokens, self.table, "token", self._is_small).drop("token")
-        tallies = (
-            hits.unionByName(sentences.drop("sentence"), allowMissingColumns=True)
-            .groupBy("_text_id", "place")
-            .agg(
-                F.count("weight").cast("int").alias("lexicon_hits"),
-                F.coalesce(F.sum("weight"), F.lit(0)).alias("weight_sum"),
-            )
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("place", "lexicon_hits", "weight_sum")))
-        per_text = tallies.groupBy("_text_id").agg(in_order.alias("tallies"))
-        return (
-            texts.join(per_text, "_text_id", "left")
-            .withColumn("tallies", F.coalesce("tallies", F.array()))
-            .drop("_text_id")
+            worded.withColumn("_owner", F.monotonically_increasing_id()),
+            fresh_folder(worded.sparkSession, "texts"),
         )
+        entries = F.map_from_entries(F.collect_list(F.struct("token", "weight")))
+        tokens = texts.select("_owner", F.explode(_different_words("word_lists")).alias("token"))
+        hits = join_dimension(tokens, self.table, "token", self._is_small)
+        known = hits.groupBy("_owner").agg(entries.alias("_known"))
+
+        def weights(word_list: Column) -> Column:
+            return F.transform(word_list, lambda word: F.col("_known")[word])
+
+        weighed = F.transform("word_lists", weights).alias("word_weights")
+        return texts.join(known, "_owner", "left").select(*worded.columns, weighed)
+
+    def _weigh_stream(self, worded: DataFrame) -> DataFrame:
+        """Each lot of a micro-batch meets just the entries for its own words; no state is kept.
+
+        A row rides through the join on the empty token. A second branch for the rows would count
+        as a second source, and a checkpoint made with an inline lexicon could not be resumed.
+        """
+
+        def weigh_lot(lot: pa.Table) -> pa.Table:
+            texts = lot.filter(lot["row"].is_valid()).select(["row"])
+            word_lists = texts["row"].combine_chunks().field("word_lists")
+            sentences = word_lists.values
+            places = pc.index_in(sentences.values, lot["token"].combine_chunks())
+            weights = lot["weight"].combine_chunks().take(places)
+            for level in (sentences, word_lists):
+                weights = pa.ListArray.from_arrays(level.offsets, weights)
+            return texts.append_column("word_weights", weights)
+
+        token = F.explode(F.array_append(_different_words("row.word_lists"), "")).alias("token")
+        texts = worded.select(lot_of_row(worded).alias("lot"), F.struct("*").alias("row"))
+        tokens = texts.select("lot", "row", token)
+        tokens = tokens.withColumn("row", F.when(F.col("token") == "", F.col("row")))
+        carrier = from_records(worded.sparkSession, [{"token": ""}], "token string, weight bigint")
+        hits = join_dimension(tokens, self.table.union(carrier), "token", self._is_small)
+        result = texts.select("row", F.lit(None).cast("array<array<bigint>>").alias("word_weights"))
+        return map_lots(hits, "lot", weigh_lot, result.schema).select("row.*", "word_weights")
+
+
+def with_word_lists(texts: DataFrame) -> DataFrame:
+    """Add ``word_lists``: the words of each element of ``sentences``."""
+    return texts.withColumn("word_lists", F.transform("sentences", words))
 
 
 def load_lexicon(table: DataFrame, max_inline_tokens: int = MAX_INLINE_TOKENS) -> Lexicon:
@@ -124,12 +154,6 @@ def load_lexicon(table: DataFrame, max_inline_tokens: int = MAX_INLINE_TOKENS) -
     return JoinedLexicon(table) if rows is None else InlineLexicon(dict(rows))
 
 
-def load_inline_lexicon(table: DataFrame) -> InlineLexicon:
-    """A small table as an inline lexicon, for scorers that look words up inside an expression."""
-    rows = collect_at_most(table.select("token", "weight"), MAX_INLINE_TOKENS, "lexicon tokens")
-    return InlineLexicon(dict(rows))
-
-
 def usable_ratings(rated: DataFrame) -> DataFrame:
     """The rows with a ``sentence`` whose ``rating`` is one of the five classes."""
     is_class = F.col("rating").between(LOWEST_CLASS, HIGHEST_CLASS)
@@ -152,6 +176,10 @@ def word_polarities(rated: DataFrame, min_sentences: int = 5) -> DataFrame:
     )
 
 
+def _different_words(word_lists: str) -> Column:
+    return F.array_distinct(F.flatten(word_lists))
+
+
 def _word_among(tokens: Iterable[str]) -> str:
     # SQL text reaches the JVM in one call, where Column.isin makes one call per token.
     listed = ", ".join(f"'{token}'" for token in tokens)

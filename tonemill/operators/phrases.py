@@ -7,18 +7,18 @@ text does not grow with the length of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonemill.functions.text import distinct_words
+from tonemill.operators.groups import lot_of_row, map_lots
 from tonemill.operators.joins import fits_broadcast, join_dimension
 from tonemill.workspace import checkpointed
 
 # No real word is empty, so this one can be added to every text for topics that take them all.
 _ANY_TEXT = ""
 
-MAX_PHRASES_PER_TOPIC = 100_000
-
 
 def match_phrases(texts: DataFrame, phrases: DataFrame, text: str = "text") -> DataFrame:
     """One row per row of ``texts`` and phrase that matches it, with the ``phrase_id`` added.
@@ -37,18 +37,45 @@ def route_to_topics(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     streams: of a topic's phrases that match a row, only the first gives output. The phrases are
     read once, so a stream has to be restarted to follow new ones.
     """
-    small = fits_broadcast(phrases)
-    if not small:
-        _refuse_overfull_topics(phrases)
-    topics = checkpointed(_phrases_by_topic(phrases))
-    index = topics.select("topic", F.posexplode("_phrases").alias("_place", "_phrase"))
-
+    index = _phrases_of_topics(phrases)
     text_words = distinct_words(F.coalesce("text", F.lit("")))
     worded = texts.withColumn("_words", F.array_append(text_words, _ANY_TEXT))
-    matches = join_dimension(_matches(worded, index, small), topics, "topic", small)
+    if fits_broadcast(phrases):
+        firsts = _first_matches_in_row(worded, index)
+    else:
+        phrase = F.array_join("_phrase", " ").alias("_phrase")
+        matches = _matches(worded, checkpointed(index), small=False)
+        firsts = _first_matches_regrouped(matches.select("topic", *texts.columns, phrase))
+    return firsts.select("topic", *texts.columns)
+
+
+def _first_matches_in_row(worded: DataFrame, index: DataFrame) -> DataFrame:
+    """For a table that fits a broadcast: each match tries its topic's earlier phrases itself."""
+    listed = F.sort_array(F.collect_list("_phrase")).alias("_phrases")
+    topics = checkpointed(index.groupBy("topic").agg(listed))
+    placed = topics.select("topic", F.posexplode("_phrases").alias("_place", "_phrase"))
+    matches = join_dimension(_matches(worded, placed, small=True), topics, "topic", small=True)
     earlier = F.slice("_phrases", 1, F.col("_place"))
-    is_first = (F.col("_place") == 0) | ~F.exists(earlier, _is_in_text)
-    return matches.where(is_first).select("topic", *texts.columns)
+    return matches.where((F.col("_place") == 0) | ~F.exists(earlier, _is_in_text))
+
+
+def _first_matches_regrouped(matches: DataFrame) -> DataFrame:
+    """For a table of any size: the matches of a row and topic meet, and the least phrase stays.
+
+    Equal rows have equal matches, so each of them keeps one.
+    """
+    routed = matches.drop("_phrase")
+    if not matches.isStreaming:
+        least = F.min("_phrase").over(Window.partitionBy(*routed.columns))
+        return matches.withColumn("_least", least).where(F.col("_phrase") == F.col("_least"))
+
+    def keep_least(lot: pa.Table) -> pa.Table:
+        keys = lot.select(["topic", "text", "_phrase"]).to_pandas().sort_values("_phrase")
+        least = keys.groupby(["topic", "text"], dropna=False)["_phrase"].transform("first")
+        return lot.take(keys.index[keys["_phrase"] == least].to_numpy())
+
+    lots = matches.withColumn("_lot", lot_of_row(routed))
+    return map_lots(lots, "_lot", keep_least, lots.schema)
 
 
 def _with_words(phrases: DataFrame) -> DataFrame:
@@ -57,16 +84,12 @@ def _with_words(phrases: DataFrame) -> DataFrame:
     return phrases.withColumn("_phrase", F.when(F.size(word_list) > 0, word_list))
 
 
-def _phrases_by_topic(phrases: DataFrame) -> DataFrame:
-    listed = F.sort_array(F.collect_set("_phrase"))
-    listed_or_any = F.when(F.size(listed) > 0, listed).otherwise(F.lit([[_ANY_TEXT]]))
-    return _with_words(phrases).groupBy("topic").agg(listed_or_any.alias("_phrases"))
-
-
-def _refuse_overfull_topics(phrases: DataFrame) -> None:
-    overfull = phrases.groupBy("topic").count().where(F.col("count") > MAX_PHRASES_PER_TOPIC)
-    if row := overfull.first():
-        raise ValueError(f"topic {row.topic!r} follows over {MAX_PHRASES_PER_TOPIC:,} phrases")
+def _phrases_of_topics(phrases: DataFrame) -> DataFrame:
+    """Each topic's different phrases, or else the one that every text matches."""
+    listed = _with_words(phrases).select("topic", "_phrase")
+    bare = listed.groupBy("topic").agg(F.count("_phrase").alias("usable")).where("usable = 0")
+    usable = listed.where(F.col("_phrase").isNotNull()).distinct()
+    return usable.unionByName(bare.select("topic", F.lit([_ANY_TEXT]).alias("_phrase")))
 
 
 def _matches(worded: DataFrame, index: DataFrame, small: bool) -> DataFrame:

@@ -10,10 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.functions.reuse import let, pinned
+from tonemill.functions.reuse import pinned
 from tonemill.functions.sentiment import HIGHEST_CLASS, LOWEST_CLASS, array_sum, class_from_weight
-from tonemill.functions.text import words
-from tonemill.operators.lexicon import InlineLexicon
+from tonemill.operators.lexicon import Lexicon, with_word_lists
 
 NEGATIONS = ("not", "never")
 NEGATION_REACH = 2
@@ -87,13 +86,22 @@ def is_negated(word_list: Column, index: Column) -> Column:
     return negated
 
 
-def negation_aware(lexicon: InlineLexicon) -> ExpressionScorer:
+@dataclass(frozen=True)
+class NegationAware:
     """Lexicon scoring in which a word shortly after 'not' or 'never' weighs the opposite."""
 
-    def weight_sum(word_list: Column) -> Column:
-        def signed(weight: Column, index: Column) -> Column:
-            return F.when((weight != 0) & is_negated(word_list, index), -weight).otherwise(weight)
+    lexicon: Lexicon
+
+    def classify(self, texts: DataFrame) -> DataFrame:
+        """Add ``sentence_classes``."""
+
+        def sentence_class(word_list: Column, weights: Column) -> Column:
+            def signed(weight: Column, index: Column) -> Column:
+                unknown = F.when(weight.isNull(), 0)
+                return unknown.when(is_negated(word_list, index), -weight).otherwise(weight)
 
-        return array_sum(F.transform(lexicon.word_weights(word_list), signed))
+            return class_from_weight(array_sum(F.transform(weights, signed)))
 
-    return ExpressionScorer(lambda sentence: class_from_weight(let(words(sentence), weight_sum)))
+        classes = F.zip_with("word_lists", "word_weights", sentence_class)
+        weighed = self.lexicon.weigh(with_word_lists(texts))
+        return weighed.withColumn("sentence_classes", classes).drop("word_lists", "word_weights")

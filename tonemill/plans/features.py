@@ -52,9 +52,11 @@ def split_and_folds(spark: SparkSession, tables: str, split: Split = DEFAULT_SPL
     return rows.select("row_id", LABEL, side.alias("side"), "fold")
 
 
-def labelled_feature_table(spark: SparkSession, tables: str) -> DataFrame:
+def labelled_feature_table(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """Sparse features and label indexes stored for any classifier, with the label names beside."""
-    folder = fresh_folder(spark, "feature-table")
+    folder = folder or fresh_folder(spark, "feature-table")
     rows = inputs.labelled_tweets(spark, tables)
     labels = by_frequency(dict(collect_at_most(rows.groupBy(LABEL).count(), len(LABELS), "labels")))
     names = [{"label": float(index), LABEL: label} for index, label in enumerate(labels)]

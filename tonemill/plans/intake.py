@@ -20,15 +20,18 @@ from tonemill.workspace import checkpointed, fresh_folder
 LATE_LIMITS = (10, 60, 600, HOUR, 6 * HOUR, DAY, 3 * DAY)
 
 
-def stream_read_feed(spark: SparkSession, tables: str) -> DataFrame:
+def stream_read_feed(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The raw feed streamed into a table of typed tweets, with broken lines set aside."""
-    job = TypedFeed(spark, fresh_folder(spark, "typed-feed"))
+    job = TypedFeed(spark, folder or fresh_folder(spark, "typed-feed"))
     return job.catch_up(stream_table(spark, tables, "feed_lines", spread=True))
 
 
-def stream_scored_store_upsert(spark: SparkSession, tables: str) -> DataFrame:
+def stream_scored_store_upsert(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """The feed's English tweets, scored, each once, and without those that were deleted."""
-    job = ScoredStore(spark, fresh_folder(spark, "scored-store"), inputs.lexicon(spark, tables))
+    folder = folder or fresh_folder(spark, "scored-store")
+    job = ScoredStore(spark, folder, inputs.lexicon(spark, tables))
     return job.catch_up(stream_table(spark, tables, "feed_lines", spread=True))
 
 

@@ -26,23 +26,29 @@ from tonemill.workspace import fresh_folder
 _BATCH_FILES_PER_CORE = 8
 
 
-def stream_sentiment_to_topic(spark: SparkSession, tables: str) -> DataFrame:
+def stream_sentiment_to_topic(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """The messages published for the English tweets that mention the keyword: text and label."""
-    broker = _publish(spark, tables, inputs.tweet_stream(spark, tables))
+    folder = folder or fresh_folder(spark, "producer")
+    broker = _publish(spark, tables, inputs.tweet_stream(spark, tables), folder)
     return broker.read(spark).select("key", "value")
 
 
-def feed_to_dashboard(spark: SparkSession, tables: str) -> DataFrame:
+def feed_to_dashboard(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """The whole chain: a producer scores the raw feed, and a consumer counts messages per hour."""
     lines = stream_table(spark, tables, "feed_lines", spread=True)
-    broker = _publish(spark, tables, statuses(lines))
-    consumer = HourlyMessages(spark, fresh_folder(spark, "hourly-messages"))
+    folder = folder or fresh_folder(spark, "dashboard")
+    broker = _publish(spark, tables, statuses(lines), f"{folder}/producer")
+    consumer = HourlyMessages(spark, f"{folder}/consumer")
     return consumer.catch_up(as_topic_messages(broker.subscribe(spark, inputs.TOPIC)))
 
 
-def stream_multi_topic_routing(spark: SparkSession, tables: str) -> DataFrame:
+def stream_multi_topic_routing(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """The messages that one pass over the stream publishes to all topics with tracked phrases."""
-    folder = fresh_folder(spark, "routing")
+    folder = folder or fresh_folder(spark, "routing")
     broker = FolderBroker(f"{folder}/messages")
     publish_to_followers(
         inputs.tweet_stream(spark, tables),
@@ -70,26 +76,34 @@ def stream_sentiment_restart(spark: SparkSession, tables: str) -> DataFrame:
     return result.select("tweet_id", "received_at", "sentiment")
 
 
-def stream_hourly_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+def stream_hourly_sentiment(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """The keyword's sentiment per hour of posting; late tweets update the hour they belong to."""
-    job = HourlySentiment(spark, fresh_folder(spark, "hourly"), inputs.lexicon(spark, tables))
+    folder = folder or fresh_folder(spark, "hourly")
+    job = HourlySentiment(spark, folder, inputs.lexicon(spark, tables))
     return job.catch_up(inputs.tweet_stream(spark, tables))
 
 
-def stream_counts_once_per_tweet(spark: SparkSession, tables: str) -> DataFrame:
+def stream_counts_once_per_tweet(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """The keyword's tweets per day and sentiment, not inflated by redeliveries."""
-    job = DailyTweetCounts(spark, fresh_folder(spark, "daily"), inputs.lexicon(spark, tables))
+    folder = folder or fresh_folder(spark, "daily")
+    job = DailyTweetCounts(spark, folder, inputs.lexicon(spark, tables))
     return job.catch_up(inputs.tweet_stream(spark, tables))
 
 
-def stream_author_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+def stream_author_sentiment(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """Each author's running sentiment and the label of their newest English tweet."""
-    job = AuthorSentiment(spark, fresh_folder(spark, "authors"), inputs.lexicon(spark, tables))
+    folder = folder or fresh_folder(spark, "authors")
+    job = AuthorSentiment(spark, folder, inputs.lexicon(spark, tables))
     return job.catch_up(inputs.tweet_stream(spark, tables))
 
 
-def _publish(spark: SparkSession, tables: str, tweets: DataFrame) -> FolderBroker:
-    folder = fresh_folder(spark, "producer")
+def _publish(spark: SparkSession, tables: str, tweets: DataFrame, folder: str) -> FolderBroker:
     broker = FolderBroker(f"{folder}/messages")
     scorer = inputs.lexicon(spark, tables)
     publish_sentiment(

@@ -38,10 +38,10 @@ def best_model_per_run(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.best_models(weighted_metrics(spark, tables), RUN, LOGISTIC_REGRESSION.name)
 
 
-def metrics_report_text(spark: SparkSession, tables: str) -> DataFrame:
+def metrics_report_text(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Write a text report for each run with both a forest and a regression; return the lines."""
     lines = checkpointed(report_lines(weighted_metrics(spark, tables), per=RUN))
-    write_reports(lines, fresh_folder(spark, "reports"), per=RUN)
+    write_reports(lines, folder or fresh_folder(spark, "reports"), per=RUN)
     return lines
 
 
@@ -65,9 +65,11 @@ def confidence_calibration(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.calibration(_scored(spark, tables), RUN_AND_MODEL)
 
 
-def stream_running_metrics(spark: SparkSession, tables: str) -> DataFrame:
+def stream_running_metrics(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """Each model's metrics over all runs, kept up to date as scored rows stream in."""
-    job = RunningMetrics(spark, fresh_folder(spark, "running-metrics"))
+    job = RunningMetrics(spark, folder or fresh_folder(spark, "running-metrics"))
     return job.catch_up(stream_table(spark, tables, "scored_rows"))
 
 

@@ -13,8 +13,8 @@ from tonemill.functions.text import utf16_length
 from tonemill.operators.filters import followed, in_language
 from tonemill.operators.groups import grand_total, share_among_few
 from tonemill.operators.labels import LABEL
-from tonemill.operators.lexicon import InlineLexicon, load_inline_lexicon, word_polarities
-from tonemill.operators.scorers import negation_aware
+from tonemill.operators.lexicon import InlineLexicon, word_polarities
+from tonemill.operators.scorers import NegationAware
 from tonemill.operators.scoring import (
     SentenceScorer,
     one_row_per_sentence,
@@ -75,7 +75,7 @@ def custom_scorer_sentiment(
     spark: SparkSession, tables: str, scorer: SentenceScorer | None = None
 ) -> DataFrame:
     """English tweets labelled by any scorer, by default one for which 'not good' is negative."""
-    scorer = scorer or negation_aware(load_inline_lexicon(read_table(spark, tables, "lexicon")))
+    scorer = scorer or NegationAware(inputs.lexicon(spark, tables))
     scored = score_texts(inputs.english_tweets(spark, tables), scorer)
     return scored.select("tweet_id", "score", "sentiment")
 
@@ -131,9 +131,9 @@ def band_threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def derive_lexicon(spark: SparkSession, tables: str) -> DataFrame:
-    """Word polarities learned from rated sentences, also stored as a table usable as a lexicon."""
+def derive_lexicon(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Word polarities learned from rated sentences, also stored in ``folder`` as a lexicon."""
     rated = read_table(spark, tables, "rated_sentences", spread=True)
     polarities = checkpointed(word_polarities(rated))
-    polarities.select("token", "weight").write.parquet(fresh_folder(spark, "lexicon"))
+    polarities.select("token", "weight").write.parquet(folder or fresh_folder(spark, "lexicon"))
     return polarities

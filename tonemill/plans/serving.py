@@ -11,9 +11,9 @@ from tonemill.learning.models import logistic_regression
 from tonemill.learning.sentence_model import SentenceModel
 from tonemill.operators.filters import with_text
 from tonemill.operators.labels import LABEL, LABELS
-from tonemill.operators.lexicon import load_inline_lexicon, load_lexicon, word_polarities
+from tonemill.operators.lexicon import load_lexicon, word_polarities
 from tonemill.operators.metrics import confusion, summary_metrics
-from tonemill.operators.scorers import negation_aware
+from tonemill.operators.scorers import NegationAware
 from tonemill.operators.scoring import classes_by_scorer
 from tonemill.operators.splits import DEFAULT_SPLIT
 from tonemill.operators.topics import MESSAGE_ID, valid_messages
@@ -26,9 +26,11 @@ from tonemill.streaming.tweets import ScoredTweets
 from tonemill.workspace import fresh_folder, stored
 
 
-def saved_model_batch_scoring(spark: SparkSession, tables: str) -> DataFrame:
+def saved_model_batch_scoring(
+    spark: SparkSession, tables: str, folder: str | None = None
+) -> DataFrame:
     """The English history labelled by the airline classifier as loaded from storage, and stored."""
-    folder = fresh_folder(spark, "batch-scoring")
+    folder = folder or fresh_folder(spark, "batch-scoring")
     _airline_classifier(spark, tables).save(f"{folder}/model")
     classifier = TextClassifier.load(f"{folder}/model")
     predictions = classifier.predict(with_text(inputs.english_tweets(spark, tables))).select(
@@ -74,11 +76,11 @@ def classifier_vs_scorer(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def train_sentence_model(spark: SparkSession, tables: str) -> DataFrame:
+def train_sentence_model(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Learn and save a sentence scorer, and show its class beside each sentence's rating."""
     rated = DEFAULT_SPLIT.apply(inputs.rated_sentences(spark, tables), ["sentence_id"])
     model = SentenceModel.fit(rated.where(~F.col("held_out")))
-    model.save(fresh_folder(spark, "sentence-model"))
+    model.save(folder or fresh_folder(spark, "sentence-model"))
     return model.predict(rated).select("sentence_id", "rating", "held_out", "predicted_class")
 
 
@@ -86,10 +88,10 @@ def sentence_scorer_comparison(spark: SparkSession, tables: str) -> DataFrame:
     """Which sentence scorer to run: each one's metrics on held-out rated sentences."""
     rated = DEFAULT_SPLIT.apply(inputs.rated_sentences(spark, tables), ["sentence_id"])
     training, test = rated.where(~F.col("held_out")), rated.where("held_out")
-    lexicon = load_inline_lexicon(read_table(spark, tables, "lexicon"))
+    lexicon = inputs.lexicon(spark, tables)
     scorers = {
         "lexicon": lexicon,
-        "lexicon_with_negation": negation_aware(lexicon),
+        "lexicon_with_negation": NegationAware(lexicon),
         "derived_lexicon": load_lexicon(word_polarities(training).where(F.col("weight") != 0)),
         "learned_model": SentenceModel.fit(training),
     }

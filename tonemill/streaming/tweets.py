@@ -71,9 +71,8 @@ class _TotalsOverTime(StreamJob):
     def _scored(self, source: DataFrame) -> DataFrame:
         tweets = followed(source, self.keywords)
         tweets = tweets.select("tweet_id", "created_at", "received_at", "text")
-        if self.late_limit:
-            tweets = tweets.withWatermark("created_at", self.late_limit)
-        return score_texts(tweets, self.scorer)
+        scored = score_texts(tweets, self.scorer)
+        return scored.withWatermark("created_at", self.late_limit) if self.late_limit else scored
 
 
 class HourlySentiment(_TotalsOverTime):
@@ -147,8 +146,9 @@ class AuthorSentiment(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         recency = F.struct("created_at", "tweet_id", "received_at")
+        needed = source.select("tweet_id", "author_id", "created_at", "received_at", "lang", "text")
         return (
-            score_texts(in_language(source), self.scorer)
+            score_texts(in_language(needed), self.scorer)
             .groupBy("author_id")
             .agg(
                 F.count("*").alias("row_count"),
