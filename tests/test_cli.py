@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
+import subprocess
+import sys
 from datetime import date
 
 import pytest
@@ -14,6 +17,12 @@ from tonemill.plans.catalog import JOBS
 from tonemill.sinks.brokers import FolderBroker, KafkaBroker
 from tonemill.streaming.topics import SentimentCounts
 
+LABELLED = {
+    f"{text} {number}": label
+    for number in range(30)
+    for text, label in (("happy", "POSITIVE"), ("happy bad bad", "NEGATIVE"))
+}
+
 
 def publish(folder, *options: str) -> None:
     paths = ["--input", f"{folder}/input", "--checkpoint", f"{folder}/checkpoint"]
@@ -61,10 +70,28 @@ def test_the_raw_feed_is_routed_to_all_topics_that_follow_it(spark, tmp_path, aw
     assert tuples(topics) == [("all",), ("trouble",)]
 
 
-def test_messages_can_be_shown_instead_of_published(spark, tmp_path, awkward_tables):
-    receive(tmp_path, awkward.status(1))
+def test_the_console_shows_every_message_of_a_batch(spark, tmp_path, awkward_tables, capsys):
+    receive(tmp_path, *(awkward.status(number, text) for number, text in enumerate(LABELLED)))
     publish(tmp_path, "--format=feed", f"--lexicon={awkward_tables}/lexicon.parquet", "--console")
-    assert (tmp_path / "checkpoint" / "commits" / "0").exists()
+    expected = [f"joy\t{label}\t{text!r}" for text, label in LABELLED.items()]
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(expected)
+
+
+def test_the_executors_echo_every_message_that_they_publish(tmp_path, awkward_tables, pytestconfig):
+    receive(tmp_path, *(awkward.status(number, text) for number, text in enumerate(LABELLED)))
+    paths = [f"--{name}={tmp_path}/{name}" for name in ("input", "checkpoint", "folder")]
+    options = ["--once", "--echo", "--format=feed", f"--lexicon={awkward_tables}/lexicon.parquet"]
+    finished = subprocess.run(
+        [sys.executable, "-m", "tonemill", "publish", "joy", *options, *paths],
+        cwd=pytestconfig.rootpath,
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"},
+        capture_output=True,
+        text=True,
+        timeout=300,
+        check=True,
+    )
+    printed = finished.stdout + finished.stderr
+    assert all(printed.count(f"{label}\t{text!r}") == 1 for text, label in LABELLED.items())
 
 
 @pytest.mark.parametrize(
@@ -110,6 +137,15 @@ def test_a_jobs_result_is_stored_but_never_over_another(spark, tmp_path, awkward
     assert spark.read.parquet(f"{tmp_path}/out").count() == 9
 
 
+def test_a_job_is_given_its_folder_or_refuses_it(spark, tmp_path, small_tables, capsys):
+    options = ["--tables", small_tables, "--folder", f"{tmp_path}/lexicon"]
+    main(["run", "derive_lexicon", *options])
+    assert spark.read.parquet(f"{tmp_path}/lexicon").columns == ["token", "weight"]
+    with pytest.raises(SystemExit):
+        main(["run", "weighted_metrics", *options])
+    assert "takes no folder" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -14,6 +14,7 @@ from tonemill.learning.classifier import TextClassifier, train
 from tonemill.learning.evaluation import tune_and_report
 from tonemill.learning.models import ALL_KINDS
 from tonemill.learning.sentence_model import SentenceModel
+from tonemill.learning.tuning import NO_LIMITS, Limits
 from tonemill.operators.filters import DEFAULT_KEYWORDS
 from tonemill.operators.history import backfill
 from tonemill.operators.labels import LABEL
@@ -119,7 +120,9 @@ def follow(options: argparse.Namespace) -> None:
 def report(options: argparse.Namespace) -> None:
     """Tune a forest and a regression on labelled CSV files and write the metrics report."""
     split = Split(options.test_share, options.folds, options.seed)
-    tune_and_report(_session(), options.csv, options.report, split=split).show(truncate=False)
+    limits = Limits(options.concurrent_fits, options.max_training_rows)
+    results = tune_and_report(_session(), options.csv, options.report, split=split, limits=limits)
+    results.show(truncate=False)
 
 
 def learn(options: argparse.Namespace) -> None:
@@ -129,7 +132,8 @@ def learn(options: argparse.Namespace) -> None:
         model = SentenceModel.fit(inputs.rated_sentences(spark, tables))
     else:
         rows, estimator = inputs.labelled_tweets(spark, tables), KINDS[options.kind].build()
-        model = train(rows, LABEL, inputs.extractor(spark, tables), estimator)
+        extractor, bound = inputs.extractor(spark, tables), options.max_training_rows
+        model = train(rows, LABEL, extractor, estimator, max_training_rows=bound)
     model.save(options.model)
 
 
@@ -143,7 +147,12 @@ def rescore(options: argparse.Namespace) -> None:
 
 def run(options: argparse.Namespace) -> None:
     """Run a ready-made job, and store its result or show the first rows."""
-    result = JOBS[options.job](_session(), options.tables)
+    job, limits = JOBS[options.job], Limits(options.concurrent_fits, options.max_training_rows)
+    given = {"folder": options.folder, "limits": None if limits == NO_LIMITS else limits}
+    settings = {name: value for name, value in given.items() if value}
+    if unknown := settings.keys() - inspect.signature(job).parameters.keys():
+        raise ValueError(f"{options.job} takes no {' or '.join(sorted(unknown))}")
+    result = job(_session(), options.tables, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -177,11 +186,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--test-share", type=float, default=DEFAULT_SPLIT.test_share)
     command.add_argument("--folds", type=int, default=DEFAULT_SPLIT.folds)
     command.add_argument("--seed", type=int, default=DEFAULT_SPLIT.seed)
+    _add_limit_options(command)
 
     command = add_command("train", learn)
     command.add_argument("kind", choices=[*KINDS, SENTENCE_MODEL])
     command.add_argument("--tables", required=True, help="the folder of tables")
     command.add_argument("--model", required=True, help="the folder to create for the model")
+    command.add_argument("--max-training-rows", type=int, help="train a classifier on a sample")
 
     command = add_command("backfill", rescore)
     command.add_argument("--tables", required=True, help="the folder of tables")
@@ -193,6 +204,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=JOBS, metavar="JOB")
     command.add_argument("--tables", required=True, help="the folder of tables")
     command.add_argument("--output", help="the Parquet table to create")
+    command.add_argument("--folder", help="where the job keeps its own tables, model or report")
+    _add_limit_options(command)
 
     add_command("jobs", list_jobs)
     return parser
@@ -246,6 +259,11 @@ def _add_follow_options(command: argparse.ArgumentParser) -> None:
     _add_pace_options(command)
 
 
+def _add_limit_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--concurrent-fits", type=int, help="by default fewer as the rows grow")
+    command.add_argument("--max-training-rows", type=int, help="tune and train on a sample")
+
+
 def _add_broker_options(choice) -> None:
     choice.add_argument("--kafka", dest="broker", type=KafkaBroker, metavar="SERVERS")
     choice.add_argument("--folder", dest="broker", type=FolderBroker, metavar="PATH")

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tonemill import files
+from tonemill.sources.tables import stream_files
 
 MESSAGE_SCHEMA = "key string, value string, timestamp timestamp, tweet_id bigint, topic string"
 
+# A consumer that has fallen behind catches up in batches of at most this many messages per core.
+BATCH_MESSAGES_PER_CORE = 2_000_000
+
 
 class Broker(Protocol):
     """Takes a stream of messages."""
@@ -54,7 +58,7 @@ class FolderBroker:
 
     def subscribe(self, spark: SparkSession, *topics: str) -> DataFrame:
         """The topics' messages as a stream, from the first one on."""
-        published = self._messages(spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path))
+        published = self._messages(stream_files(spark, self.path, MESSAGE_SCHEMA))
         return published.where(F.col("topic").isin(*topics))
 
     @staticmethod
@@ -80,7 +84,11 @@ class KafkaBroker:
 
     def subscribe(self, spark: SparkSession, *topics: str) -> DataFrame:
         """The topics' messages as a stream, from the first one on."""
-        settings = self._settings(subscribe=",".join(topics), startingOffsets="earliest")
+        settings = self._settings(
+            subscribe=",".join(topics),
+            startingOffsets="earliest",
+            maxOffsetsPerTrigger=str(spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE),
+        )
         reader = spark.readStream.format("kafka").options(**settings).option("includeHeaders", True)
         return from_kafka_records(reader.load())
 
@@ -90,14 +98,17 @@ class KafkaBroker:
 
 @dataclass(frozen=True)
 class ConsoleBroker:
-    """Shows the head of each batch instead of publishing it, for trying a job on little input."""
-
-    rows: int = 20
+    """Prints every message as a line of topic, value and key instead of publishing it."""
 
     def writer(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer for the messages that keeps its progress in ``checkpoint``."""
-        writer = messages.writeStream.format("console")
-        return writer.options(numRows=self.rows, truncate=False, checkpointLocation=checkpoint)
+
+        def show(batch: DataFrame, _: int) -> None:
+            # Only one partition at a time is fetched, however large the batch.
+            for topic, value, key in batch.select("topic", "value", "key").toLocalIterator():
+                print(f"{topic}\t{value}\t{key!r}")
+
+        return messages.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
