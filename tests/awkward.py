@@ -162,7 +162,14 @@ def _topic_messages() -> list[dict]:
     ]
     retries = [row | {"offset_no": row["offset_no"] + 1000} for row in rows[:8]]
     alone = rows[9] | {"topic": "quiet", "msg_value": "NEUTRAL"}
-    return [*rows, *rows[::4], *retries, alone]
+    surge = [
+        {"topic": "news", "partition_no": 0, "offset_no": offset, "msg_value": values[offset % 7]}
+        | {"sent_at": at(1, 23) + timedelta(hours=hours), "msg_key": text}
+        for offset, (hours, text) in enumerate(
+            [(0, "calm")] * 8 + [(24, "The storm, STORM")] * 6 + [(24, ""), (25, "hail")] * 3
+        )
+    ]
+    return [*rows, *rows[::4], *retries, alone, *surge, *surge[::3]]
 
 
 def _scored_rows() -> list[dict]:

@@ -17,6 +17,7 @@ from tests.support import deliver, frame, tuples
 from tonemill.learning import models
 from tonemill.learning.classifier import TextClassifier, prepared_examples, train
 from tonemill.learning.evaluation import evaluate_by_group, tune_and_report
+from tonemill.learning.registry import ModelRegistry
 from tonemill.learning.sentence_model import SentenceModel
 from tonemill.learning.tuning import Limits, grid_search
 from tonemill.operators.features import term_extractor, term_hasher
@@ -95,6 +96,27 @@ def test_the_number_of_concurrent_fits_changes_no_score(rows):
     assert alone.trials == together.trials
 
 
+def test_only_a_complete_and_better_version_enters_service(spark, tmp_path, rows, monkeypatch):
+    def trained_on(condition: str) -> TextClassifier:
+        return train(rows.where(condition), "mood", term_extractor(), models.logistic_regression())
+
+    def die(*_):
+        raise ConnectionError("died while saving")
+
+    registry = ModelRegistry(spark, str(tmp_path))
+    poor, good = trained_on("mood != 'neutral'"), trained_on("true")
+    assert registry.propose(poor, rows, "mood")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(TextClassifier, "save", die)
+        registry.propose(good, rows, "mood")
+    assert registry.load(registry.version_in_service()).labels == poor.labels
+
+    assert [registry.propose(model, rows, "mood") for model in (good, good)] == [True, False]
+    _, promotion, tie = registry.decisions.read().orderBy("decision_no").collect()
+    assert promotion.incumbent_accuracy < promotion.candidate_accuracy == tie.candidate_accuracy
+    assert registry.version_in_service() == promotion.candidate == tie.incumbent
+
+
 def test_a_label_absent_from_training_has_probability_zero(spark, rows):
     two_labels = rows.where("mood != 'neutral'")
     model = train(two_labels, "mood", term_extractor(), models.logistic_regression())

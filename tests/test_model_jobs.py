@@ -118,6 +118,20 @@ def test_regression_predictions(spark, medium_tables, usable):
         assert row[f"p_{row['predicted']}"] == max(chances)
 
 
+def test_the_better_of_incumbent_and_candidate_is_served(spark, medium_tables):
+    rows = records(serving.retrain_and_promote(spark, medium_tables))
+    delivered = [
+        (file["file_id"], fields[7], fields[1])
+        for file in stored_records(medium_tables, "airline_csv_files")
+        for fields in by_hand.csv_records(file["csv_text"])[1:]
+        if len(fields) == 9 and fields[7] and fields[1] in LABELS
+    ]
+    assert sorted((row["file_id"], row["text"], row[LABEL]) for row in rows) == sorted(delivered)
+    gains = {role: held_out_gain(rows, LABEL, role) for role in ("incumbent_label", "candidate_label")}
+    assert min(gains.values()) > 0.08
+    assert all(row["served_label"] == row[max(gains, key=gains.get)] for row in rows)
+
+
 def test_the_objective_falls_with_every_iteration(spark, medium_tables):
     rows = tuples(training.logistic_loss_by_iteration(spark, medium_tables))
     assert [row[:2] for row in rows] == list(product((0.01, 0.1), range(11)))

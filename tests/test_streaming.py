@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import time
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.support import assert_same_rows, at, deliver, frame, run_sql, tuples, work_done
+from tonemill.cli import main
 from tonemill.operators.lexicon import InlineLexicon
 from tonemill.plans import intake_sql, live_sql, metrics_sql, topics_sql
 from tonemill.sinks.brokers import FolderBroker, as_topic_messages
@@ -19,6 +21,7 @@ from tonemill.sources.tables import SCHEMAS, read_table, stream_table
 from tonemill.streaming import feed, metrics, topics, tweets
 from tonemill.streaming.job import UNTIL_CAUGHT_UP
 from tonemill.streaming.publishing import publish_sentiment, publish_to_followers
+from tonemill.streaming.trends import TrendingWords
 
 PLAIN_JOBS = [
     (feed.TypedFeed, "feed_lines", intake_sql.STREAM_READ_FEED),
@@ -120,6 +123,43 @@ def test_messages_read_again_are_recognised_across_a_long_backlog(spark, tmp_pat
     assert tuples(totals) == [("t", "NEUTRAL", 300, 1.0)]
 
 
+def test_late_messages_raise_and_withdraw_the_next_days_trends(spark, tmp_path):
+    def trends_after(text: str, sent_at, offsets: range) -> list[tuple]:
+        message = {"topic": "t", "partition_no": 0, "sent_at": sent_at, "msg_key": text}
+        tables = deliver(tmp_path, "topic_messages", [message | {"offset_no": n} for n in offsets])
+        job = TrendingWords(spark, f"{tmp_path}/job", stop_words=["the"])
+        trends = job.catch_up(stream_table(spark, tables, "topic_messages"))
+        return tuples(trends.select("hour_start", "word", "messages", "lift"))
+
+    assert trends_after("the storm", at(2, 5), range(3)) == []
+    forget_last_commit(tmp_path / "job" / "checkpoint")
+    assert trends_after("calm", at(1, 5), range(10, 12)) == [(at(2, 5), "storm", 3, 3.0)]
+    assert trends_after("the storm", at(2, 5), range(4)) == [(at(2, 5), "storm", 4, 3.0)]
+    assert trends_after("storm", at(1, 23), range(20, 21)) == []
+
+
+def test_expiry_counts_each_document_once_however_it_is_run(spark, tmp_path, monkeypatch):
+    def index(*offsets_and_days: tuple[int, int]) -> topics.SearchIndex:
+        message = {"topic": "t", "partition_no": 0, "msg_key": "", "msg_value": "NEUTRAL"}
+        rows = [message | {"offset_no": n, "sent_at": at(day, 7, n)} for n, day in offsets_and_days]
+        job = topics.SearchIndex(spark, f"{tmp_path}/job")
+        job.catch_up(stream_table(spark, deliver(tmp_path, "topic_messages", rows), "topic_messages"))
+        return job
+
+    def die(*_):
+        raise ConnectionError("died before removing the documents")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(BatchTable, "keep_only", die)
+        index((1, 1), (20, 1), (3, 2), (4, 3)).expire(date(2025, 3, 2))
+    main(["expire", f"{tmp_path}/job", "--before", "2025-03-02"])
+    job = index((1, 1), (40, 1))
+    job.expire(date(2025, 3, 3))
+    store = job.read_with_expired().select("hour_start", "offset_no", "expired", "messages")
+    expired = [(at(1, 7), None, True, 3), (at(2, 7), None, True, 1)]
+    assert tuples(store) == [*expired, (at(3, 7), 4, False, 1)]
+
+
 def test_hourly_counts_take_a_message_read_twice_once(spark, tmp_path):
     message = {"topic": "t", "partition_no": 0, "sent_at": at(1, 12, 50), "msg_value": "NEUTRAL"}
     for offsets in ([1, 1, 2], [2, 3]):

@@ -145,6 +145,13 @@ def rescore(options: argparse.Namespace) -> None:
     backfill(history, scorer, options.output, options.first_day, options.last_day)
 
 
+def expire(options: argparse.Namespace) -> None:
+    """Replace a search index's old documents by hourly counts, and list the folders now unused."""
+    index = topics.SearchIndex(_session(), options.index)
+    index.expire(options.before)
+    print(*index.table.superseded_folders(), sep="\n")
+
+
 def run(options: argparse.Namespace) -> None:
     """Run a ready-made job, and store its result or show the first rows."""
     job, limits = JOBS[options.job], Limits(options.concurrent_fits, options.max_training_rows)
@@ -200,6 +207,10 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--first-day", type=date.fromisoformat, metavar="YYYY-MM-DD")
     command.add_argument("--last-day", type=date.fromisoformat, metavar="YYYY-MM-DD")
 
+    command = add_command("expire", expire)
+    command.add_argument("index", help="the folder of a search-index view that is not running")
+    command.add_argument("--before", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+
     command = add_command("run", run)
     command.add_argument("job", choices=JOBS, metavar="JOB")
     command.add_argument("--tables", required=True, help="the folder of tables")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -126,3 +126,20 @@ def number_in_order(rows: DataFrame, order: Sequence[Column | str], number: str)
     ordered = checkpointed(rows).repartitionByRange(*order).sortWithinPartitions(*order)
     ranges = ordered.withColumn("_range", F.spark_partition_id())
     return number_across_chunks(ranges, [], "_range", number)
+
+
+def with_running_totals(
+    summary: DataFrame, group: Sequence[str], order: Column, totals: Mapping[str, str]
+) -> DataFrame:
+    """Add running sums within groups of any size; ``totals`` maps each new column to what it adds.
+
+    The rows are range-partitioned, and each range starts from the sum of the ranges before it.
+    """
+    ranges = summary.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id())
+    ranges = stored(ranges, fresh_folder(summary.sparkSession, "ranges"))
+    part = [*group, "_range"]
+    sums = ranges.groupBy(*part).agg(*(F.sum(add).alias(name) for name, add in totals.items()))
+    across, within = Window.partitionBy(*group).orderBy("_range"), Window.partitionBy(*part)
+    before = sums.withColumns({name: F.sum(name).over(across) - F.col(name) for name in totals})
+    so_far = {n: F.col(n) + F.sum(add).over(within.orderBy(order)) for n, add in totals.items()}
+    return ranges.join(before, part).withColumns(so_far).drop("_range")

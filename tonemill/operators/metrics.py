@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonemill.operators.groups import with_running_totals
+
 METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f")
 
 # The 95th percentile of the chi-squared distribution with one degree of freedom.
@@ -144,3 +146,33 @@ def calibration(scored: DataFrame, per: Sequence[str], bins: int = CONFIDENCE_BI
             F.avg(is_correct().cast("double")).alias("accuracy"),
         )
     )
+
+
+def trusted_cutoffs(scored: DataFrame, per: Sequence[str], percent_right: int = 90) -> DataFrame:
+    """The lowest ``confidence`` from which at least ``percent_right`` of the rows are right.
+
+    ``roc_area`` is the chance that a right row is more confident than a wrong one, ties counting
+    half. It follows from running counts, without pairing rows.
+    """
+    levels = (
+        scored.where(F.col("confidence").between(0, 1))
+        .groupBy(*per, "confidence")
+        .agg(F.count("*").alias("rows"), F.count_if(is_correct()).alias("right"))
+    )
+    totals = {"accepted": "rows", "accepted_right": "right"}
+    accepted, accepted_right = map(F.col, totals)
+    right, wrong = F.col("right").cast("double"), F.col("rows") - F.col("right")
+    qualifies = 100 * accepted_right >= percent_right * accepted
+    lowest = F.when(qualifies, F.col("confidence"))
+    pairs_won = F.sum(wrong * (accepted_right - right / 2))
+    return (
+        with_running_totals(levels, per, F.desc("confidence"), totals)
+        .groupBy(*per)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.min(lowest).alias("cutoff"),
+            F.max(F.when(qualifies, accepted).otherwise(0)).alias("accepted_rows"),
+            F.min_by(accepted_right / accepted, lowest).alias("accepted_accuracy"),
+            F.try_divide(pairs_won, F.sum(right) * F.sum(wrong)).alias("roc_area"),
+        )
+    )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonemill.functions.times import utc_day
 from tonemill.operators import features
+from tonemill.operators.drift import term_drift
 from tonemill.operators.filters import with_text
 from tonemill.operators.groups import share_among_few, top_per_group
 from tonemill.operators.labels import LABEL, LABELS, by_frequency, index_among, number_labels
@@ -85,6 +87,14 @@ def top_terms_per_label(spark: SparkSession, tables: str) -> DataFrame:
     return top.select(LABEL, "term", "term_rank", "occurrences", "row_count", "label_share")
 
 
+def live_term_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day, how far the live wording is from the training texts, which calls for new labels."""
+    extractor = inputs.extractor(spark, tables)
+    tweets = with_text(inputs.english_tweets(spark, tables))
+    live = extractor.transform(tweets.withColumn("tweet_day", utc_day(F.col("created_at"))))
+    return term_drift(live, extractor.transform(inputs.labelled_tweets(spark, tables)), "tweet_day")
+
+
 def _texts(spark: SparkSession, tables: str) -> DataFrame:
     return with_text(read_table(spark, tables, "airline_tweets", spread=True))
 

@@ -1,6 +1,12 @@
 """The results of the feature jobs, stated in DuckDB SQL."""
 
-from tonemill.plans.inputs_sql import AIRLINE_TEXTS, LABELLED_TWEETS, WHITE_SPACE
+from tonemill.plans.inputs_sql import (
+    AIRLINE_TEXTS,
+    ENGLISH_TWEETS,
+    LABELLED_TWEETS,
+    WHITE_SPACE,
+    utc_day,
+)
 
 _TOKENS = rf"""
     CASE WHEN text <> '' AND rtrim(text, {WHITE_SPACE}) = '' THEN []
@@ -135,3 +141,28 @@ TOP_TERMS_PER_LABEL = f"""
     GROUP BY airline_sentiment, term
     QUALIFY term_rank <= 25
 """
+
+_IS_TERM = "term <> '' AND term NOT IN (SELECT word FROM stop_words)"
+
+LIVE_TERM_DRIFT = f"""
+    WITH live AS (
+        SELECT
+            {utc_day("created_at")} AS tweet_day, term, count(*) AS uses,
+            count(*) / sum(count(*)) OVER (PARTITION BY tweet_day) AS p
+        FROM (SELECT created_at, unnest({_TOKENS}) AS term FROM ({ENGLISH_TWEETS}))
+        WHERE {_IS_TERM} GROUP BY tweet_day, term),
+    training AS (
+        SELECT term, count(*) / sum(count(*)) OVER () AS q
+        FROM (SELECT unnest({_TOKENS}) AS term FROM ({LABELLED_TWEETS}))
+        WHERE {_IS_TERM} GROUP BY term),
+    daily_training AS (
+        SELECT unnest((SELECT list(DISTINCT tweet_day) FROM live)) AS tweet_day, * FROM training)
+    SELECT
+        tweet_day, sum(uses)::BIGINT AS occurrences,
+        coalesce(sum(uses) FILTER (q IS NULL), 0) / sum(uses) AS unseen_share,
+        first(term ORDER BY uses DESC, term) FILTER (q IS NULL) AS top_unseen_term,
+        (sum(p * log2(2 * p / (p + coalesce(q, 0))))
+            + sum(q * log2(2 * q / (q + coalesce(p, 0))))) / 2 AS divergence
+    FROM live FULL JOIN daily_training USING (tweet_day, term)
+    GROUP BY tweet_day
+"""

@@ -65,6 +65,11 @@ def confidence_calibration(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.calibration(_scored(spark, tables), RUN_AND_MODEL)
 
 
+def trusted_prediction_cutoff(spark: SparkSession, tables: str) -> DataFrame:
+    """From which confidence each model is right nine times in ten, and so needs no review."""
+    return metrics.trusted_cutoffs(_scored(spark, tables), RUN_AND_MODEL)
+
+
 def stream_running_metrics(
     spark: SparkSession, tables: str, folder: str | None = None
 ) -> DataFrame:

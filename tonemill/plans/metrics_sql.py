@@ -113,3 +113,24 @@ STREAM_RUNNING_METRICS = f"""
         FROM scored_rows GROUP BY model)
     LEFT JOIN ({_summary_metrics("model")}) USING (model)
 """
+
+TRUSTED_PREDICTION_CUTOFF = f"""
+    WITH ranked AS (
+        SELECT
+            *, prediction = label AS is_right,
+            count(*) OVER surest_first AS accepted,
+            sum(is_right::INT) OVER surest_first AS accepted_right,
+            count(*) OVER (PARTITION BY run_id, model ORDER BY confidence)
+                - (count(*) OVER (PARTITION BY run_id, model, confidence) - 1) / 2 AS midrank
+        FROM {_SCORED}
+        WHERE confidence BETWEEN 0 AND 1
+        WINDOW surest_first AS (PARTITION BY run_id, model ORDER BY confidence DESC))
+    SELECT
+        run_id, model, count(*) AS row_count, min(confidence) FILTER (qualifies) AS cutoff,
+        coalesce(max(accepted) FILTER (qualifies), 0) AS accepted_rows,
+        arg_max(accepted_right / accepted, accepted) FILTER (qualifies) AS accepted_accuracy,
+        (avg(midrank) FILTER (is_right) - (count(*) FILTER (is_right) + 1) / 2)
+            / nullif(count(*) FILTER (NOT is_right), 0) AS roc_area
+    FROM (SELECT *, 10 * accepted_right >= 9 * accepted AS qualifies FROM ranked)
+    GROUP BY run_id, model
+"""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tonemill.learning.classifier import TextClassifier, train
 from tonemill.learning.keeping import trained_once
 from tonemill.learning.models import logistic_regression
+from tonemill.learning.registry import ModelRegistry
 from tonemill.learning.sentence_model import SentenceModel
 from tonemill.operators.filters import with_text
-from tonemill.operators.labels import LABEL, LABELS
+from tonemill.operators.labels import LABEL, LABELS, usable_rows
 from tonemill.operators.lexicon import load_lexicon, word_polarities
 from tonemill.operators.metrics import confusion, summary_metrics
 from tonemill.operators.scorers import NegationAware
@@ -19,6 +20,7 @@ from tonemill.operators.splits import DEFAULT_SPLIT
 from tonemill.operators.topics import MESSAGE_ID, valid_messages
 from tonemill.plans import inputs
 from tonemill.sinks.brokers import FolderBroker
+from tonemill.sources.labelled_csv import COLUMNS, split_records
 from tonemill.sources.tables import read_table
 from tonemill.streaming.job import UNTIL_CAUGHT_UP
 from tonemill.streaming.publishing import publish_predictions
@@ -62,6 +64,35 @@ def stream_classifier_to_topic(
     return broker.read(spark).select("key", "value")
 
 
+def retrain_and_promote(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Newly delivered labels as seen by the model in service, a retrained one, and the winner.
+
+    ``folder`` is a model registry. If it has no model in service, one is trained on the old rows.
+    """
+    registry = ModelRegistry(spark, folder or fresh_folder(spark, "registry"))
+    extractor, has_text = inputs.extractor(spark, tables), F.col("text") != ""
+    old = inputs.labelled_tweets(spark, tables).where(has_text).select("row_id", "text", LABEL)
+    records = split_records(read_table(spark, tables, "airline_csv_files", spread=True))
+    usable = usable_rows(records).where(has_text & (F.col("field_count") == len(COLUMNS)))
+    record_id = ["file_id", "record_no"]
+    divided = DEFAULT_SPLIT.apply(usable.select(*record_id, "text", LABEL), record_id)
+    new = stored(divided, fresh_folder(spark, "new-labels"))
+    test, learnable = new.where("held_out"), new.where(~F.col("held_out"))
+
+    if registry.version_in_service() is None:
+        registry.propose(train(old, LABEL, extractor, logistic_regression()), test, LABEL)
+    incumbent = registry.load(registry.version_in_service())
+    everything = old.unionByName(learnable, allowMissingColumns=True)
+    candidate = train(everything, LABEL, extractor, logistic_regression())
+    registry.propose(candidate, test, LABEL)
+    served = registry.load(registry.version_in_service())
+
+    rows = new.select("file_id", "text", LABEL, "held_out")
+    for role, model in (("incumbent", incumbent), ("candidate", candidate), ("served", served)):
+        rows = model.predict(rows).select(*rows.columns, F.col("predicted").alias(f"{role}_label"))
+    return rows
+
+
 def classifier_vs_scorer(spark: SparkSession, tables: str) -> DataFrame:
     """For each of the lexicon's labels, what the airline classifier makes of the same tweets."""
     scored = with_text(inputs.scored_tweets(spark, tables))

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.text import distinct_words
 from tonemill.operators.groups import top_per_group
 from tonemill.operators.topics import audit_delivery, heavy_keys, newest_hits, valid_messages
+from tonemill.plans import inputs
 from tonemill.sources.tables import read_table, stream_table
 from tonemill.streaming.topics import LatestLabels, NegativeAlerts, SearchIndex, SentimentCounts
+from tonemill.streaming.trends import TrendingWords
 from tonemill.workspace import fresh_folder
 
 HITS_PER_SEARCH = 10
 WORDS_PER_CLOUD = 25
+FIRST_RETAINED_DAY = date(2025, 2, 28)
 
 
 def topic_to_search_index(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -22,6 +27,23 @@ def topic_to_search_index(spark: SparkSession, tables: str, folder: str | None =
     return job.catch_up(stream_table(spark, tables, "topic_messages"))
 
 
+def search_index_retention(
+    spark: SparkSession, tables: str, folder: str | None = None, cut_off: date = FIRST_RETAINED_DAY
+) -> DataFrame:
+    """The search index once its documents from before a day have given way to hourly counts."""
+    index = SearchIndex(spark, folder or fresh_folder(spark, "search-index"))
+    index.catch_up(stream_table(spark, tables, "topic_messages"))
+    index.expire(cut_off)
+    return index.read_with_expired()
+
+
+def stream_trending_words(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Per topic and hour, the words that surge against the 24 hours before, with their sentiment."""
+    folder = folder or fresh_folder(spark, "trends")
+    job = TrendingWords(spark, folder, inputs.stop_words(spark, tables))
+    return job.catch_up(stream_table(spark, tables, "topic_messages"))
+
+
 def topic_sentiment_counts(
     spark: SparkSession, tables: str, folder: str | None = None
 ) -> DataFrame:

@@ -94,3 +94,43 @@ APPROX_HEAVY_MESSAGE_KEYS = """
     GROUP BY topic, msg_key
     QUALIFY 100 * estimated_rows >= topic_rows
 """
+
+_HOUR_START = "to_timestamp(floor(epoch(sent_at) / 3600) * 3600)"
+
+SEARCH_INDEX_RETENTION = f"""
+    SELECT
+        topic, {_HOUR_START} AS hour_start, sentiment,
+        if(expired, NULL, partition_no) AS partition_no, if(expired, NULL, offset_no) AS offset_no,
+        if(expired, NULL, text) AS text, expired, count(*) AS messages
+    FROM (SELECT *, index_day < DATE '2025-02-28' AS expired FROM ({TOPIC_TO_SEARCH_INDEX}))
+    GROUP BY ALL
+"""
+
+STREAM_TRENDING_WORDS = f"""
+    WITH used AS (
+        SELECT topic, {_HOUR_START} AS hour_start, msg_value, {words("msg_key")} AS words
+        FROM {_MESSAGES} WHERE msg_key IS NOT NULL),
+    frequent AS (
+        SELECT
+            topic, hour_start, word, count(*) AS messages,
+            count(*) FILTER (msg_value = 'NEGATIVE') AS negatives,
+            count(*) FILTER (msg_value = 'POSITIVE') AS positives
+        FROM (SELECT *, unnest(list_distinct(words)) AS word FROM used)
+        WHERE word NOT IN (SELECT word FROM stop_words)
+        GROUP BY ALL HAVING messages >= 3),
+    around AS (
+        SELECT
+            frequent.*, used.hour_start < frequent.hour_start AS is_earlier,
+            list_contains(words, word) AS has_word
+        FROM frequent JOIN used USING (topic)
+        WHERE epoch(frequent.hour_start) - epoch(used.hour_start) BETWEEN 0 AND 86400)
+    SELECT
+        topic, hour_start, word, messages, count(*) FILTER (NOT is_earlier) AS hour_total,
+        count(*) FILTER (is_earlier AND has_word) AS earlier_messages,
+        count(*) FILTER (is_earlier) AS earlier_total,
+        messages * (earlier_total + 1) / (hour_total * (earlier_messages + 1)) AS lift,
+        negatives, positives
+    FROM around
+    GROUP BY topic, hour_start, word, messages, negatives, positives
+    HAVING lift >= 3
+"""

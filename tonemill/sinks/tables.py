@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,12 +30,13 @@ READER_GRACE_SECONDS = 15 * 60
 
 _MAX_LISTED_VALUES = 1_000
 _BATCHES = "batches"
-_FOLDER_NAME = re.compile(rf"{_BATCHES}=(\d+)-(\d+)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(rf"{_BATCHES}=(\d+)-(\d+)-[0-9a-f]+(?:-(\d+))?")
 
 
 class _Folder(NamedTuple):
     first: int
     last: int
+    revision: int
     path: str
 
 
@@ -73,13 +74,14 @@ class BatchTable:
         return near
 
     def superseded_folders(self) -> list[str]:
-        """Folders that compaction has rewritten, and that can go once no reader is using them.
+        """Folders that have been rewritten, and that can go once no reader is using them.
 
         A writer removes only those that it has made itself, so earlier runs leave some behind.
         """
         current = self._folders()
         covered = (f for f in self._listed() if current and f.last <= current[-1].last)
-        return [f.path for f in covered if f not in current and files.is_committed(self.spark, f.path)]
+        paths = (folder.path for folder in covered if folder not in current)
+        return sorted(path for path in paths if files.is_committed(self.spark, path))
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store a batch, by default under the next number. A number seen before changes nothing."""
@@ -93,10 +95,16 @@ class BatchTable:
             return
         self._compact([*folders, self._commit(rows, batch_id, batch_id)])
 
+    def keep_only(self, condition: Column) -> None:
+        """Rewrite the table as one folder that holds just the rows which meet the condition."""
+        if folders := self._folders():
+            self._rewrite(folders, self._rows(folders).where(condition))
+
     def _folders(self) -> list[_Folder]:
         """The committed folders that together hold every batch once, oldest first."""
         current: list[_Folder] = []
-        for folder in sorted(self._listed(), key=lambda folder: (folder.first, -folder.last)):
+        newest_first = sorted(self._listed(), reverse=True)
+        for folder in sorted(newest_first, key=lambda folder: (folder.first, -folder.last)):
             covered = current and folder.first <= current[-1].last
             if not covered and files.is_committed(self.spark, folder.path):
                 current.append(folder)
@@ -104,7 +112,7 @@ class BatchTable:
 
     def _listed(self) -> list[_Folder]:
         names = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
-        return [_Folder(int(n[1]), int(n[2]), f"{self.path}/{n[0]}") for n in names if n]
+        return [_Folder(*map(int, n.groups("0")), f"{self.path}/{n[0]}") for n in names if n]
 
     def _rows(self, folders: Sequence[_Folder]) -> DataFrame:
         if not folders:
@@ -118,8 +126,11 @@ class BatchTable:
         return rows
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> _Folder:
-        name = f"{_BATCHES}={first:012d}-{last:012d}-{uuid.uuid4().hex}"
-        folder = _Folder(first, last, f"{self.path}/{name}")
+        # Of folders that hold the same batches, the one with the highest revision counts.
+        rivals = (folder for folder in self._listed() if folder[:2] == (first, last))
+        revision = max((folder.revision + 1 for folder in rivals), default=0)
+        name = f"{_BATCHES}={first:012d}-{last:012d}-{uuid.uuid4().hex}-{revision}"
+        folder = _Folder(first, last, revision, f"{self.path}/{name}")
         rows.select(*self.columns).write.partitionBy(*self.partition_by).parquet(folder.path)
         files.commit(self.spark, folder.path)
         self._own_folders.add(folder)
@@ -130,12 +141,15 @@ class BatchTable:
             newest = folders[-FOLDERS_PER_COMPACTION:]
             if newest[0].last - newest[0].first > newest[-1].last - newest[-1].first:
                 break
-            merged = self._commit(self._rows(newest), newest[0].first, newest[-1].last)
-            folders[-FOLDERS_PER_COMPACTION:] = [merged]
-            for folder in self._own_folders.intersection(newest):
-                self._rewritten_at[folder] = time.monotonic()
+            folders[-FOLDERS_PER_COMPACTION:] = [self._rewrite(newest, self._rows(newest))]
         self._remove_own_rewritten_folders()
 
+    def _rewrite(self, folders: Sequence[_Folder], rows: DataFrame) -> _Folder:
+        merged = self._commit(rows, folders[0].first, folders[-1].last)
+        for folder in self._own_folders.intersection(folders):
+            self._rewritten_at[folder] = time.monotonic()
+        return merged
+
     def _remove_own_rewritten_folders(self) -> None:
         """Folders that an earlier run wrote are ignored once rewritten, but never removed."""
         for folder, since in list(self._rewritten_at.items()):

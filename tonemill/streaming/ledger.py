@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.functions.times import period_start, utc_day
 from tonemill.sinks.tables import KeyedTable
-from tonemill.workspace import cached
+from tonemill.workspace import cached, checkpointed
 
 PERIOD_SECONDS = 15 * 60
 
@@ -44,22 +44,49 @@ class OffsetLedger:
         The batch is entered in the ledger only when the ``with`` block has stored its results, so
         that a batch which fails halfway finds the same messages unseen when it is replayed.
         """
-        period = F.unix_seconds(period_start(F.col("sent_at"), PERIOD_SECONDS))
-        cells = (
-            messages.withColumns({"period": period, "block": F.shiftright("offset_no", 6)})
-            .withColumn("day", utc_day(F.col("sent_at")))
-            .groupBy(*_CELL)
-            .agg(F.bit_or(F.expr("shiftleft(1L, int(offset_no & 63))")).alias("arrived"))
-        )
+        with self._entering(messages, batch_id) as cells:
+            yield _counts(cells, "new")
+
+    @contextmanager
+    def take_new(self, messages: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Like ``count_new``, but give each unseen message itself, once."""
+        with self._entering(messages, batch_id) as cells:
+            placed = _with_cell(messages).distinct().join(cells, _CELL)
+            yield placed.where(_bit().bitwiseAND(F.col("new")) != 0).select(*messages.columns)
+
+    def enter(self, messages: DataFrame) -> DataFrame:
+        """Enter the messages, and give the numbers of all that have been entered for their days."""
+        with self._entering(messages, batch_id=None) as cells:
+            days = checkpointed(cells.select("day").distinct())
+        return _counts(self.table.read_near(days, "day"), "seen")
+
+    @contextmanager
+    def _entering(self, messages: DataFrame, batch_id: int | None) -> Iterator[DataFrame]:
+        cells = _with_cell(messages).groupBy(*_CELL).agg(F.bit_or(_bit()).alias("arrived"))
         with (
             cached(cells),
             cached(cells.join(self.table.read_near(cells, *_TIME), _CELL, "left")) as matched,
         ):
             arrived, seen = F.col("arrived"), F.coalesce("seen", F.lit(0))
-            yield matched.select(
-                "topic",
-                F.timestamp_seconds("period").alias("period"),
-                "sentiment",
-                F.bit_count(arrived.bitwiseAND(F.bitwise_not(seen))).alias("messages"),
-            )
+            yield matched.select(*_CELL, arrived.bitwiseAND(F.bitwise_not(seen)).alias("new"))
             self.table.write(matched.withColumn("seen", arrived.bitwiseOR(seen)), batch_id)
+
+
+def _with_cell(messages: DataFrame) -> DataFrame:
+    sent = F.col("sent_at")
+    return messages.withColumns(
+        {
+            "day": utc_day(sent),
+            "period": F.unix_seconds(period_start(sent, PERIOD_SECONDS)),
+            "block": F.shiftright("offset_no", 6),
+        }
+    )
+
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(offset_no & 63))")
+
+
+def _counts(cells: DataFrame, bits: str) -> DataFrame:
+    period = F.timestamp_seconds("period").alias("period")
+    return cells.select("topic", period, "sentiment", F.bit_count(bits).alias("messages"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,13 @@ class SearchIndex(StreamJob):
         self.quarantine = KeyedTable(
             spark, f"{folder}/quarantine", f"{SCHEMAS['topic_messages']}, reason string", MESSAGE_ID
         )
+        self.expired = OffsetLedger(spark, f"{folder}/expired")
+        self.expired_counts = KeyedTable(
+            spark,
+            f"{folder}/expired-counts",
+            "topic string, hour_start timestamp, sentiment string, messages bigint",
+            key=["topic", "hour_start", "sentiment"],
+        )
 
     def prepare(self, source: DataFrame) -> DataFrame:
         reason = (
@@ -55,6 +64,34 @@ class SearchIndex(StreamJob):
             self.quarantine.write(messages.where(~is_valid), batch_id)
             self.table.write(documents, batch_id)
 
+    def expire(self, cut_off: date) -> None:
+        """Replace the documents from before a day by hourly counts, while the stream is stopped.
+
+        The counts are derived from a ledger of the expired messages, and the documents go last. So
+        a run may be interrupted or repeated, and a message that is indexed again still counts once.
+        """
+        is_old = F.col("index_day") < F.lit(cut_off)
+        periods = self.expired.enter(self.table.read().where(is_old))
+        hour = period_start(F.col("period"), HOUR).alias("hour_start")
+        hours = periods.groupBy("topic", hour, "sentiment").agg(F.sum("messages").alias("messages"))
+        self.expired_counts.write(hours)
+        self.table.keep_only(~is_old)
+
+    def read_with_expired(self) -> DataFrame:
+        """What the charts add up: each remaining document, and each hourly count of expired ones."""
+        documents = self.table.read().select(
+            "topic",
+            period_start(F.col("sent_at"), HOUR).alias("hour_start"),
+            "sentiment",
+            "partition_no",
+            "offset_no",
+            "text",
+            F.lit(False).alias("expired"),
+            F.lit(1).cast("bigint").alias("messages"),
+        )
+        counts = self.expired_counts.read().withColumn("expired", F.lit(True))
+        return documents.unionByName(counts, allowMissingColumns=True)
+
 
 class SentimentCounts(StreamJob):
     """Keeps each topic's number and share of messages per sentiment; other values are INVALID."""
