@@ -77,6 +77,7 @@ def test_the_schedule_is_that_of_a_single_fair_queue(spark, configure):
     ends = accumulate(size for *_, size in queue)
     served = [(end - q[3], q[2], q[1]) for q, end in zip(queue, ends) if end <= budget]
     assert tuples(mix.schedule.select("start", "doc_id", "epoch")) == served
+    assert [row.doc_id for row in mix.documents().collect()] == [doc_id for _, doc_id, _ in served]
     assert {sources[doc_id] for _, doc_id, _ in served} == {"hot", "mild", "scarce"}
 
     again = mix_sources(documents(spark, rows[::-1], 7), weights, 0.8, max_epochs=2, seed=5)

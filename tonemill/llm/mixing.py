@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from tonemill.llm.rows import (
     enrich,
     identity,
     materialised,
+    shuffle_partitions,
     uniform_draw,
     whole_text,
     with_decisions,
@@ -21,6 +23,8 @@ from tonemill.llm.rows import (
 )
 from tonemill.llm.words import WORD
 
+WORDS_PER_PARTITION = 20_000_000
+
 
 def named_weights(weights: Mapping[str | None, float]) -> Column:
     """A weight for each named source; the others are left out of the mix."""
@@ -49,7 +53,8 @@ class Mix:
     def report(self) -> DataFrame:
         """For each input row: its size, its source's size and target, and how much is taken."""
         repeats = F.coalesce("repeats", F.lit(0))
-        entries = self.entries.join(self._repeats(), list(IDENTITY), "left")
+        counts = self.schedule.groupBy(*IDENTITY).agg(F.count("*").alias("repeats"))
+        entries = self.entries.join(counts, list(IDENTITY), "left")
         return entries.withColumn("copy", _each_of("n_rows")).select(
             "doc_id",
             "size",
@@ -61,12 +66,18 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The input rows, each as often as the mix takes it, in no particular order."""
-        taken = with_decisions(self.docs, materialised(self._repeats(), "repeats"), "source")
-        return taken.select("row", _each_of("repeats")).select("row.*")
-
-    def _repeats(self) -> DataFrame:
-        return self.schedule.groupBy(*IDENTITY).agg(F.count("*").alias("repeats"))
+        """The input rows in training order, each as often as the mix takes it.
+
+        The partitions hold equally long stretches of the schedule, so no sample has to be drawn.
+        """
+        places = self.schedule.groupBy(*IDENTITY).agg(F.collect_list("start").alias("starts"))
+        places = materialised(places, "places")
+        extent = 1 + (places.agg(F.max(F.array_max("starts"))).first()[0] or 0)
+        count = max(shuffle_partitions(places.sparkSession), math.ceil(extent / WORDS_PER_PARTITION))
+        part = F.floor(F.col("start") / math.ceil(extent / count)).cast("int")
+        taken = with_decisions(self.docs, places, "source")
+        placed = taken.select("row", F.explode("starts").alias("start"))
+        return placed.repartitionById(count, part).sortWithinPartitions("start").select("row.*")
 
 
 def mix_sources(
