@@ -21,15 +21,12 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-import re
 import struct
 import uuid
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +75,9 @@ def write_token_store(
     files.write_bytes(spark, f"{folder}/dictionary", dictionary)
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    ranges = texts.withColumn("salt", F.spark_partition_id()).repartitionByRange(*order, "salt")
     frames = map_batches(
-        texts.repartitionByRange(*order).sortWithinPartitions(*order),
+        ranges.drop("salt").sortWithinPartitions(*order),
         partial(_write_shard, folder, shared_encoder, dictionary, level),
         f"{_INDEX_SCHEMA}, part int",
     )
@@ -146,7 +144,7 @@ def _write_shard(
     )
     part = TaskContext.get().partitionId()
     name = f"{part:07d}-{uuid.uuid4().hex}.zst"
-    storage, shards = _shard_folder(folder)
+    storage, shards = files.in_task(f"{folder}/shards")
     storage.create_dir(shards)
     tokens_before = 0
     with storage.open_output_stream(f"{shards}/{name}", compression=None) as shard:
@@ -165,7 +163,7 @@ def _write_shard(
 
 def _read_frames(folder: str, dictionary: bytes, id_type: np.dtype, batches: Batches) -> Columns:
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-    storage, shards = _shard_folder(folder)
+    storage, shards = files.in_task(f"{folder}/shards")
     header = _header(dictionary)
     for entries in _adjacent_entries(batches):
         name = entries["shard"][0].as_py()
@@ -188,7 +186,7 @@ def _adjacent_entries(batches: Batches) -> Batches:
         shards = batch["shard"].dictionary_encode().indices.to_numpy()
         skipped = batch["offset"].to_numpy() - offsets_of(batch["n_bytes"].to_numpy())[:-1]
         for start, stop in runs(np.rec.fromarrays([shards, skipped])):
-            entries: pa.RecordBatch = batch[start:stop]
+            entries = batch[start:stop]
             for first, last in stretches(entries["n_tokens"].to_numpy(), _TOKENS_PER_READ):
                 yield entries[first:last]
 
@@ -196,9 +194,3 @@ def _adjacent_entries(batches: Batches) -> Batches:
 def _header(dictionary: bytes) -> bytes:
     digest = hashlib.sha256(dictionary).digest()
     return struct.pack("<II", _SKIPPABLE_FRAME, len(digest)) + digest
-
-
-def _shard_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), f"{folder.removeprefix('file:')}/shards"
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", f"{folder}/shards"))
