@@ -40,7 +40,7 @@ ODD_ROWS = [
     (4, "", "en", "empty"),
     (5, " \n\t\r\n", "en", "empty"),
     (6, "one", "en", "Web"),
-    (7, "no break wide\u0085next\x1c \x00 İK 😀😀 日本語 <|endoftext|> á", "xx", "é"),
+    (7, "no\xa0break\u2003wide\x85next\x1c \0 İ\u212a 😀😀 日本語 <|endoftext|> a\u0301", "xx", "é"),
     (8, f"{prose(5, 30_000)}\n{prose(2, 60).upper()}\n{prose(3, 50)}\n", "en", "books"),
     (9, "x" * 60_000, "en", "web"),
     (10, "again " * 400, "en", "web"),

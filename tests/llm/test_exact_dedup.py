@@ -44,4 +44,5 @@ def test_the_job_equals_its_statement(spark, medium_tables):
 
 
 def test_no_documents(no_docs):
-    assert find_exact_duplicates(no_docs).collect() == drop_exact_duplicates(no_docs).collect() == []
+    assert find_exact_duplicates(no_docs).collect() == []
+    assert drop_exact_duplicates(no_docs).collect() == []

@@ -29,7 +29,8 @@ def test_weights_are_the_likelihood_ratios_of_the_two_models(spark):
 
     def log_ratio(gram) -> float:
         chance = (in_raw[gram] + 1e-6) / (in_raw.total() + made_up)
-        return math.log((in_target[gram] + made_up * chance) / (in_target.total() + made_up) / chance)
+        on_target = (in_target[gram] + made_up * chance) / (in_target.total() + made_up)
+        return math.log(on_target / chance)
 
     for row in records(result):
         grams = ngrams(texts[row["doc_id"]])

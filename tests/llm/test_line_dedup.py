@@ -31,7 +31,7 @@ def test_which_lines_count_as_equal_whatever_the_filter_suspects(spark, max_filt
     rows = [
         (3, "Ten chars!\nnine char\nÉÉÉÉÉÉÉÉÉÉ\n😀😀😀😀😀😀😀😀😀\nonly in this one\nonly in this one"),
         (1, " ten CHARS!\r\nten chars!\nnine char\néééééééééé\n😀😀😀😀😀😀😀😀😀"),
-        (2, " ten chars!\n\x0bten chars!\x0c\n"),
+        (2, "\xa0ten chars!\n\x0bten chars!\x0c\n"),
         *((n, f"line number {n}\nAll rights reserved\nline number {n + 1}") for n in range(4, 300)),
     ]
     result = tuples(remove_shared_lines(documents(spark, rows), max_filter_bytes=max_filter_bytes))

@@ -5,8 +5,8 @@ fingerprints under each position and byte value; walking its lists tallies the b
 shares, and only pairs that reach 8 - d have their bits compared.
 
 One list for the whole corpus would hold a 256th of it, so the index is sharded by byte values such
-that every close pair still meets in some shard. For d = 2, a shard is keyed by four bytes, or by six
-if it is crowded; it then holds at most 65,536 fingerprints however many near copies there are.
+that every close pair still meets in some shard. For d = 2, a shard is keyed by four bytes, or by
+six if it is crowded; it then holds at most 65,536 fingerprints however many near copies there are.
 """
 
 from __future__ import annotations

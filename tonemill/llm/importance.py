@@ -43,7 +43,7 @@ def resample_by_importance(
     document's weight is the ratio of its likelihoods under the two. Ranking by log weight plus
     Gumbel noise and keeping the top ``share`` of the rows samples them without replacement in
     proportion to their weights. Only the models, of ``buckets`` numbers each, leave the cluster.
-    The default is the paper's. A target with few n-grams per bucket makes long texts weigh too little.
+    The default is the paper's; too many for the target's size make long texts weigh too little.
 
     The noise comes from the seed and the row's content, so reruns agree and repeated rows rank side
     by side. An empty text weighs 1. So does every text if the target is empty, which makes the

@@ -69,7 +69,8 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def shared_lines(spark: SparkSession, tables: str) -> DataFrame:
     """How many lines each document loses to earlier ones, with a digest of what remains."""
     cleaned = remove_shared_lines(_documents(spark, tables), min_length=10)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
@@ -105,9 +106,8 @@ def packed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     encoder = Encoder(_tokenizer_file(tokenizers, "byte_bpe_50k.json"), end_id=1)
     sequences = pack_documents(docs, encoder, length=2048)
     pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
-    return pieces.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "row_number"
-    )
+    in_document = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
+    return pieces.select(*in_document, "sequence_id", "offset", "row_number")
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:

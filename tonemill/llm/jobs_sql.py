@@ -23,7 +23,9 @@ EXACT_DUPLICATES = r"""
 """
 
 SHARED_LINES = r"""
-    WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+    WITH split AS (
+        SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+    ),
     lines AS (
         SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split
     ),
@@ -52,9 +54,13 @@ REPEATED_PASSAGES = f"""
     windows AS (
         SELECT *, count(*) OVER ahead = 35 AS is_whole, string_agg(word, ' ') OVER ahead AS phrase
         FROM words
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING
+        )
+    ),
+    counted AS (
+        SELECT *, is_whole AND count(*) OVER (PARTITION BY phrase) > 1 AS twice FROM windows
     ),
-    counted AS (SELECT *, is_whole AND count(*) OVER (PARTITION BY phrase) > 1 AS twice FROM windows),
     covered AS (
         SELECT doc_id, word, place,
                bool_or(twice) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed

@@ -54,8 +54,8 @@ def remove_shared_lines(
     """For each row: ``doc_id``, ``n_lines``, ``n_dropped`` and the remaining ``text``.
 
     Lines are compared without white space at their ends and with A to Z in lower case. One of at
-    least ``min_length`` characters stays only in the smallest ``doc_id`` that has it, there as often
-    as it occurs. Rows with equal ids count as one document, and an empty text is one empty line.
+    least ``min_length`` characters stays only in the smallest ``doc_id`` that has it, there as
+    often as it occurs. Rows with equal ids count as one document. An empty text is one empty line.
 
     The twice-seen filter is broadcast and so is held to ``max_filter_bytes``. A corpus with more
     than about one repeated line per byte of it has more of its unique lines shuffled as suspects.
@@ -155,4 +155,5 @@ def _keys(texts: pa.Array, min_length: int) -> _Keys:
     rows = lines.value_parent_indices().to_numpy()[chosen]
     keys = keys.take(chosen).view(pa.large_binary())
     hashes = map(xxhash.xxh3_64_intdigest, keys.to_numpy(zero_copy_only=False))
-    return _Keys(rows, chosen - lines.offsets.to_numpy()[rows], keys, np.fromiter(hashes, np.uint64))
+    numbers = chosen - lines.offsets.to_numpy()[rows]
+    return _Keys(rows, numbers, keys, np.fromiter(hashes, np.uint64))

@@ -73,7 +73,7 @@ class Mix:
         places = self.schedule.groupBy(*IDENTITY).agg(F.collect_list("start").alias("starts"))
         places = materialised(places, "places")
         extent = 1 + (places.agg(F.max(F.array_max("starts"))).first()[0] or 0)
-        count = max(shuffle_partitions(places.sparkSession), math.ceil(extent / WORDS_PER_PARTITION))
+        count = max(shuffle_partitions(places.sparkSession), extent // WORDS_PER_PARTITION)
         part = F.floor(F.col("start") / math.ceil(extent / count)).cast("int")
         taken = with_decisions(self.docs, places, "source")
         placed = taken.select("row", F.explode("starts").alias("start"))

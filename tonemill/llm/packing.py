@@ -1,4 +1,4 @@
-"""Packing documents into training sequences: online best fit with a bounded number of open windows."""
+"""Packing documents into training sequences: online best fit among a few open windows."""
 
 from __future__ import annotations
 

@@ -157,7 +157,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _limits(counts: DataFrame, rules: Rules) -> DataFrame:
-    """Each group's limits. Tasks sketch their own rows, so a large source shuffles only sketches."""
+    """Each group's limits. Tasks sketch their own rows, so only sketches are shuffled."""
 
     def sketch(signal: Signal) -> Column:
         return F.percentile_approx(signal.value(), [0.25, 0.75], rules.accuracy).alias(signal.name)

@@ -33,7 +33,7 @@ _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 def find_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """For each row: ``doc_id``, ``fingerprint``, ``component_id``, ``component_size``, ``kept``.
 
-    Fingerprints are linked if they differ in at most ``max_distance`` bits, and a component is named
+    Fingerprints are linked if they differ in at most ``max_distance`` bits. A component is named
     after the smallest id in it. Exactly one of its rows is kept, even if that row is repeated.
     Texts without words have the fingerprint zero and are linked like any other.
     """

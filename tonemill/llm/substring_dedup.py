@@ -125,7 +125,9 @@ def _unrepeated_windows(texts: DataFrame, hits: DataFrame, window: int) -> DataF
     return _exchange(marked, partial(_send_windows, window, shards), shards, _find_lone, "misses")
 
 
-def _exchange(rows: DataFrame, send: Callable, shards: int, judge: Callable, name: str) -> DataFrame:
+def _exchange(
+    rows: DataFrame, send: Callable, shards: int, judge: Callable, name: str
+) -> DataFrame:
     """Shuffle parcels to their shards, and gather the positions that these return by document."""
     parcels = map_batches(rows, send, _PARCELS_SCHEMA).repartitionById(shards, "shard")
     places = map_batches(parcels.sortWithinPartitions("kind"), judge, _PLACES_SCHEMA)

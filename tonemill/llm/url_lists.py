@@ -76,7 +76,8 @@ def _with_verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
     intervals = materialised(validity_intervals(entries), "list-intervals")
     in_force = _as_of(_listed_rules(captures.select(capture), intervals), intervals)
     deciding = materialised(in_force.groupBy("capture").agg(F.max("entry").alias("entry")), "urls")
-    rows = captures.select(F.struct("*").alias("row"), capture, F.spark_partition_id().alias("part"))
+    part = F.spark_partition_id().alias("part")
+    rows = captures.select(F.struct("*").alias("row"), capture, part)
     return enrich(rows, deciding, "capture", "part").select(
         "row",
         F.nullif(F.array_join(_labels(F.col("capture.url")), "."), F.lit("")).alias("host"),
