@@ -66,7 +66,7 @@ def test_report_on_four_models(spark, medium_tables, usable, majority_share, tmp
     assert_reports_on(rows, models, majority_share + 0.08)
     assert rows[0]["usable_rows"] == len(usable)
     (report,) = (path.read_text() for path in tmp_path.glob("report/part-*"))
-    assert all(f"{row[metric]}\n" in report for row in rows for metric in ("accuracy", "weighted_f"))
+    assert all(f"{row[name]}\n" in report for row in rows for name in ("accuracy", "weighted_f"))
 
 
 @pytest.mark.parametrize(
@@ -127,7 +127,8 @@ def test_the_better_of_incumbent_and_candidate_is_served(spark, medium_tables):
         if len(fields) == 9 and fields[7] and fields[1] in LABELS
     ]
     assert sorted((row["file_id"], row["text"], row[LABEL]) for row in rows) == sorted(delivered)
-    gains = {role: held_out_gain(rows, LABEL, role) for role in ("incumbent_label", "candidate_label")}
+    roles = ("incumbent_label", "candidate_label")
+    gains = {role: held_out_gain(rows, LABEL, role) for role in roles}
     assert min(gains.values()) > 0.08
     assert all(row["served_label"] == row[max(gains, key=gains.get)] for row in rows)
 

@@ -143,7 +143,8 @@ def test_expiry_counts_each_document_once_however_it_is_run(spark, tmp_path, mon
         message = {"topic": "t", "partition_no": 0, "msg_key": "", "msg_value": "NEUTRAL"}
         rows = [message | {"offset_no": n, "sent_at": at(day, 7, n)} for n, day in offsets_and_days]
         job = topics.SearchIndex(spark, f"{tmp_path}/job")
-        job.catch_up(stream_table(spark, deliver(tmp_path, "topic_messages", rows), "topic_messages"))
+        tables = deliver(tmp_path, "topic_messages", rows)
+        job.catch_up(stream_table(spark, tables, "topic_messages"))
         return job
 
     def die(*_):

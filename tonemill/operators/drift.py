@@ -35,9 +35,11 @@ def term_drift(live: DataFrame, training: DataFrame, period: str) -> DataFrame:
 
     divergence = 0.5 + F.sum(half_of(live_share) + half_of(training_share) - training_share / 2)
     within_bounds = F.greatest(F.lit(0.0), F.least(F.lit(1.0), divergence))
+    unseen = F.sum(F.when(is_unseen, F.col("count")).otherwise(0))
+    commonest_unseen = F.min(F.when(is_unseen, F.struct(-F.col("count"), "term")))
     summary = compared.groupBy(period, "occurrences").agg(
-        (F.sum(F.col("count") * is_unseen.cast("int")) / F.col("occurrences")).alias("unseen_share"),
-        F.min(F.when(is_unseen, F.struct(-F.col("count"), "term")))["term"].alias("top_unseen_term"),
+        (unseen / F.col("occurrences")).alias("unseen_share"),
+        commonest_unseen["term"].alias("top_unseen_term"),
         within_bounds.alias("divergence"),
     )
     return summary.withColumn("divergence", F.when(training_total > 0, F.col("divergence")))

@@ -45,8 +45,9 @@ def map_lots(
 
     An aggregation would keep state for good. This keeps none, and so leaves the checkpoint alone.
     """
-    result = to_arrow_schema(schema.toNullable())
-    return stream.groupBy(lot).applyInArrow(lambda rows: work(rows).cast(result), schema.toNullable())
+    schema = schema.toNullable()
+    result = to_arrow_schema(schema)
+    return stream.groupBy(lot).applyInArrow(lambda rows: work(rows).cast(result), schema)
 
 
 def joined_in_order(text: Column, order: str, separator: str = "") -> Column:

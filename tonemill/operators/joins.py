@@ -50,7 +50,8 @@ def maybe_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     word = F.pmod(hashed, FILTER_WORDS)
     one = F.lit(1).cast("bigint")
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
-    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+    singles = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), singles)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -39,7 +39,8 @@ class Lexicon(ABC):
         """Add ``tallies``: per element of ``sentences``, its lexicon_hits and weight_sum."""
 
         def tally_known(known: Column) -> Column:
-            return F.struct(F.size(known).alias("lexicon_hits"), array_sum(known).alias("weight_sum"))
+            hits = F.size(known).alias("lexicon_hits")
+            return F.struct(hits, array_sum(known).alias("weight_sum"))
 
         known = F.transform("word_weights", lambda weights: F.array_compact(weights))
         tallies = F.transform(known, tally_known).alias("tallies")

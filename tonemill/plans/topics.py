@@ -38,7 +38,7 @@ def search_index_retention(
 
 
 def stream_trending_words(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Per topic and hour, the words that surge against the 24 hours before, with their sentiment."""
+    """Per topic and hour, the words that surge against the day before, with their sentiment."""
     folder = folder or fresh_folder(spark, "trends")
     job = TrendingWords(spark, folder, inputs.stop_words(spark, tables))
     return job.catch_up(stream_table(spark, tables, "topic_messages"))

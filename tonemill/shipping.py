@@ -23,7 +23,7 @@ def ship_package(spark: SparkSession) -> None:
     package = Path(__file__).parent
     if package.is_dir():
         content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in package.rglob("*.py"):
                 archive.write(source, source.relative_to(package.parent))
         path = f"{fresh_folder(spark, 'sources')}.zip"

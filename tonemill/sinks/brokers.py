@@ -84,10 +84,11 @@ class KafkaBroker:
 
     def subscribe(self, spark: SparkSession, *topics: str) -> DataFrame:
         """The topics' messages as a stream, from the first one on."""
+        batch_size = spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE
         settings = self._settings(
             subscribe=",".join(topics),
             startingOffsets="earliest",
-            maxOffsetsPerTrigger=str(spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE),
+            maxOffsetsPerTrigger=str(batch_size),
         )
         reader = spark.readStream.format("kafka").options(**settings).option("includeHeaders", True)
         return from_kafka_records(reader.load())

@@ -68,7 +68,8 @@ class BatchTable:
         near = self.read()
         for name in columns:
             if listed is None:
-                near = near.where(F.col(name).between(*values.agg(F.min(name), F.max(name)).first()))
+                lowest, highest = values.agg(F.min(name), F.max(name)).first()
+                near = near.where(F.col(name).between(lowest, highest))
             else:
                 near = near.where(F.col(name).isin({row[name] for row in listed}))
         return near

@@ -38,7 +38,7 @@ WHOLE_FILE_BYTES = 32 << 20
 
 
 def restore_files(archive: DataFrame, folder: str) -> str:
-    """Write each archived ``csv_text``, byte for byte, as ``delivery_<file_id>.csv`` in a new folder.
+    """Write each ``csv_text``, byte for byte, as ``delivery_<file_id>.csv`` in a new folder.
 
     Spark's own writers cannot name a file, so the tasks write them. A retried task writes the same
     bytes under the same names.

@@ -78,7 +78,7 @@ class SearchIndex(StreamJob):
         self.table.keep_only(~is_old)
 
     def read_with_expired(self) -> DataFrame:
-        """What the charts add up: each remaining document, and each hourly count of expired ones."""
+        """What the charts add up: the remaining documents, and hourly counts of expired ones."""
         documents = self.table.read().select(
             "topic",
             period_start(F.col("sent_at"), HOUR).alias("hour_start"),
