@@ -5,7 +5,8 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, nulls_last
 from tests.support import assert_same_rows, in_order, run_sql, tuples
-from tonemill.llm import jobs, jobs_sql
+from tonemill.llm import jobs_sql
+from tonemill.llm.__main__ import main
 from tonemill.llm.bloom import HASHES_PER_WORD, BloomFilter
 from tonemill.llm.line_dedup import remove_shared_lines
 
@@ -47,9 +48,10 @@ def test_a_filter_keeps_its_members_and_suspects_few_others():
     assert seen.may_contain(others).mean() < 0.01
 
 
-def test_the_job_equals_its_statement(spark, medium_tables):
+def test_the_job_run_from_the_command_line_equals_its_statement(spark, medium_tables, tmp_path):
+    main(["shared_lines", "--tables", medium_tables, "--output", f"{tmp_path}/out"])
     expected = run_sql(jobs_sql.SHARED_LINES, medium_tables)
-    assert_same_rows(jobs.shared_lines(spark, medium_tables), expected)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
 
 
 def test_no_documents(no_docs):

@@ -40,6 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 def test_the_stored_corpus_becomes_full_sequences(spark, small_tables):
     filled = Counter()
     for piece in records(corpus_pipeline.run(spark, small_tables)):
+        assert len(piece["token_ids"]) == 4 * piece["length"]
         filled[piece["sequence_id"]] += piece["length"]
     assert max(filled.values()) == 2048
     assert filled.total() > 0.98 * 2048 * (len(filled) - 1)

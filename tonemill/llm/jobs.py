@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonemill.llm.encoding import ID_TYPE, Encoder
@@ -40,7 +40,7 @@ def stored_token_ids(
 
 def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies among training sequences of 2,048 tokens."""
-    return packed_pieces(_documents(spark, tables), tokenizers)
+    return packed_pieces(_documents(spark, tables), tokenizers).drop("token_ids")
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
@@ -91,23 +91,44 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return judge_quality(_documents(spark, tables))
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        stored_token_ids,
+        packed_sequences,
+        source_mix,
+        importance_sample,
+        exact_duplicates,
+        shared_lines,
+        repeated_passages,
+        near_duplicates,
+        quality_verdicts,
+    )
+}
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """A mix as large as the corpus, in which no source is used more than three times over."""
     return mix_sources(docs, cycling_weights(SOURCE_WEIGHTS), budget_share=1.0, max_epochs=3)
 
 
 def packed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Pack documents, and list the pieces with a checksum of the ids that their sequence holds."""
-
-    def with_checksum(piece: Column) -> Column:
-        start, length = (piece[name] * ID_TYPE.itemsize for name in ("offset", "length"))
-        return piece.withField("ids_crc32", F.crc32(F.substring("token_ids", start + 1, length)))
-
+    """Pack documents, and list the pieces with the ids that their sequence holds for them."""
     encoder = Encoder(_tokenizer_file(tokenizers, "byte_bpe_50k.json"), end_id=1)
     sequences = pack_documents(docs, encoder, length=2048)
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
-    in_document = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
-    return pieces.select(*in_document, "sequence_id", "offset", "row_number")
+    first_byte, n_bytes = (F.col(name) * ID_TYPE.itemsize for name in ("offset", "length"))
+    own_ids = F.substring("token_ids", first_byte + 1, n_bytes)
+    return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32(own_ids).alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+        "row_number",
+        own_ids.alias("token_ids"),
+    )
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
