@@ -37,7 +37,7 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all rows into sequences of 2,048 tokens, and list the pieces."""
+    """Pack all rows into sequences of 2,048 tokens, and list the pieces with their ids."""
     return packed_pieces(docs)
 
 
