@@ -51,6 +51,8 @@ SHORT_TEXT_BYTES = 8 << 10
 _INDEX_SCHEMA = """
     doc_id bigint, start bigint, n_tokens bigint, shard string, offset bigint, n_bytes bigint
 """
+# Segments of 200 bytes, scored by runs of 6, chosen from all samples.
+_TRAINER = {"k": 200, "d": 6, "split_point": 1.0}
 _SKIPPABLE_FRAME = 0x184D2A50
 _TOKENS_PER_READ = 1 << 20
 
@@ -129,7 +131,7 @@ def _train_dictionary(texts: DataFrame, encoder: Broadcast, documents: int, leve
     if sum(map(len, samples)) <= 2 * DICTIONARY_BYTES:
         # Too little to train on, but Zstandard takes any bytes as a dictionary.
         return b"".join(samples)[:DICTIONARY_BYTES].rjust(8, b"\0")
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=6, level=level).as_bytes()
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, level=level, **_TRAINER).as_bytes()
 
 
 def _write_shard(
