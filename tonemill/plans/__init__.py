@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of tables.
 
 Every job takes ``(spark, tables)``, where ``tables`` is the folder that holds ``<name>.parquet``,
-and returns a DataFrame. Jobs that store something do so in a fresh folder under
-``spark.checkpoint.dir``; the operators they call take explicit paths instead.
+and returns a DataFrame. Jobs that store something do so in their argument ``folder``, by default a
+fresh one under ``spark.checkpoint.dir``.
 
 Each ``<module>_sql`` states the results of ``<module>`` in DuckDB SQL, for the tests.
 """

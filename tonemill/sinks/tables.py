@@ -41,7 +41,7 @@ class _Folder(NamedTuple):
 
 
 class BatchTable:
-    """A table that only grows."""
+    """A table to which batches are appended."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
@@ -104,8 +104,7 @@ class BatchTable:
     def _folders(self) -> list[_Folder]:
         """The committed folders that together hold every batch once, oldest first."""
         current: list[_Folder] = []
-        newest_first = sorted(self._listed(), reverse=True)
-        for folder in sorted(newest_first, key=lambda folder: (folder.first, -folder.last)):
+        for folder in sorted(self._listed(), key=lambda f: (f.first, -f.last, -f.revision)):
             covered = current and folder.first <= current[-1].last
             if not covered and files.is_committed(self.spark, folder.path):
                 current.append(folder)
