@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and off the full hour, so that any use of local time shows.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        # Most of a tiny job's time goes into compiling its code, so that is kept and shared.
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
