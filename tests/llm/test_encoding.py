@@ -14,7 +14,10 @@ from tonemill.llm import encoding
 from tonemill.llm.encoding import Encoder
 
 NAMES = ("byte_bpe_50k.json", "word_bpe_49k.json")
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　.,'!7aZéΣİя日😀́", "'s", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\0.,'!-#~@[7aZéß×÷Σİя日😀\u0301",
+    *("'s", "  ", "the", "<|endoftext|>", " ~", " word"),
+]
 
 
 def encode(encoder: Encoder, texts) -> list[list[int]]:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import re
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +19,10 @@ ID_TYPE = np.dtype("<u4")
 
 ENCODING_SLICE_BYTES = 4 << 20
 MEMO_BYTES = 32 << 20
-_BYTES_PER_CALL = 32 << 10
+_BYTES_PER_CALL = 16 << 10
+_MARKER = b" ~"
+# Punctuation that never joins the letter before it; an apostrophe may.
+_IS_STOP = np.isin(np.arange(256), list(b'!"#$%&()*,-./:;?'))
 
 # Normalizers and pre-tokenizers that never look across the end of a word.
 _WORDWISE_STEPS = (
@@ -62,18 +63,18 @@ class Encoder:
         largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2") if largest_id < 1 << 16 else ID_TYPE
         self.wordwise = _is_wordwise(json.loads(definition))
+        self._marker_ids = self._ids_of(_MARKER)
         self._fragments = self._fragment_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each UTF-8 text, followed by the end id."""
-        if self.wordwise:
-            data, bounds = flat_bytes(texts)
-            cuts = _word_ends(data, bounds)
-            ids, offsets = flat_bytes(self._recall(cut_bytes(data, cuts)))
-            offsets = offsets[np.searchsorted(cuts, bounds)]
-        else:
-            ids, offsets = flat_bytes(self._tokenize(texts))
-        ends = offsets[1:] // self.id_type.itemsize
+        if not self.wordwise:
+            whole = (self._ids_of(text.as_py()) for text in texts)
+            return [np.append(ids, self.end_id).astype(self.id_type) for ids in whole]
+        data, bounds = flat_bytes(texts)
+        cuts = _word_ends(data, bounds)
+        ids, offsets = flat_bytes(self._recall(cut_bytes(data, cuts)))
+        ends = offsets[np.searchsorted(cuts, bounds[1:])] // self.id_type.itemsize
         closed = np.insert(ids.view(self.id_type), ends, self.end_id)
         return np.split(closed, ends + np.arange(1, len(ends) + 1))[:-1]
 
@@ -91,43 +92,71 @@ class Encoder:
         # Frequent words are met early, so a full memo gives up its latest entries.
         while self._fragments.nbytes + self._fragment_ids.nbytes > MEMO_BYTES:
             count = len(self._fragments) * 3 // 4
-            self._fragments, self._fragment_ids = self._fragments[:count], self._fragment_ids[:count]
+            self._fragments = self._fragments[:count]
+            self._fragment_ids = self._fragment_ids[:count]
         return ids
 
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.large_binary())]
-        for start, stop in stretches(pc.binary_length(texts).to_numpy(), _BYTES_PER_CALL):
-            raw = texts[start:stop].to_numpy(zero_copy_only=False)
-            strings = [text.decode(errors="replace") for text in raw]
-            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encoded]
-            ids = np.fromiter(chain.from_iterable(lists), self.id_type)
-            parts.append(cut_bytes(ids, offsets_of(np.fromiter(map(len, lists), np.int64))))
-        return pa.concat_arrays(parts)
+    def _tokenize(self, fragments: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(fragments)
+        is_word = _is_gap(data)[bounds[:-1]] & _ends_visible(data)[bounds[1:] - 1]
+        words = fragments.filter(is_word)
+        groups = stretches(np.diff(bounds)[is_word], _BYTES_PER_CALL)
+        parts = [self._together(words[start:stop]) for start, stop in groups]
+        words_first = pa.concat_arrays([*parts, self._one_by_one(fragments.filter(~is_word))])
+        return words_first.take(np.argsort(np.argsort(~is_word, kind="stable")))
+
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Encode words as one text with a marker word between them, which spares a call each."""
+        ids = self._ids_of(_MARKER.join(words.to_numpy(zero_copy_only=False)))
+        breaks = np.flatnonzero(ids == self._marker_ids[:, None])
+        if len(self._marker_ids) != 1 or len(breaks) != len(words) - 1:
+            return self._one_by_one(words)
+        counts = np.diff(breaks, prepend=-1, append=len(ids)) - 1
+        return cut_bytes(np.delete(ids, breaks), offsets_of(counts))
+
+    def _one_by_one(self, fragments: pa.Array) -> pa.Array:
+        ids = [self._ids_of(fragment).tobytes() for fragment in fragments.to_pylist()]
+        return pa.array(ids, pa.large_binary())
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        texts = [text.decode(errors="replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)
 
 
 def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of texts, and the offsets at which a word meets white space, '.' or ','."""
-    visible = between(data, "!", "~")
-    # The second byte of U+00C0 to U+07FF, none of which is white space.
-    visible[1:] |= between(data[:-1], "\xc3", "\xdf") & (data[1:] >= 0x80)
-    gap = (data == SPACE) | (data == ord("\n"))
-    stop = (data == ord(".")) | (data == ord(","))
+    """The bounds of texts, and the offsets at which a word meets white space or punctuation."""
+    letter = between(data | 0x20, "a", "z")
+    # The second byte of U+00C0 to U+00FF, which are letters except for two arithmetic signs.
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] >> 6 == 2) & (data[1:] | 0x20 != 0xB7)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (visible[:-1] & gap[1:]) | (between(data[:-1], "a", "z") & stop[1:])
+    cut[1:-1] = (_ends_visible(data)[:-1] & _is_gap(data)[1:]) | (letter[:-1] & _IS_STOP[data[1:]])
     cut[bounds] = True
     return np.flatnonzero(cut)
 
 
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == SPACE) | (data == ord("\n"))
+
+
+def _ends_visible(data: np.ndarray) -> np.ndarray:
+    """Whether each byte ends a visible ASCII character, or one from U+00C0 to U+07FF."""
+    visible = between(data, "!", "~")
+    visible[1:] |= between(data[:-1], "\xc3", "\xdf") & (data[1:] >= 0x80)
+    return visible
+
+
 def _is_wordwise(definition: dict) -> bool:
     def is_among(step: dict, kinds: tuple[dict, ...]) -> bool:
         return any(kind.items() <= step.items() for kind in kinds)
 
     steps = _steps(definition["normalizer"]) + _steps(definition["pre_tokenizer"])
     splitters = [step for step in steps if not is_among(step, _WORDWISE_STEPS)]
-    spans_words = any(
-        token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
-        for token in definition["added_tokens"]
+    added = definition["added_tokens"]
+    data, bounds = flat_bytes(pa.array([token["content"] for token in added], pa.binary()))
+    spans_words = len(_word_ends(data, bounds)) > len(bounds) or any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"]
+        for token in added
     )
     return len(splitters) == 1 and is_among(splitters[0], _WORD_SPLITTERS) and not spans_words
 
