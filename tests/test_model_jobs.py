@@ -90,12 +90,12 @@ def test_grid_search(spark, medium_tables, usable, job, grid):
     assert best["mean_f"] > 0.63 and best["test_accuracy"] > 0.63
 
 
-def test_boosted_trees_are_tuned_on_a_corner_of_their_grid(spark, medium_tables, monkeypatch):
-    corner = replace(BOOSTED_TREES, grid={"max_depth": (5,), "rounds": (10,)})
-    monkeypatch.setattr(training.models, "BOOSTED_TREES", corner)
+def test_boosted_trees_are_tuned_on_half_of_their_grid(spark, medium_tables, monkeypatch):
+    few_rounds = replace(BOOSTED_TREES, grid={**BOOSTED_TREES.grid, "rounds": (10,)})
+    monkeypatch.setattr(training.models, "BOOSTED_TREES", few_rounds)
     rows = records(training.boosted_trees_grid_search(spark, medium_tables))
     (best,) = (row for row in rows if row["chosen"])
-    assert [row["buckets"] for row in rows] == list(SIZES)
+    assert [(row["buckets"], row["max_depth"]) for row in rows] == list(product(SIZES, (5, 10)))
     assert best["mean_f"] == max(row["mean_f"] for row in rows) > 0.63
     assert best["test_accuracy"] > 0.63
 
