@@ -40,7 +40,7 @@ def feed_to_dashboard(spark: SparkSession, tables: str, folder: str | None = Non
     lines = stream_table(spark, tables, "feed_lines", spread=True)
     folder = folder or fresh_folder(spark, "dashboard")
     broker = _publish(spark, tables, statuses(lines), f"{folder}/producer")
-    consumer = HourlyMessages(spark, f"{folder}/consumer")
+    consumer = HourlyMessages(spark, f"{folder}/consumer", rereads=False)
     return consumer.catch_up(as_topic_messages(broker.subscribe(spark, inputs.TOPIC)))
 
 

@@ -63,9 +63,12 @@ class BatchTable:
 
         For a column that the table is divided by, the other parts are not read at all.
         """
+        folders = self._folders()
+        near = self._rows(folders)
+        if not folders:
+            return near
         values = rows.select(*columns).distinct()
         listed = rows_if_at_most(values, _MAX_LISTED_VALUES)
-        near = self.read()
         for name in columns:
             if listed is None:
                 lowest, highest = values.agg(F.min(name), F.max(name)).first()

@@ -187,11 +187,14 @@ class LatestLabels(StreamJob):
 
 
 class HourlyMessages(StreamJob):
-    """Keeps the number of messages per hour and sentiment, a message read twice counting once."""
+    """Keeps the number of messages per hour and sentiment, a message read twice counting once.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A source that is known to have no ``rereads`` is spared the ledger.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rereads: bool = True):
         super().__init__(spark, folder)
-        self.ledger = OffsetLedger(spark, f"{folder}/ledger")
+        self.ledger = OffsetLedger(spark, f"{folder}/ledger") if rereads else None
         self.table = KeyedTable(
             spark,
             f"{folder}/hours",
@@ -205,7 +208,13 @@ class HourlyMessages(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         day, hour = utc_day(F.col("period")), period_start(F.col("period"), HOUR)
-        with self.ledger.count_new(batch, batch_id) as new:
+        if self.ledger:
+            counting = self.ledger.count_new(batch, batch_id)
+        else:
+            period = period_start(F.col("sent_at"), HOUR).alias("period")
+            groups = batch.groupBy(period, "sentiment")
+            counting = cached(groups.agg(F.count("*").alias("messages")))
+        with counting as new:
             hours = new.groupBy(day.alias("day"), hour.alias("hour_start"), "sentiment")
             increments = hours.agg(F.sum("messages").alias("messages"))
             self.table.write(added_to_totals(self.table, increments), batch_id)
