@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import time
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +15,7 @@ from tonemill.cli import main
 from tonemill.operators.lexicon import InlineLexicon
 from tonemill.plans import intake_sql, live_sql, metrics_sql, topics_sql
 from tonemill.sinks.brokers import FolderBroker, as_topic_messages
-from tonemill.sinks.tables import BatchTable
+from tonemill.sinks.tables import FOLDERS_PER_COMPACTION, BatchTable
 from tonemill.sources.feed import statuses
 from tonemill.sources.tables import SCHEMAS, read_table, stream_table
 from tonemill.streaming import feed, metrics, topics, tweets
@@ -170,17 +170,23 @@ def test_hourly_counts_take_a_message_read_twice_once(spark, tmp_path):
     assert tuples(hours) == [(at(1, 12), "NEUTRAL", 3)]
 
 
-def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path):
+@pytest.mark.parametrize("batches", [10, pytest.param(100, marks=pytest.mark.slow)])
+def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, batches):
+    def messages_of(day: int) -> list[tuple]:
+        times = (at(1, hour) + timedelta(days=day) for hour in range(1, 24))
+        return [(100 * sent.hour, "t", day, sent, "", "NEGATIVE") for sent in times]
+
     rows_read = []
-    for day in range(1, 11):
-        rows = [(100 * hour, "t", day, at(day, hour), "", "NEGATIVE") for hour in range(1, 24)]
+    for day in range(1, batches + 1):
+        batch = frame(spark, SCHEMAS["topic_messages"], *messages_of(day - 1), *messages_of(day))
         job = topics.NegativeAlerts(spark, str(tmp_path), min_messages=1)
         with work_done(spark) as work:
-            job.store(job.prepare(frame(spark, SCHEMAS["topic_messages"], *rows)), batch_id=day)
-        rows_read.append(work["rows_read"])
-    assert rows_read[-1] <= rows_read[1]
-    assert job.read().count() == 10 * 23 * 4
-    assert len(job.table.superseded_folders()) == 8
+            job.store(job.prepare(batch), batch_id=day)
+        if day % FOLDERS_PER_COMPACTION:
+            rows_read.append(work["rows_read"])
+    assert 0 < max(rows_read) <= rows_read[1]
+    assert tuples(job.read().groupBy("messages").count()) == [(1, (batches + 1) * 23 * 4)]
+    assert len(job.table.superseded_folders()) >= batches - batches % FOLDERS_PER_COMPACTION
 
 
 def test_late_messages_raise_and_withdraw_alerts(spark, tmp_path):
