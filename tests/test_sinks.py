@@ -62,6 +62,17 @@ def test_compaction_keeps_the_rows_and_removes_only_this_writers_folders(
     assert len(list(tmp_path.iterdir())) == 2
 
 
+def test_dropped_rows_leave_the_disk_and_only_their_folders_are_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, key=["name"], partition_by=["name"])
+    table.write(frame(spark, VERSIONS, ("gone", 0, "x"), ("a", 0, "old"), ("b", 0, "x")))
+    table.write(frame(spark, VERSIONS, ("a", 1, "new")))
+    untouched = max(tmp_path.iterdir())
+    table.keep_only(F.col("name") != "gone")
+    assert tuples(table.read()) == [("a", 1, "new"), ("b", 0, "x")]
+    assert max(tmp_path.iterdir()) == untouched
+    assert list(tmp_path.rglob("name=gone")) == []
+
+
 def test_messages_survive_the_trip_through_kafka_records(spark):
     messages = frame(spark, brokers.MESSAGE_SCHEMA, ("\U0001f389", "POSITIVE", at(1, 2), 7, "joy"))
     written = brokers.to_kafka_records(messages)

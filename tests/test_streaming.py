@@ -148,13 +148,21 @@ def test_expiry_counts_each_document_once_however_it_is_run(spark, tmp_path, mon
         return job
 
     def die(*_):
-        raise ConnectionError("died before removing the documents")
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(BatchTable, "keep_only", die)
-        index((1, 1), (20, 1), (3, 2), (4, 3)).expire(date(2025, 3, 2))
+        raise ConnectionError("died halfway through the expiry")
+
+    def chart() -> list[int]:
+        hours = job.read_with_expired().groupBy("hour_start").sum("messages")
+        return [messages for _, messages in tuples(hours)]
+
+    job = index((1, 1), (20, 1), (3, 2), (4, 3))
+    for table, step in ((job.expired_counts, "write"), (job.table, "keep_only")):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(table, step, die)
+            job.expire(date(2025, 3, 2))
+        assert chart() == [2, 1, 1]
     main(["expire", f"{tmp_path}/job", "--before", "2025-03-02"])
     job = index((1, 1), (40, 1))
+    assert chart() == [3, 1, 1]
     job.expire(date(2025, 3, 3))
     store = job.read_with_expired().select("hour_start", "offset_no", "expired", "messages")
     expired = [(at(1, 7), None, True, 3), (at(2, 7), None, True, 1)]

@@ -100,9 +100,16 @@ class BatchTable:
         self._compact([*folders, self._commit(rows, batch_id, batch_id)])
 
     def keep_only(self, condition: Column) -> None:
-        """Rewrite the table as one folder that holds just the rows which meet the condition."""
-        if folders := self._folders():
-            self._rewrite(folders, self._rows(folders).where(condition))
+        """Drop the rows that fail a condition, on which all versions of a row must agree.
+
+        Only the folders that hold such rows are rewritten. Those of them that this writer has made
+        are removed at once, so a read that began earlier has to start again.
+        """
+        for folder in self._folders():
+            rows = self._rows([folder])
+            if not rows.where(~condition.eqNullSafe(True)).isEmpty():
+                self._rewrite([folder], rows.where(condition))
+        self._remove_own_rewritten_folders(grace_seconds=0)
 
     def _folders(self) -> list[_Folder]:
         """The committed folders that together hold every batch once, oldest first."""
@@ -145,7 +152,7 @@ class BatchTable:
             if newest[0].last - newest[0].first > newest[-1].last - newest[-1].first:
                 break
             folders[-FOLDERS_PER_COMPACTION:] = [self._rewrite(newest, self._rows(newest))]
-        self._remove_own_rewritten_folders()
+        self._remove_own_rewritten_folders(READER_GRACE_SECONDS)
 
     def _rewrite(self, folders: Sequence[_Folder], rows: DataFrame) -> _Folder:
         merged = self._commit(rows, folders[0].first, folders[-1].last)
@@ -153,10 +160,10 @@ class BatchTable:
             self._rewritten_at[folder] = time.monotonic()
         return merged
 
-    def _remove_own_rewritten_folders(self) -> None:
+    def _remove_own_rewritten_folders(self, grace_seconds: float) -> None:
         """Folders that an earlier run wrote are ignored once rewritten, but never removed."""
         for folder, since in list(self._rewritten_at.items()):
-            if time.monotonic() - since >= READER_GRACE_SECONDS:
+            if time.monotonic() - since >= grace_seconds:
                 files.remove_folder(self.spark, folder.path)
                 self._own_folders.remove(folder)
                 del self._rewritten_at[folder]

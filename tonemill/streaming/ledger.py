@@ -60,9 +60,17 @@ class OffsetLedger:
             days = checkpointed(cells.select("day").distinct())
         return _counts(self.table.read_near(days, "day"), "seen")
 
+    def count_others(self, messages: DataFrame) -> DataFrame:
+        """The numbers of entered messages that are not among these, but are of the same days."""
+        cells = checkpointed(_arrived(messages))
+        days = cells.select("day").distinct()
+        entered = self.table.read_near(days, "day").join(days, "day", "left_semi")
+        others = F.col("seen").bitwiseAND(F.bitwise_not(F.coalesce("arrived", F.lit(0))))
+        return _counts(entered.join(cells, _CELL, "left").withColumn("others", others), "others")
+
     @contextmanager
     def _entering(self, messages: DataFrame, batch_id: int | None) -> Iterator[DataFrame]:
-        cells = _with_cell(messages).groupBy(*_CELL).agg(F.bit_or(_bit()).alias("arrived"))
+        cells = _arrived(messages)
         with (
             cached(cells),
             cached(cells.join(self.table.read_near(cells, *_TIME), _CELL, "left")) as matched,
@@ -72,6 +80,10 @@ class OffsetLedger:
             self.table.write(matched.withColumn("seen", arrived.bitwiseOR(seen)), batch_id)
 
 
+def _arrived(messages: DataFrame) -> DataFrame:
+    return _with_cell(messages).groupBy(*_CELL).agg(F.bit_or(_bit()).alias("arrived"))
+
+
 def _with_cell(messages: DataFrame) -> DataFrame:
     sent = F.col("sent_at")
     return messages.withColumns(

@@ -71,10 +71,7 @@ class SearchIndex(StreamJob):
         a run may be interrupted or repeated, and a message that is indexed again still counts once.
         """
         is_old = F.col("index_day") < F.lit(cut_off)
-        periods = self.expired.enter(self.table.read().where(is_old))
-        hour = period_start(F.col("period"), HOUR).alias("hour_start")
-        hours = periods.groupBy("topic", hour, "sentiment").agg(F.sum("messages").alias("messages"))
-        self.expired_counts.write(hours)
+        self.expired_counts.write(_by_hour(self.expired.enter(self.table.read().where(is_old))))
         self.table.keep_only(~is_old)
 
     def read_with_expired(self) -> DataFrame:
@@ -89,9 +86,25 @@ class SearchIndex(StreamJob):
             F.lit(False).alias("expired"),
             F.lit(1).cast("bigint").alias("messages"),
         )
-        counts = self.expired_counts.read().withColumn("expired", F.lit(True))
+        counts = self._counts_of_removed().withColumn("expired", F.lit(True))
         return documents.unionByName(counts, allowMissingColumns=True)
 
+    def _counts_of_removed(self) -> DataFrame:
+        """The stored counts, without the messages that also have a document.
+
+        Such documents are left by an interrupted expiry, or have been indexed again since. Their
+        days are counted from the ledger, which is never behind the documents' removal.
+        """
+        counts = self.expired_counts.read()
+        expired_days = self.expired.table.read().select(F.col("day").alias("index_day"))
+        lingering = self.table.read_near(expired_days, "index_day")
+        if lingering.isEmpty():
+            return counts
+        days = lingering.select("index_day").distinct()
+        settled = counts.join(days, utc_day(F.col("hour_start")) == F.col("index_day"), "left_anti")
+        recounted = _by_hour(self.expired.count_others(lingering))
+        return settled.unionByName(recounted.where(F.col("messages") > 0))
+
 
 class SentimentCounts(StreamJob):
     """Keeps each topic's number and share of messages per sentiment; other values are INVALID."""
@@ -223,6 +236,11 @@ class HourlyMessages(StreamJob):
         return self.table.read().drop("day")
 
 
+def _by_hour(periods: DataFrame) -> DataFrame:
+    hour = period_start(F.col("period"), HOUR).alias("hour_start")
+    return periods.groupBy("topic", hour, "sentiment").agg(F.sum("messages").alias("messages"))
+
+
 def _with_sentiment(messages: DataFrame) -> DataFrame:
     value = F.col("msg_value")
     sentiment = F.when(value.isin(*SENTIMENTS), value).otherwise(INVALID)
