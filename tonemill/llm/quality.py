@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonemill.functions.reuse import let
+from tonemill.llm.quantiles import merge, quantiles, sketch
 from tonemill.llm.rows import (
     IDENTITY,
     doc_id,
@@ -57,13 +58,13 @@ class Rules:
     A signal may lie ``reach`` interquartile ranges beyond them. Such fences reject nothing in a
     clean group, unlike a fixed percentile, and hold until a quarter of a group has the same flaw.
     A group with fewer than ``min_documents`` borrows the quartiles of its language, or failing that
-    of the corpus. The sketches place a quartile to within 1 / ``accuracy`` of the documents.
+    of the corpus. The sketches give a quartile with a relative error of at most ``precision``.
     """
 
     signals: Sequence[Signal] = SIGNALS
     reach: float = 6.0
     min_documents: int = 50
-    accuracy: int = 2000
+    precision: float = 0.001
 
 
 def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -157,10 +158,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _limits(counts: DataFrame, rules: Rules) -> DataFrame:
-    """Each group's limits. Tasks sketch their own rows, so only sketches are shuffled."""
-
-    def sketch(signal: Signal) -> Column:
-        return F.percentile_approx(signal.value(), [0.25, 0.75], rules.accuracy).alias(signal.name)
+    """Each group's limits, from its own quartiles or from borrowed ones."""
 
     def fences(signal: Signal) -> Column:
         lower, upper = (F.col("quartiles")[signal.name][side] for side in (0, 1))
@@ -168,12 +166,7 @@ def _limits(counts: DataFrame, rules: Rules) -> DataFrame:
         low = lower - margin if signal.two_sided else F.lit(0.0)
         return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(signal.name)
 
-    summary = materialised(
-        counts.withColumn("language", F.col("group.language"))
-        .rollup("language", "group")
-        .agg(F.count("*").alias("size"), F.struct(*map(sketch, rules.signals)).alias("quartiles")),
-        "quartiles",
-    )
+    summary = materialised(_quartiles(counts, rules), "quartiles")
     trusted = F.when(F.col("size") >= rules.min_documents, F.col("quartiles"))
     pooled = summary.where(F.col("group").isNull())
     of_corpus = pooled.where(F.col("language").isNull()).select("quartiles").scalar()
@@ -181,3 +174,27 @@ def _limits(counts: DataFrame, rules: Rules) -> DataFrame:
     groups = enrich(summary.where(F.col("group").isNotNull()), languages, "language", "group")
     chosen = groups.withColumn("quartiles", F.coalesce(trusted, F.col("of_language"), of_corpus))
     return chosen.select("group", F.struct(*map(fences, rules.signals)).alias("limits"))
+
+
+def _quartiles(counts: DataFrame, rules: Rules) -> DataFrame:
+    """The size and quartiles of each group, each language (no group) and the corpus (neither).
+
+    Only the groups are sketched from documents. The wider sketches are merged from theirs.
+    """
+    names = F.lit([signal.name for signal in rules.signals])
+    values = F.map_from_arrays(names, F.array(*(signal.value() for signal in rules.signals)))
+    measured = counts.select("group", F.explode(values).alias("signal", "value"))
+    of_groups = sketch(measured, ["group", "signal"], "value", rules.precision)
+    depth, scope = F.col("depth"), ["language", "group", "signal"]
+    scoped = of_groups.withColumn("depth", F.explode(F.lit([0, 1, 2]))).withColumns(
+        {
+            "language": F.when(depth > 0, F.col("group.language")),
+            "group": F.when(depth > 1, F.col("group")),
+        }
+    )
+    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", "quantiles")))
+    return (
+        quantiles(merge(scoped, scope), scope, [0.25, 0.75])
+        .groupBy("language", "group")
+        .agg(F.max("size").alias("size"), by_signal.alias("quartiles"))
+    )
