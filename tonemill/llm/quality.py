@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,7 @@ MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ def _count(docs: DataFrame) -> DataFrame:
         whole_text().alias("text"),
         F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words"),
         F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-    )
+    ).withColumn("window_keys", _window_keys(F.col("words")))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
@@ -119,7 +120,7 @@ def _count(docs: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("words"), F.col("window_keys")),
     }
     longs = (count.cast("bigint").alias(name) for name, count in counts.items())
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
@@ -128,18 +129,36 @@ def _count(docs: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that the text has twice, in n log n steps within the row."""
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start + step] for step in range(REPEAT_WINDOW)]
+
+
+def _window_keys(words: Column) -> Column:
+    """One long per window, in sorted order: part of the window's hash, and below that its start."""
+
+    def key(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, start)), _START_BITS) + start
+
+    return F.sort_array(F.transform(F.slice(words, REPEAT_WINDOW, F.size(words)), key))
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+def _repeated_words(words: Column, window_keys: Column) -> Column:
+    """How many words lie in a window that the text has twice, in n log n steps within the row.
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    Longs sort far faster than texts, so only windows that share a hash are compared by their words.
+    """
+
+    def twins(ordered: Column, part: Callable[[Column], Column]) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            before, after = (part(F.get(ordered, place + step)) for step in (-1, 1))
+            return (part(item) == before) | (part(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    def spelled_out(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        text = F.concat_ws(" ", *_window(words, start))
+        return F.struct(text.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def newly_covered(start: Column, place: Column) -> Column:
@@ -147,14 +166,10 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
-        starts = let(F.sort_array(placed), repeated_starts)
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(starts, covered))
-
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    candidates = twins(window_keys, lambda key: F.shiftright(key, _START_BITS))
+    by_words = F.sort_array(F.transform(candidates, spelled_out))
+    repeated = let(by_words, lambda ordered: twins(ordered, lambda window: window["words"]))
+    return let(F.sort_array(repeated["start"]), covered)
 
 
 def _limits(counts: DataFrame, rules: Rules) -> DataFrame:
