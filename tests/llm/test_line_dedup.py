@@ -5,10 +5,14 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, nulls_last
 from tests.support import assert_same_rows, in_order, run_sql, tuples
-from tonemill.llm import jobs_sql
+from tonemill.llm import bloom, jobs_sql
 from tonemill.llm.__main__ import main
 from tonemill.llm.bloom import HASHES_PER_WORD, BloomFilter
-from tonemill.llm.line_dedup import remove_shared_lines
+from tonemill.llm.line_dedup import remove_shared_lines, suspect_lines
+
+either_filter = pytest.mark.parametrize(
+    "max_filter_bytes", [0, 1 << 20], ids=["sharded filter", "whole filter"]
+)
 
 
 def by_hand(rows) -> list[tuple]:
@@ -23,12 +27,18 @@ def by_hand(rows) -> list[tuple]:
     return in_order(results)
 
 
-def test_odd_rows(odd_docs, either_join):
-    assert tuples(remove_shared_lines(odd_docs)) == by_hand(ODD_ROWS)
+@either_filter
+def test_odd_rows(odd_docs, either_join, max_filter_bytes):
+    result = remove_shared_lines(odd_docs, max_filter_bytes=max_filter_bytes)
+    assert tuples(result) == by_hand(ODD_ROWS)
 
 
-@pytest.mark.parametrize("max_filter_bytes", [8, 1 << 20])
-def test_which_lines_count_as_equal_whatever_the_filter_suspects(spark, max_filter_bytes):
+@either_filter
+@pytest.mark.parametrize("hashes_per_word", [HASHES_PER_WORD, 10_000], ids=["roomy", "overfull"])
+def test_which_lines_count_as_equal_whatever_the_filter_suspects(
+    spark, monkeypatch, max_filter_bytes, hashes_per_word
+):
+    monkeypatch.setattr(bloom, "HASHES_PER_WORD", hashes_per_word)
     rows = [
         (3, "Ten chars!\nnine char\nÉÉÉÉÉÉÉÉÉÉ\n😀😀😀😀😀😀😀😀😀\nonly in this one\nonly in this one"),
         (1, " ten CHARS!\r\nten chars!\nnine char\néééééééééé\n😀😀😀😀😀😀😀😀😀"),
@@ -40,6 +50,15 @@ def test_which_lines_count_as_equal_whatever_the_filter_suspects(spark, max_filt
     assert [n_dropped for _, _, n_dropped, _ in result[:5]] == [0, 1, 1, 0, 2]
 
 
+@either_filter
+def test_all_repeats_are_suspected_and_few_other_lines(spark, max_filter_bytes):
+    rows = [(n, f"unique line {n}\ndistant twin {n % 2000}\nin every text") for n in range(4000)]
+    suspects = suspect_lines(documents(spark, rows), max_filter_bytes=max_filter_bytes)
+    per_line = dict(tuples(suspects.groupBy("line").count()))
+    assert per_line[1] == per_line[2] == len(rows)
+    assert per_line.get(0, 0) < 0.02 * len(rows)
+
+
 def test_a_filter_keeps_its_members_and_suspects_few_others():
     members, others = np.random.default_rng(0).integers(0, 2**64, (2, 40_000), np.uint64)
     seen = BloomFilter(len(members) // HASHES_PER_WORD)
@@ -54,5 +73,6 @@ def test_the_job_run_from_the_command_line_equals_its_statement(spark, medium_ta
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
 
 
-def test_no_documents(no_docs):
-    assert remove_shared_lines(no_docs).collect() == []
+@either_filter
+def test_no_documents(no_docs, max_filter_bytes):
+    assert remove_shared_lines(no_docs, max_filter_bytes=max_filter_bytes).collect() == []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from tonemill.llm.words import scramble
@@ -27,6 +29,11 @@ class BloomFilter:
         return self.words[places] & bits == bits
 
 
+def words_for(n_hashes: float) -> int:
+    """The size of a filter that is to hold this many hashes."""
+    return max(1, math.ceil(n_hashes / HASHES_PER_WORD))
+
+
 def cells(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word and the bits that each hash sets: a filter in sparse form."""
     choices = scramble(hashes)

@@ -7,14 +7,12 @@ their text is shuffled, and it alone decides, so the filters affect the cost but
 from __future__ import annotations
 
 import math
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +33,10 @@ from tonemill.llm.rows import (
 from tonemill.operators.joins import salt_count
 
 HASHES_PER_SHARD = 16_000_000
+MAX_FILTER_BYTES = 64 << 20
 
-_SUSPECTS_SCHEMA = f"doc_id bigint, {IDENTITY_SCHEMA}, line int, key binary"
+_PLACE_SCHEMA = f"{IDENTITY_SCHEMA}, line int"
+_SUSPECTS_SCHEMA = f"doc_id bigint, {_PLACE_SCHEMA}, key binary"
 
 
 class _Keys(NamedTuple):
@@ -49,22 +49,16 @@ class _Keys(NamedTuple):
 
 
 def remove_shared_lines(
-    docs: DataFrame, min_length: int = 10, max_filter_bytes: int = 64 << 20
+    docs: DataFrame, min_length: int = 10, max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_lines``, ``n_dropped`` and the remaining ``text``.
 
     Lines are compared without white space at their ends and with A to Z in lower case. One of at
     least ``min_length`` characters stays only in the smallest ``doc_id`` that has it, there as
     often as it occurs. Rows with equal ids count as one document. An empty text is one empty line.
-
-    The twice-seen filter is broadcast and so is held to ``max_filter_bytes``. A corpus with more
-    than about one repeated line per byte of it has more of its unique lines shuffled as suspects.
     """
-    texts = docs.select(doc_id(), *identity(), text_bytes())
-    line_count = docs.agg(F.sum(F.size(_lines(whole_text())))).first()[0] or 1
-    seen_twice = _seen_twice(texts.select("text"), line_count, min_length, max_filter_bytes)
-    probe = partial(_suspects, docs.sparkSession.sparkContext.broadcast(seen_twice), min_length)
-    suspects = materialised(map_batches(texts, probe, _SUSPECTS_SCHEMA), "suspect-lines")
+    texts = docs.select(doc_id(), whole_text().alias("text"))
+    suspects = materialised(suspect_lines(texts, min_length, max_filter_bytes), "suspect-lines")
     dropped = materialised(_later_occurrences(suspects), "dropped-lines")
 
     def remaining(lines: Column) -> Column:
@@ -72,7 +66,7 @@ def remove_shared_lines(
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     text, untouched = F.col("row.text"), F.col("dropped").isNull()
-    return with_decisions(docs.select(doc_id(), whole_text().alias("text")), dropped).select(
+    return with_decisions(texts, dropped).select(
         "row.doc_id",
         F.size(_lines(text)).cast("bigint").alias("n_lines"),
         F.when(untouched, 0).otherwise(F.size("dropped")).cast("bigint").alias("n_dropped"),
@@ -80,22 +74,38 @@ def remove_shared_lines(
     )
 
 
+def suspect_lines(
+    docs: DataFrame, min_length: int = 10, max_filter_bytes: int = MAX_FILTER_BYTES
+) -> DataFrame:
+    """The document, ``line`` number and ``key`` of every repeated line and about 1% of the rest.
+
+    Both filters are sized by what they have to hold, so that share does not grow with the corpus.
+    The twice-seen filter is broadcast if it takes at most ``max_filter_bytes``. A larger one is cut
+    into shards, to which the lines' hashes travel.
+    """
+    texts = docs.select(doc_id(), whole_text().alias("text"))
+    n_lines = texts.agg(F.sum(F.size(_lines(F.col("text"))))).first()[0] or 0
+    shards = max(shuffle_partitions(docs.sparkSession), math.ceil(n_lines / HASHES_PER_SHARD))
+    repeats = _hashes_seen_again(texts, min_length, shards, bloom.words_for(n_lines / shards))
+    repeats = materialised(repeats, "repeated-hashes")
+    n_words = bloom.words_for(repeats.count())
+    if 8 * n_words <= max_filter_bytes:
+        return _ask_broadcast(texts, min_length, repeats, n_words)
+    listed = _ask_shards(texts, min_length, repeats, shards, math.ceil(n_words / shards))
+    return _listed_lines(texts, min_length, materialised(listed, "suspect-numbers"))
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
-def _seen_twice(
-    texts: DataFrame, line_count: int, min_length: int, max_bytes: int
-) -> bloom.BloomFilter:
-    """Run all line hashes through the once-seen filter, and gather those that it already holds.
+def _hashes_seen_again(texts: DataFrame, min_length: int, shards: int, n_words: int) -> DataFrame:
+    """Run all line hashes through the once-seen filter, and return those that it already holds.
 
     That filter grows with the corpus, so it is cut into shards by hash and never leaves the tasks
     that hold them. Hashes travel to their shard instead, at most two equal ones from any slice of
     texts, which is far less than each task's copy of the whole filter would be.
     """
-    shards = max(shuffle_partitions(texts.sparkSession), math.ceil(line_count / HASHES_PER_SHARD))
-    once_words = math.ceil(line_count / shards / bloom.HASHES_PER_WORD)
-    twice_words = math.ceil(min(line_count / 2 / bloom.HASHES_PER_WORD, max_bytes / 8))
 
     def hash_lines(batches: Batches) -> Columns:
         for batch in text_slices(batches):
@@ -104,28 +114,95 @@ def _seen_twice(
             yield (np.concatenate([hashes[first], distinct(hashes[~first])]),)
 
     def sift(batches: Batches) -> Columns:
-        seen_once = bloom.BloomFilter(once_words)
+        seen_once = bloom.BloomFilter(n_words)
         for batch in batches:
-            hashes = np.sort(batch["hash"].to_numpy().view(np.uint64))
+            hashes = np.sort(_hashes(batch))
             again = seen_once.may_contain(hashes) | ~opens_run(hashes)
             seen_once.add(hashes)
-            places, bits = bloom.cells(distinct(hashes[again]), twice_words)
+            yield (distinct(hashes[again]).view(np.int64),)
+
+    hashed = map_batches(texts.select(text_bytes()), hash_lines, "hash bigint")
+    return map_batches(hashed.repartition(shards, "hash"), sift, "hash bigint").distinct()
+
+
+def _ask_broadcast(
+    texts: DataFrame, min_length: int, repeats: DataFrame, n_words: int
+) -> DataFrame:
+    """The lines that the twice-seen filter may hold, asking a copy of it where the texts lie."""
+
+    def set_bits(batches: Batches) -> Columns:
+        for batch in batches:
+            places, bits = bloom.cells(_hashes(batch), n_words)
             yield places, bits.view(np.int64)
 
-    sharded = map_batches(texts, hash_lines, "hash bigint").repartition(shards, "hash")
-    parts = map_batches(sharded, sift, "place int, bits bigint")
+    parts = map_batches(repeats, set_bits, "place int, bits bigint")
     merged = parts.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
-    seen_twice = bloom.BloomFilter(twice_words)
-    seen_twice.words[merged["place"].to_numpy()] = merged["bits"].to_numpy().view(np.uint64)
-    return seen_twice
+    whole = bloom.BloomFilter(n_words)
+    whole.words[merged["place"].to_numpy()] = merged["bits"].to_numpy().view(np.uint64)
+    seen_twice = texts.sparkSession.sparkContext.broadcast(whole)
+
+    def probe(batches: Batches) -> Columns:
+        for batch in text_slices(batches):
+            lines = _keys(batch["text"], min_length)
+            yield _suspects(batch, lines, seen_twice.value.may_contain(lines.hashes))
+
+    return map_batches(texts.select("doc_id", *identity(), text_bytes()), probe, _SUSPECTS_SCHEMA)
+
+
+def _ask_shards(
+    texts: DataFrame, min_length: int, repeats: DataFrame, shards: int, n_words: int
+) -> DataFrame:
+    """Per document, the numbers of the lines that their shard of the twice-seen filter may hold."""
+
+    def ask(batches: Batches) -> Columns:
+        for batch in text_slices(batches):
+            lines = _keys(batch["text"], min_length)
+            ordered = np.sort(lines.hashes)
+            # What a slice repeats is suspect anyway. Without its hash, it crowds no single shard.
+            certain = np.isin(lines.hashes, ordered[~opens_run(ordered)])
+            holders = batch.select(IDENTITY).take(lines.rows)
+            hashes = pa.array(lines.hashes.view(np.int64), mask=certain)
+            yield hashes, *holders.columns, lines.numbers
+
+    def answer(batches: Batches) -> Columns:
+        seen_twice = bloom.BloomFilter(n_words)
+        for batch in batches:
+            seen_twice.add(_hashes(batch.filter(batch["line"].is_null())))
+            asked = batch.filter(batch["line"].is_valid())
+            suspect = pc.or_(asked["hash"].is_null(), seen_twice.may_contain(_hashes(asked)))
+            yield asked.filter(suspect).drop_columns("hash").columns
+
+    holders = texts.select(*identity(), text_bytes())
+    questions = map_batches(holders, ask, f"hash bigint, {_PLACE_SCHEMA}")
+    members_first = (
+        questions.unionByName(repeats, allowMissingColumns=True)
+        .repartition(shards, F.coalesce("hash", "content_key"))
+        .sortWithinPartitions(F.col("line").isNotNull())
+    )
+    places = map_batches(members_first, answer, _PLACE_SCHEMA)
+    return places.groupBy(*IDENTITY).agg(F.collect_set("line").alias("listed"))
+
+
+def _listed_lines(texts: DataFrame, min_length: int, listed: DataFrame) -> DataFrame:
+    def pick(batches: Batches) -> Columns:
+        for batch in text_slices(batches):
+            lines, numbers = _keys(batch["text"], min_length), batch["listed"]
+            rows = np.repeat(np.arange(len(batch)), numbers.value_lengths())
+            wanted = rows << 32 | numbers.flatten().to_numpy()
+            yield _suspects(batch, lines, np.isin(lines.rows << 32 | lines.numbers, wanted))
+
+    marked = with_decisions(texts, listed).where(F.col("listed").isNotNull())
+    marked = marked.select("row.*", *IDENTITY, "listed").withColumn("text", text_bytes())
+    return map_batches(marked, pick, _SUSPECTS_SCHEMA)
+
+
+def _suspects(batch: pa.RecordBatch, lines: _Keys, chosen: np.ndarray) -> tuple:
+    holders = batch.select(["doc_id", *IDENTITY]).take(lines.rows[chosen])
+    return *holders.columns, lines.numbers[chosen], lines.keys.filter(chosen)
 
 
-def _suspects(seen_twice: Broadcast, min_length: int, batches: Batches) -> Columns:
-    for batch in text_slices(batches):
-        lines = _keys(batch["text"], min_length)
-        suspect = seen_twice.value.may_contain(lines.hashes)
-        holders = batch.select(["doc_id", *IDENTITY]).take(lines.rows[suspect])
-        yield *holders.columns, lines.numbers[suspect], lines.keys.filter(suspect)
+def _hashes(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["hash"].fill_null(0).to_numpy().view(np.uint64)
 
 
 def _later_occurrences(suspects: DataFrame) -> DataFrame:
