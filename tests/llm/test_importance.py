@@ -59,7 +59,7 @@ def test_unseen_labels_are_predicted(spark, medium_tables):
         assert sum(kept[doc_id] == quality for doc_id in unseen) >= at_least * len(unseen)
 
 
-def test_the_job_keeps_the_share_that_is_labelled_good(spark, small_tables):
+def test_the_job_keeps_the_share_that_is_labelled_good(spark, small_tables, either_join):
     labels = [row["quality"] for row in stored_records(small_tables, "labels")]
     kept = [row["kept"] for row in records(importance_sample(spark, small_tables))]
     assert len(kept) == len(stored_records(small_tables, "documents"))
