@@ -3,13 +3,14 @@ from __future__ import annotations
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 import xxhash
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, nulls_last, words_of
 from tests.support import frame, in_order, stored_records, tuples
 from tonemill.llm.components import smallest_reachable
-from tonemill.llm.hamming import close_links
+from tonemill.llm.hamming import DENSE_SHARD, candidate_pairs, close_links
 from tonemill.llm.jobs import near_duplicates
 from tonemill.llm.simhash import drop_near_duplicates, find_near_duplicates
 
@@ -66,12 +67,38 @@ def test_links_connect_dense_clouds_and_chains_like_all_pairs(spark, max_distanc
         chain.append(flipped(chain[-1], chance.randint(1, 4)))
     cloud = [flipped(centre, chance.randint(1, 5)) for _ in range(600)]
     narrow = [flipped(centre, chance.randint(1, 9), range(20)) for _ in range(300)]
-    values = {value - 2**63 for value in chain + cloud + narrow}
+    far = chance.getrandbits(64)
+    dense = [far ^ (bits << 48) for bits in chance.sample(range(1 << 16), DENSE_SHARD + 50)]
+    values = {value - 2**63 for value in chain + cloud + narrow + dense}
     links = close_links(frame(spark, "fingerprint bigint", *values), max_distance)
     expected = [(value, min(group)) for value, group in groups_of(values, max_distance).items()]
     assert tuples(smallest_reachable(links)) == sorted(p for p in expected if p[0] != p[1])
 
 
+def candidates_of_shard(members: list[int], mask: int) -> list[tuple[int, int]]:
+    blocks = candidate_pairs(np.array(members), np.array([mask]), np.array([len(members)]), 2)
+    return [pair for left, right in blocks for pair in zip(left.tolist(), right.tolist())]
+
+
+@pytest.mark.parametrize("free_bytes", [2, 4])
+def test_the_count_filter_passes_exactly_the_pairs_that_share_six_bytes(free_bytes):
+    chance = random.Random(free_bytes)
+    ends = sorted({bytes(chance.choices(range(0, 256, 51), k=free_bytes)) for _ in range(60)})
+    members = [int.from_bytes(end, "little") for end in ends]
+    assert candidates_of_shard(members, -1 << 8 * free_bytes) == [
+        (one, other)
+        for one, other in combinations(range(len(ends)), 2)
+        if sum(a != b for a, b in zip(ends[one], ends[other])) <= 2
+    ]
+
+
+def test_a_dense_shard_costs_a_bounded_number_of_comparisons_per_member():
+    members = random.Random(0).sample(range(1 << 16), 5000)
+    pairs = candidates_of_shard(members, -1 << 16)
+    assert len(members) < len(pairs) < 120 * len(members)
+    assert all((members[one] ^ members[other]).bit_count() <= 2 for one, other in pairs)
+
+
 def test_a_long_chain_and_a_large_star_each_become_one_component(spark, either_join):
     chain = random.Random(1).sample(range(100), 100)
     links = [(max(pair), min(pair)) for pair in pairwise(chain)]

@@ -7,6 +7,8 @@ shares, and only pairs that reach 8 - d have their bits compared.
 One list for the whole corpus would hold a 256th of it, so the index is sharded by byte values such
 that every close pair still meets in some shard. For d = 2, a shard is keyed by four bytes, or by
 six if it is crowded; it then holds at most 65,536 fingerprints however many near copies there are.
+All pairs of such a shard pass the count filter, so a dense one is verified by sorting instead of
+pair by pair. The work per fingerprint is thus bounded, whatever the others look like.
 """
 
 from __future__ import annotations
@@ -19,15 +21,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonemill.llm.batches import Batches, Columns, map_batches, ranges, stretches
+from tonemill.llm.batches import Batches, Columns, map_batches, offsets_of, ranges, stretches
 from tonemill.llm.rows import enrich, materialised
 
 POSITIONS = 8
 CROWDED_SHARD = 64
+DENSE_SHARD = 256
 
 _MEMBERS_PER_INDEX = 1 << 17
 _POSTINGS_PER_TALLY = 1 << 20
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links from a ``high`` to a ``low`` value of the stored, distinct column ``fingerprint``.
@@ -52,7 +57,25 @@ def close_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         .where(F.size("members") > 1)
     )
     link = partial(_link_shards, max_distance)
-    return map_batches(shards.select("members"), link, "high bigint, low bigint")
+    return map_batches(shards.select("shard.mask", "members"), link, "high bigint, low bigint")
+
+
+def candidate_pairs(
+    members: np.ndarray, masks: np.ndarray, sizes: np.ndarray, max_distance: int
+) -> Pairs:
+    """Places in ``members`` whose bits are worth comparing, a bounded block of pairs at a time.
+
+    The members lie shard after shard. Those of shard i, ``sizes[i]`` many, agree in ``masks[i]``.
+    """
+    starts, dense = offsets_of(sizes)[:-1], sizes > DENSE_SHARD
+    places = ranges(starts[~dense], sizes[~dense])
+    shards = np.repeat(np.flatnonzero(~dense), sizes[~dense])
+    at_least = POSITIONS - max_distance
+    for left, right in _sharing_bytes(members[places], shards, masks[shards], at_least):
+        yield places[left], places[right]
+    for start, size, mask in zip(starts[dense], sizes[dense], masks[dense].tolist()):
+        for left, right in _sorted_neighbours(members[start : start + size], mask, max_distance):
+            yield start + left, start + right
 
 
 def _masks(width: int, max_distance: int) -> Column:
@@ -74,10 +97,10 @@ def _link_shards(max_distance: int, batches: Batches) -> Columns:
         sizes = batch["members"].value_lengths().to_numpy()
         for start, stop in stretches(sizes, _MEMBERS_PER_INDEX):
             members = batch["members"][start:stop].flatten().to_numpy()
-            shards = np.repeat(np.arange(stop - start), sizes[start:stop])
+            masks = batch["mask"][start:stop].to_numpy()
             values, nodes = np.unique(members, return_inverse=True)
             leaders = np.arange(len(values))
-            for left, right in _sharing_bytes(members, shards, POSITIONS - max_distance):
+            for left, right in candidate_pairs(members, masks, sizes[start:stop], max_distance):
                 differing = (members[left] ^ members[right]).view(np.uint64)
                 close = np.bitwise_count(differing) <= max_distance
                 leaders = _unite(leaders, nodes[left[close]], nodes[right[close]])
@@ -86,10 +109,17 @@ def _link_shards(max_distance: int, batches: Batches) -> Columns:
 
 
 def _sharing_bytes(
-    members: np.ndarray, shards: np.ndarray, at_least: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The count filter: pairs within shards that share enough bytes, a bounded block at a time."""
+    members: np.ndarray, shards: np.ndarray, masks: np.ndarray, at_least: int
+) -> Pairs:
+    """The count filter: the pairs within shards that share enough bytes.
+
+    A list under a byte of the shard's key would pair all its members, so those bytes are granted
+    without a walk. They stay one short of enough, so that a pair that passes is still in some list.
+    """
     count = len(members)
+    in_key = masks.view(np.uint8).reshape(count, POSITIONS) > 0
+    granted = in_key & (in_key.cumsum(axis=1) < at_least)
+    needed = at_least - granted.sum(axis=1)
     byte_values = members.view(np.uint8).reshape(count, POSITIONS)
     terms = ((shards[:, None] * POSITIONS + np.arange(POSITIONS)) * 256 + byte_values).ravel()
     order = np.argsort(terms, kind="stable")
@@ -97,12 +127,28 @@ def _sharing_bytes(
     # For each member and position: where its list goes on after it, and for how many entries.
     onwards = np.argsort(order) + 1
     lengths = (np.searchsorted(terms[order], terms, "right") - onwards).reshape(count, POSITIONS)
+    lengths[granted] = 0
     onwards, totals = onwards.reshape(count, POSITIONS), lengths.sum(axis=1)
     for start, stop in stretches(totals, _POSTINGS_PER_TALLY):
         left = np.repeat(np.arange(start, stop), totals[start:stop])
         right = postings[ranges(onwards[start:stop].ravel(), lengths[start:stop].ravel())]
         pairs, tallies = np.unique(left * count + right, return_counts=True)
-        yield np.divmod(pairs[tallies >= at_least], count)
+        yield np.divmod(pairs[tallies >= needed[pairs // count]], count)
+
+
+def _sorted_neighbours(members: np.ndarray, mask: int, max_distance: int) -> Pairs:
+    """Enough of one shard's close pairs to connect what all of them connect.
+
+    Members that are equal but for a choice of ``max_distance`` bits outside the key are all close
+    to each other, so for each choice it is enough to sort them and chain the neighbours.
+    """
+    free = [1 << bit for bit in range(64) if not mask >> bit & 1]
+    ignored = np.array([sum(choice) for choice in combinations(free, max_distance)], np.uint64)
+    for start, stop in stretches(np.full(len(ignored), len(members)), _POSTINGS_PER_TALLY):
+        rests = ignored[start:stop, None] | members.view(np.uint64)
+        order = np.argsort(rests, axis=1)
+        equal = np.diff(np.take_along_axis(rests, order, axis=1)) == 0
+        yield order[:, :-1][equal], order[:, 1:][equal]
 
 
 def _unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
