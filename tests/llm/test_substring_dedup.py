@@ -3,12 +3,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_same_rows, in_order, records, run_sql
 from tonemill.llm import jobs, jobs_sql, substring_dedup
-from tonemill.llm.substring_dedup import remove_repeated_passages
+from tonemill.llm.substring_dedup import in_parcels, remove_repeated_passages
 
 
 def by_hand(rows, window: int) -> list[tuple]:
@@ -40,7 +41,8 @@ def test_odd_rows(odd_docs, either_join):
     assert found(odd_docs, 35) == by_hand(ODD_ROWS, 35)
 
 
-def test_a_shared_passage_is_found_at_every_alignment_only_if_it_is_long_enough(spark):
+def test_a_shared_passage_is_found_at_every_alignment_only_if_it_is_long_enough(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rows = []
     for pair in range(2 * 18 * 18):
         passage = prose(pair, 34 + pair % 2)
@@ -70,6 +72,22 @@ def test_what_remains_keeps_its_white_space_and_repeats_are_maximal(spark):
     assert result[0]["repeats"] == [{"start": 2, "length": 4}]
 
 
+@pytest.mark.parametrize("max_waiting, shipments", [(1 << 20, 1), (8000, 10)])
+def test_small_slices_share_parcels_within_bounded_memory(monkeypatch, max_waiting, shipments):
+    monkeypatch.setattr(substring_dedup, "MAX_WAITING_BYTES", max_waiting)
+    hashes = np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64)
+    slices = np.split(np.arange(len(hashes), dtype="<u4"), 200)
+    shipped = list(in_parcels(((1, numbers, hashes[numbers]) for numbers in slices), 1024))
+    assert len(shipped) == shipments
+    arrived = [
+        (number, shard)
+        for shards, _, parcels in shipped
+        for shard, parcel in zip(shards.tolist(), parcels.to_pylist())
+        for number in np.frombuffer(parcel, "<u4").tolist()
+    ]
+    assert sorted(arrived) == list(enumerate((hashes >> 54).tolist()))
+
+
 def test_the_job_equals_its_statement(spark, medium_tables):
     expected = run_sql(jobs_sql.REPEATED_PASSAGES, medium_tables)
     assert_same_rows(jobs.repeated_passages(spark, medium_tables), expected)

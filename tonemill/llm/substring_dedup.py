@@ -17,6 +17,7 @@ passage that is in every document sends its shard one record per slice.
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from enum import IntEnum
 from functools import partial
@@ -57,6 +58,8 @@ from tonemill.llm.words import Words
 
 BLOCKS_PER_SHARD = 2_000_000
 WINDOWS_PER_SHARD = 500_000
+PARCEL_BYTES = 256
+MAX_WAITING_BYTES = 32 << 20
 
 _TYPICAL_WORD_BYTES = 5
 _MERGE_EVERY = 1 << 18
@@ -83,6 +86,10 @@ class _Kind(IntEnum):
     WINDOWS = 4
 
 
+# Records of one kind, and for each the hash whose upper half chooses its shard.
+_Mail = Iterator[tuple[_Kind, np.ndarray, np.ndarray]]
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """For each row: ``doc_id``, ``n_words``, ``n_removed``, ``repeats`` and the remaining ``text``.
 
@@ -103,6 +110,24 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     return result.withColumn("text", F.col("text").cast("string"))
 
 
+def in_parcels(mail: _Mail, shards: int) -> Columns:
+    """Pack a task's records into rows of shard, kind and bytes.
+
+    A large corpus has more shards than a slice of texts has records. So that a row is not spent on
+    each, records wait until they fill their parcels, or until their kind has ``MAX_WAITING_BYTES``.
+    """
+    enough = min(shards * PARCEL_BYTES, MAX_WAITING_BYTES)
+    waiting, sizes = defaultdict(list), Counter()
+    for kind, records, hashes in mail:
+        waiting[kind].append((records, ((hashes >> 32) * shards >> 32).astype(np.int32)))
+        sizes[kind] += records.nbytes
+        if sizes[kind] >= enough:
+            del sizes[kind]
+            yield _parcels(kind, *map(np.concatenate, zip(*waiting.pop(kind))))
+    for kind, parts in waiting.items():
+        yield _parcels(kind, *map(np.concatenate, zip(*parts)))
+
+
 def _block_length(window: int) -> int:
     return (window + 1) // 2
 
@@ -112,7 +137,7 @@ def _hit_blocks(texts: DataFrame, window: int) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size / _TYPICAL_WORD_BYTES / _block_length(window)
     shards = max(shuffle_partitions(texts.sparkSession), math.ceil(blocks / BLOCKS_PER_SHARD))
-    send = partial(_send_blocks_and_probes, _block_length(window), shards)
+    send = partial(_send_blocks_and_probes, _block_length(window))
     return _exchange(texts.select(*identity(), text_bytes()), send, shards, _probe_index, "hits")
 
 
@@ -122,26 +147,27 @@ def _unrepeated_windows(texts: DataFrame, hits: DataFrame, window: int) -> DataF
     shards = max(shuffle_partitions(texts.sparkSession), math.ceil(windows / WINDOWS_PER_SHARD))
     marked = with_decisions(texts, hits).where(F.col("hits").isNotNull())
     marked = marked.select(*IDENTITY, "hits", "row.text").withColumn("text", text_bytes())
-    return _exchange(marked, partial(_send_windows, window, shards), shards, _find_lone, "misses")
+    return _exchange(marked, partial(_send_windows, window), shards, _find_lone, "misses")
 
 
 def _exchange(
     rows: DataFrame, send: Callable, shards: int, judge: Callable, name: str
 ) -> DataFrame:
     """Shuffle parcels to their shards, and gather the positions that these return by document."""
-    parcels = map_batches(rows, send, _PARCELS_SCHEMA).repartitionById(shards, "shard")
-    places = map_batches(parcels.sortWithinPartitions("kind"), judge, _PLACES_SCHEMA)
+    parcels = map_batches(rows, lambda batches: in_parcels(send(batches), shards), _PARCELS_SCHEMA)
+    arrived = parcels.repartitionById(shards, "shard").sortWithinPartitions("kind")
+    places = map_batches(arrived, judge, _PLACES_SCHEMA)
     return places.groupBy(*IDENTITY).agg(F.collect_set("position").alias(name))
 
 
-def _send_blocks_and_probes(block: int, shards: int, batches: Batches) -> Columns:
+def _send_blocks_and_probes(block: int, batches: Batches) -> _Mail:
     for batch in text_slices(batches):
         words = Words(batch["text"])
         rows, firsts = words.windows(block)
         hashes = words.rolling_hashes(block)[firsts]
         ordered = np.sort(hashes)
         is_first = opens_run(ordered)
-        yield _parcels(_Kind.PROBES, ordered[is_first].astype(_KEY), ordered[is_first], shards)
+        yield _Kind.PROBES, ordered[is_first].astype(_KEY), ordered[is_first]
 
         positions = firsts - words.firsts[rows]
         aligned = positions % block == 0
@@ -149,9 +175,9 @@ def _send_blocks_and_probes(block: int, shards: int, batches: Batches) -> Column
         blocks["key"] = hashes.astype(_KEY)
         nearby = np.isin(hashes, ordered[~is_first])
         by_document = blocks["content_key"][nearby].astype(np.uint64)
-        yield _parcels(_Kind.BLOCKS_HIT_NEARBY, blocks[nearby], by_document, shards)
-        yield _parcels(_Kind.BLOCK_KEYS, blocks["key"][~nearby], hashes[~nearby], shards)
-        yield _parcels(_Kind.BLOCKS, blocks[~nearby], hashes[~nearby], shards)
+        yield _Kind.BLOCKS_HIT_NEARBY, blocks[nearby], by_document
+        yield _Kind.BLOCK_KEYS, blocks["key"][~nearby], hashes[~nearby]
+        yield _Kind.BLOCKS, blocks[~nearby], hashes[~nearby]
 
 
 def _probe_index(batches: Batches) -> Columns:
@@ -175,7 +201,7 @@ def _probe_index(batches: Batches) -> Columns:
             yield from (_places(content.view(_BLOCK)) for content in contents)
 
 
-def _send_windows(window: int, shards: int, batches: Batches) -> Columns:
+def _send_windows(window: int, batches: Batches) -> _Mail:
     for batch in text_slices(batches):
         words = Words(batch["text"])
         rows, firsts = _extensions(words, batch["hits"], window)
@@ -183,7 +209,7 @@ def _send_windows(window: int, shards: int, batches: Batches) -> Columns:
         digests = np.fromiter(map(xxhash.xxh3_128_digest, words.phrases(firsts, window)), "S16")
         windows["high"], windows["low"] = digests.view("<u8").reshape(-1, 2).T
         windows = _merge_equal(windows)
-        yield _parcels(_Kind.WINDOWS, windows, windows["high"], shards)
+        yield _Kind.WINDOWS, windows, windows["high"]
 
 
 def _find_lone(batches: Batches) -> Columns:
@@ -251,13 +277,12 @@ def _places(records: np.ndarray) -> list[np.ndarray]:
     return [records[name].copy() for name, _ in _PLACE]
 
 
-def _parcels(kind: _Kind, records: np.ndarray, hashes: np.ndarray, shards: int) -> tuple:
-    """One row per shard, which the upper half of a record's hash chooses."""
-    chosen = ((hashes >> 32) * shards >> 32).astype(np.int32)
+def _parcels(kind: _Kind, records: np.ndarray, chosen: np.ndarray) -> tuple:
+    """One row for each shard that is chosen for any of the records."""
     order = np.argsort(chosen, kind="stable")
     starts = np.flatnonzero(opens_run(chosen[order]))
     contents = cut_bytes(records.take(order), np.append(starts, len(order)))
-    return chosen[order[starts]], np.full(len(starts), kind.value), contents
+    return chosen[order[starts]], np.full(len(starts), int(kind)), contents
 
 
 def _unpack(batches: Batches) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
