@@ -16,6 +16,7 @@ from tonemill.llm.rows import (
     doc_id,
     enrich,
     identity,
+    in_ranges,
     kept_rows,
     materialised,
     whole_text,
@@ -80,7 +81,7 @@ def _sort_by_content(docs: DataFrame) -> DataFrame:
     )
     by_id = F.asc_nulls_last("doc_id")
     return (
-        keyed.repartitionByRange("head", "text_sha256", by_id, "content_key", "salt")
+        in_ranges(keyed, "head", "text_sha256", by_id, "content_key", "salt")
         .sortWithinPartitions("head", "text_sha256", "content", by_id, "content_key")
         .select(*_CARRIED, "content")
     )

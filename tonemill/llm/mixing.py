@@ -14,6 +14,7 @@ from tonemill.llm.rows import (
     doc_id,
     enrich,
     identity,
+    in_ranges,
     materialised,
     shuffle_partitions,
     uniform_draw,
@@ -163,7 +164,7 @@ def _with_words_so_far(entries: DataFrame, seed: int) -> DataFrame:
 def _serve(queue: DataFrame) -> DataFrame:
     """Sort the queue by finishing time across the cluster, and cut it off at the budget."""
     order = ["finish", "epoch", *IDENTITY]
-    ranged = queue.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    ranged = in_ranges(queue, *order).withColumn("range", F.spark_partition_id())
     ranged = with_total_before(materialised(ranged, "ranges"), "range", "words", "before")
     end = F.col("before") + F.sum("words").over(Window.partitionBy("range").orderBy(*order))
     timed = ranged.withColumn("start", end - F.col("words"))

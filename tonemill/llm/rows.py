@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tonemill.workspace import fresh_folder
 
 IDENTITY = ("id_key", "content_key")
 IDENTITY_SCHEMA = "id_key bigint, content_key bigint"
+# Four of Spark's usual file splits hold about a gigabyte of text.
+SPLITS_PER_RANGE = 4
 
 
 def doc_id() -> Column:
@@ -54,6 +58,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Range-partition rows of a stored table by sampled splitters.
+
+    A table that outgrows the session's shuffle partitions gets more ranges, so that their size does
+    not grow with it. Counting its splits reads none of its columns.
+    """
+    last_split = rows.select(F.spark_partition_id().alias("split")).agg(F.max("split")).first()[0]
+    needed = math.ceil(((last_split or 0) + 1) / SPLITS_PER_RANGE)
+    if needed > shuffle_partitions(rows.sparkSession):
+        return rows.repartitionByRange(needed, *order)
+    return rows.repartitionByRange(*order)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcasting if its measured size allows that."""
     return F.broadcast(table) if fits_broadcast(table) else table

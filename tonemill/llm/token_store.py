@@ -43,7 +43,7 @@ from tonemill.llm.batches import (
     text_slices,
 )
 from tonemill.llm.encoding import ENCODING_SLICE_BYTES, ID_TYPE, Encoder
-from tonemill.llm.rows import doc_id, materialised, text_bytes, with_total_before
+from tonemill.llm.rows import doc_id, in_ranges, materialised, text_bytes, with_total_before
 
 DICTIONARY_BYTES = 112 << 10
 SHORT_TEXT_BYTES = 8 << 10
@@ -77,7 +77,7 @@ def write_token_store(
     files.write_bytes(spark, f"{folder}/dictionary", dictionary)
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ranges = texts.withColumn("salt", F.spark_partition_id()).repartitionByRange(*order, "salt")
+    ranges = in_ranges(texts.withColumn("salt", F.spark_partition_id()), *order, "salt")
     frames = map_batches(
         ranges.drop("salt").sortWithinPartitions(*order),
         partial(_write_shard, folder, shared_encoder, dictionary, level),
