@@ -9,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, plain_ids, tokenizer_file
-from tests.support import in_order, records, stored_records
+from tests.support import frame, in_order, records, stored_records
 from tonemill.llm import packing
 from tonemill.llm.encoding import Encoder
 from tonemill.llm.jobs import packed_sequences
-from tonemill.llm.packing import Packer, Piece, pack_documents
+from tonemill.llm.packing import Packer, Piece, pack_documents, padded
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,14 @@ def test_space_and_padding_stay_bounded_for_any_lengths(lengths, capacity, max_p
     assert sorted(placed) == [(n, i) for n, length in enumerate(lengths) for i in range(length)]
 
 
+def test_sequences_are_padded_except_at_a_power_of_two(spark):
+    rows = [(n, np.arange(n, dtype="<u4").tobytes()) for n in (3, 4, 7, 8, 9)]
+    result = records(padded(frame(spark, "n_tokens int, token_ids binary", *rows), 70_000, 8))
+    assert {r["n_tokens"]: np.frombuffer(r["token_ids"], "<u4").tolist() for r in result} == {
+        n: [*range(n), *[70_000] * padding] for n, padding in {3: 5, 4: 0, 7: 1, 8: 0, 9: 0}.items()
+    }
+
+
 def test_odd_rows_can_be_rebuilt_from_the_sequences(odd_docs, tokenizer, monkeypatch):
     monkeypatch.setattr(packing, "LEFTOVERS_PER_MERGE", 3)
     sequences = records(pack_documents(odd_docs, Encoder(tokenizer, 1), length=128, open_windows=4))

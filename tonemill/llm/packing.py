@@ -135,6 +135,18 @@ def pack_documents(
     return closed.unionByName(materialised(merged, "merged")).drop("leftover")
 
 
+def padded(sequences: DataFrame, pad_id: int, length: int = 2048) -> DataFrame:
+    """The sequences with ``token_ids`` filled up to ``length``; ``n_tokens`` counts the real ones.
+
+    A sequence whose length is a power of two makes a batch shape of its own and stays as it is. So
+    does one that is longer than ``length``.
+    """
+    n_tokens, filler = F.col("n_tokens"), np.array([pad_id], ID_TYPE).tobytes()
+    is_short = (n_tokens < length) & (F.bit_count(n_tokens) != 1)
+    filled = F.rpad("token_ids", length * ID_TYPE.itemsize, F.lit(filler))
+    return sequences.withColumn("token_ids", F.when(is_short, filled).otherwise(F.col("token_ids")))
+
+
 def _pack_partition(settings: tuple, encoder: Broadcast, batches: Batches) -> Columns:
     packer = Packer(*settings)
     partition = TaskContext.get().partitionId()
