@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import records, tuples, write_tables
@@ -37,6 +39,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert left["packing"] == left["mixing"]
 
 
+@pytest.mark.parametrize(
+    "name, rows_out",
+    [("quality_rules", 2), ("exact_dedup", 2), ("near_dedup", 2), ("mixing", 2), ("packing", 4)],
+)
+def test_each_stage_takes_nulls_and_repeats_that_no_earlier_one_has_removed(spark, name, rows_out):
+    rows = [(None, prose(1, 40), None, None)] * 2 + [(1, None, "en", "a"), (2, "", "en", "a")]
+    docs = with_clashing_columns(documents(spark, rows))
+    assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, "").collect()) == rows_out
+
+
 def test_the_stored_corpus_becomes_full_sequences(spark, small_tables):
     filled = Counter()
     for piece in records(corpus_pipeline.run(spark, small_tables)):

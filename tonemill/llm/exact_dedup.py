@@ -36,6 +36,9 @@ def find_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Texts are equal if they are identical once each run of white space is one space. Exactly one row
     of each group is kept, the one with the smallest id, even if that row is repeated.
+
+    A null text equals an empty one, and a null id is the largest. Texts of any length are compared
+    whole. Other columns are ignored, whatever their names, and no rows in gives no rows out.
     """
     return _verdicts(docs).drop(*IDENTITY)
 

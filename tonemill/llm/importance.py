@@ -48,6 +48,9 @@ def resample_by_importance(
     The noise comes from the seed and the row's content, so reruns agree and repeated rows rank side
     by side. An empty text weighs 1. So does every text if the target is empty, which makes the
     sample uniform.
+
+    A null text is empty, and a null id is passed on. Texts of any length are weighed whole. Other
+    columns are ignored, whatever their names, and no raw rows in gives no rows out.
     """
     if not 0 <= share <= 1:
         raise ValueError("the share to keep must lie between 0 and 1")

@@ -56,6 +56,9 @@ def remove_shared_lines(
     Lines are compared without white space at their ends and with A to Z in lower case. One of at
     least ``min_length`` characters stays only in the smallest ``doc_id`` that has it, there as
     often as it occurs. Rows with equal ids count as one document. An empty text is one empty line.
+
+    A null text is empty, and a null id is the largest. Texts and lines of any length count whole.
+    Other columns are ignored, whatever their names, and no rows in gives no rows out.
     """
     texts = docs.select(doc_id(), whole_text().alias("text"))
     suspects = materialised(suspect_lines(texts, min_length, max_filter_bytes), "suspect-lines")

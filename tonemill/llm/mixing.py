@@ -96,6 +96,9 @@ def mix_sources(
     A null source is a source of its own, and one without words or positive weight gets nothing.
     Rows equal in id, source and text queue as one and are taken equally often. Ties are broken by
     id and content, so the result does not depend on partitioning.
+
+    A null text has no words, and a null id is passed on. A text of any length is taken whole or not
+    at all. Other columns may have any name, and no documents make an empty mix.
     """
     if max_epochs < 1 or budget_share < 0:
         raise ValueError("a mix needs at least one epoch and a budget that is not negative")

@@ -116,6 +116,9 @@ def pack_documents(
     A sequence has a unique ``sequence_id``, ``n_tokens``, unpadded ``token_ids`` as little-endian
     unsigned 32-bit integers, and the ``pieces`` it consists of. An empty text is its end id. Every
     row is packed, repeated ones too; a piece's ``row_number`` tells them apart.
+
+    A null text is empty, and a null id is passed on. Other columns are ignored, whatever their
+    names, and no rows in gives no sequences.
     """
     if length < 1 or open_windows < 1:
         raise ValueError("packing needs a positive length and at least one open window")

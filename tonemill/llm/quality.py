@@ -75,6 +75,9 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     of its words lie in 5-word windows that it repeats. All other texts are sketched by ``lang`` and
     ``source``, where null is a value like any other, and are kept if they are within their group's
     limits. A value on a limit passes, and repeated rows count as often as they occur.
+
+    A null text is empty, and a null id is passed on. Texts of any length are counted whole. Other
+    columns are ignored, whatever their names, and no rows in gives no rows out.
     """
     return _verdicts(docs, rules).select("doc_id", *_COUNTS, "base_failed", "kept", "outliers")
 

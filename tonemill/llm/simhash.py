@@ -36,6 +36,9 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
     Fingerprints are linked if they differ in at most ``max_distance`` bits. A component is named
     after the smallest id in it. Exactly one of its rows is kept, even if that row is repeated.
     Texts without words have the fingerprint zero and are linked like any other.
+
+    A null text is empty, and a null id is the largest. Every shingle of a text of any length votes.
+    Other columns are ignored, whatever their names, and no rows in gives no rows out.
     """
     return _verdicts(docs, shingle, max_distance).drop(*IDENTITY)
 

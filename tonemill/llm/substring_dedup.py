@@ -97,6 +97,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     text or another; no occurrence is spared. ``repeats`` lists the maximal runs of removed words,
     and the rest of the text keeps its white space. A text shorter than a window stays as it is.
     Repeated rows are occurrences like any other, so they empty each other.
+
+    A null text is empty, and a null id is passed on. Texts of any length are searched whole. Other
+    columns are ignored, whatever their names, and no rows in gives no rows out.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

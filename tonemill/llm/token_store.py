@@ -66,6 +66,9 @@ def write_token_store(
     only the size of the files. Every row becomes a frame: an empty text has just the end id, rows
     with equal ids are ordered by a hash of their text, and null ids come last. Each task attempt
     writes a shard under a name of its own, and the index lists only those of successful attempts.
+
+    A null text is empty, and a text of any length is one frame. Other columns are ignored, whatever
+    their names, and no documents make a store with an empty index.
     """
     spark = docs.sparkSession
     if files.exists(spark, folder):
