@@ -2,6 +2,11 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of
 tables. All but the last return rows with the columns of ``documents``.
+
+In every stage a null text is empty, a null id is the largest, and a null language or source is a
+value of its own. Texts of any length are taken whole, and no rows in gives no rows out. The dedup
+stages keep one of a row's repeats; the others treat all of them alike. Extra columns, whatever
+their names, are passed on until packing leaves them out.
 """
 
 from __future__ import annotations
