@@ -20,7 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tonemill.learning.classifier import prepared_examples
+from tonemill.operators.features import term_extractor
 from tonemill.operators.small_tables import from_records
+from tonemill.operators.splits import DEFAULT_SPLIT
 from tonemill.sources.tables import SCHEMAS
 
 
@@ -48,6 +51,19 @@ def evaluate(spark, function, values, value_type: str = "string") -> list:
     return [result for _, result in tuples(results)]
 
 
+def noisy_examples(spark, count: int, *sizes: int, text: str | None = None):
+    """Divided examples of made-up texts, in which one of nine words mostly tells the label."""
+    words = "concat_ws(' ', concat('mood', hint), transform(sequence(1, 8), n -> hash(id, n) % 9))"
+    hinted = spark.range(count).selectExpr("id", "id % 4 % 3 AS hint")
+    rows = hinted.selectExpr(
+        "id",
+        f"{text or words} AS text",
+        "string(if(hash(id) % 3 = 0, pmod(hash(id, 0), 3), hint)) AS mood",
+    )
+    divided = DEFAULT_SPLIT.apply(rows, ["id"])
+    return prepared_examples(divided, "mood", term_extractor(), "held_out", "fold", sizes=sizes)
+
+
 def arrow_table(name: str, records: list[dict]) -> pa.Table:
     """Records with the schema of a stored table; columns that they leave out are null."""
     return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
