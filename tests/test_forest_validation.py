@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import noisy_examples
 from tonemill.learning import models, trees
+from tonemill.learning.evaluation import tune_and_report
 from tonemill.learning.forests import FoldForests
 from tonemill.learning.tuning import grid_search
 
@@ -67,3 +68,18 @@ def test_texts_without_terms_get_the_commonest_label(spark):
     with noisy_examples(spark, 3_000, 10, text="'the'") as examples:
         found = confusions(examples.training, FoldForests(10, 3, (20,), 10, 42))
         assert found[..., 0].sum() == found.sum() == examples.training.count
+
+
+def test_the_report_on_large_files_gathers_one_forest(spark, tmp_path, monkeypatch):
+    gathered, fit = [], RandomForestClassifier._fit
+
+    def noting(forest, rows):
+        gathered.append(forest.getMaxDepth())
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit", noting)
+    monkeypatch.setattr("tonemill.learning.forests.SMALL_FOREST_ROWS", 50)
+    lines = ["text,airline_sentiment", *["awful,negative", "lovely,positive"] * 50]
+    (tmp_path / "labels.csv").write_text("\n".join(lines))
+    report = tune_and_report(spark, f"{tmp_path}/labels.csv", f"{tmp_path}/report")
+    assert gathered == [report.where("model = 'random_forest'").first().setting]
