@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import deliver, frame, tuples
-from tonemill.learning import models
+from tonemill.learning import classifier, models
 from tonemill.learning.classifier import TextClassifier, prepared_examples, train
 from tonemill.learning.evaluation import evaluate_by_group, tune_and_report
 from tonemill.learning.registry import ModelRegistry
@@ -78,6 +78,12 @@ def test_a_forest_on_many_rows_is_mllibs_own_unpruned_forest(spark):
         assert trees_of(forest) == trees_of(plain.fit(examples.for_estimator(10)))
 
 
+@pytest.mark.parametrize("count", [2_400_000, 18_000_000, 1_000_000_000])
+def test_the_rows_of_a_training_task_stop_growing_with_the_input(spark, count):
+    dealt = classifier._in_fixed_order(spark.range(10).toDF(classifier._DRAW), count)
+    assert count / dealt.rdd.getNumPartitions() <= 100_000
+
+
 def test_a_bound_on_training_rows_draws_a_repeatable_sample(rows):
     samples = []
     for layout in (rows, rows.repartition(5)):
