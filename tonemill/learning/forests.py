@@ -1,4 +1,4 @@
-"""Cross-validation of random forests whose trees are too large to gather on the driver.
+"""Growing and cross-validating random forests whose trees are too large to gather on the driver.
 
 Deep trees have nodes in proportion to their rows, and tuning needs only their votes. So only the
 few large nodes are split in passes over all rows. The rows of the small ones are then shuffled to
@@ -12,13 +12,15 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonemill.learning.counts import Counts, count_blocks, distinct_pairs, listed_counts, narrowed
 from tonemill.learning.trees import Histogram, Router, Tree, confusion_matrix, grow, weighted_f
@@ -32,6 +34,7 @@ SMALL_FOREST_ROWS = 50_000
 BRANCH_ROWS = 20_000
 
 _PARCELS_PER_TASK = 16
+_NO_FOLD = -1
 
 # The fold that a tree does not learn from, and its number in that fold's forest.
 TreeKey = tuple[int, int]
@@ -84,6 +87,35 @@ class FoldForests:
 
     def confusions(self, rows: DataFrame, label: str, folds: Sequence[int]) -> dict:
         """For each ``fold`` of the rows with ``features``, a confusion matrix per depth."""
+        with self._tops(rows, label, folds) as (blocks, tops, pairs):
+            return self._finish_and_test(blocks, tops, pairs)
+
+    @contextmanager
+    def on_all_rows(self, rows: DataFrame, label: str) -> Iterator[RDD]:
+        """The trees of the forest that leaves no fold out, one in each partition."""
+        undivided = rows.withColumn("fold", F.lit(0))
+        with self._tops(undivided, label, [_NO_FOLD]) as (blocks, tops, pairs):
+            shared, parcels = self._dealt(blocks, tops)
+
+            def finish(parcel: tuple) -> tuple:
+                (_, number, place), _ = parcel
+                top, tree = self._finished(*parcel, shared.value, pairs)
+                return number, (place, tree.beyond(top))
+
+            def assemble(number: int, parts: Iterable[tuple]) -> Iterator[Tree]:
+                top, _ = shared.value[_NO_FOLD, number]
+                branches = dict(part for _, part in parts)
+                yield top.grafted([branches[place] for place in sorted(branches)])
+
+            by_tree = parcels.map(finish).partitionBy(self.trees, int)
+            trees = by_tree.mapPartitionsWithIndex(assemble)
+            yield trees
+            trees.cleanShuffleDependencies()
+            shared.destroy()
+
+    @contextmanager
+    def _tops(self, rows: DataFrame, label: str, folds: Sequence[int]) -> Iterator[tuple]:
+        """The cached blocks, each tree with its large nodes split, and the rows' pairs."""
         listed = listed_counts(rows, label, "fold")
         pairs = distinct_pairs(listed)
         blocks = count_blocks(listed, pairs, [label, "fold"]).mapPartitionsWithIndex(self._bagged)
@@ -97,19 +129,23 @@ class FoldForests:
                 self._tally,
                 lambda _, tree: self._splittable(tree) & (tree.sums[0] > self.branch_rows),
             )
-            return self._finish_and_test(blocks, tops, pairs)
+            yield blocks, tops, pairs
         finally:
             blocks.unpersist()
 
-    def _finish_and_test(self, blocks: RDD, tops: Mapping, pairs: np.ndarray) -> dict:
+    def _dealt(self, blocks: RDD, tops: Mapping) -> tuple[Broadcast, RDD]:
+        """Each top with the parcels of its leaves, and the rows grouped by parcel."""
         plan = {key: (top, self._parcels(top)) for key, top in tops.items()}
         parcels = sum(int(parcel_of.max()) + 1 for _, parcel_of in plan.values())
         tasks = max(blocks.context.defaultParallelism, parcels // _PARCELS_PER_TASK)
         shared = blocks.context.broadcast(plan)
-        from_branches = (
-            blocks.flatMap(lambda block: self._deal(block, shared.value))
-            .groupByKey(tasks)
-            .flatMap(lambda parcel: self._branch_votes(*parcel, shared.value, pairs))
+        pieces = blocks.flatMap(lambda block: self._deal(block, shared.value))
+        return shared, pieces.groupByKey(tasks)
+
+    def _finish_and_test(self, blocks: RDD, tops: Mapping, pairs: np.ndarray) -> dict:
+        shared, parcels = self._dealt(blocks, tops)
+        from_branches = parcels.flatMap(
+            lambda parcel: self._branch_votes(*parcel, shared.value, pairs)
         )
         per_fold = (
             blocks.map(lambda block: self._top_votes(block, shared.value))
@@ -175,20 +211,28 @@ class FoldForests:
                 piece = counts.lengths, counts.entries, leaves[rows], *extras
                 yield (fold, number, int(parcels[rows[0]])), (tested, piece)
 
-    def _branch_votes(
+    def _finished(
         self, key: tuple, pieces: Iterable[tuple], plan: Mapping, pairs: np.ndarray
-    ) -> Iterator[tuple]:
+    ) -> tuple[Tree, Tree]:
+        """The top with a parcel's leaves open, and the same with their branches fully grown."""
         fold, number, parcel = key
         top, parcel_of = plan[fold, number]
+        top = replace(top, open=np.flatnonzero(parcel_of == parcel))
         taught = (piece for tested, piece in pieces if not tested)
         lengths, entries, nodes, labels, weights = map(np.concatenate, zip(*taught))
-        tree = self._grown_on(
-            replace(top, open=np.flatnonzero(parcel_of == parcel)),
+        return top, self._grown_on(
+            top,
             Counts(lengths, entries, pairs),
             nodes,
             self._values(labels, weights),
             self._random(fold, number, len(top.left), parcel),
         )
+
+    def _branch_votes(
+        self, key: tuple, pieces: Iterable[tuple], plan: Mapping, pairs: np.ndarray
+    ) -> Iterator[tuple]:
+        fold, *_ = key
+        _, tree = self._finished(key, pieces, plan, pairs)
         if asked := [piece for tested, piece in pieces if tested]:
             *parts, partitions, rows = zip(*asked)
             lengths, entries, nodes = map(np.concatenate, parts)
