@@ -6,11 +6,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 
 from tonemill.learning.count_boosting import CountBoosting, validate_ensembles
 from tonemill.learning.forests import validate_forests
-from tonemill.learning.stored_forest import CountForest
+from tonemill.learning.stored_forest import CountForest, CountTree
 from tonemill.operators.splits import DEFAULT_SEED
 
 LABEL_INDEX = "label_index"
@@ -47,7 +47,7 @@ def boosted_trees(max_depth: int = 10, rounds: int = 10, seed: int = DEFAULT_SEE
 
 def decision_tree(max_depth: int = 10, seed: int = DEFAULT_SEED) -> Estimator:
     """A single classification tree."""
-    return DecisionTreeClassifier(labelCol=LABEL_INDEX, maxDepth=max_depth, seed=seed)
+    return CountTree(labelCol=LABEL_INDEX, maxDepth=max_depth, seed=seed)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.ml import Transformer
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable
@@ -47,6 +47,19 @@ class CountForest(RandomForestClassifier):
         return StoredForest.grown(dataset, self.getLabelCol(), *settings)
 
 
+class CountTree(DecisionTreeClassifier):
+    """For sparse counts as ``features``; a large fit follows the depth, and makes no dense copy.
+
+    It is then a forest of one tree that sees every row once and may split on every bucket.
+    """
+
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        if dataset.count() <= SMALL_FIT_ROWS or not self.getMaxDepth():
+            return super()._fit(dataset)
+        label, depth = self.getLabelCol(), self.getMaxDepth()
+        return StoredForest.grown(dataset, label, depth, 1, self.getSeed(), bootstrap=False)
+
+
 class StoredForest(Transformer, MLReadable, MLWritable):
     """Adds ``rawPrediction``, ``probability`` and ``prediction`` by the trees in a ``folder``.
 
